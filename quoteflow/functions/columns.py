@@ -55,6 +55,12 @@ def minute_label(t: Column | str) -> Column:
     return F.concat(day.cast("string"), F.lit(" "), hh, F.lit(":"), mm)
 
 
+def utc_date(t: Column | str) -> Column:
+    """The UTC calendar date of instant ``t``."""
+    us = micros(t)
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def in_trailing_range(
     t: Column | str, as_of: str | dt.datetime, lookback: dt.timedelta | None
 ) -> Column:
