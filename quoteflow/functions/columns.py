@@ -64,16 +64,15 @@ def utc_date(t: Column | str) -> Column:
 def in_trailing_range(
     t: Column | str, as_of: str | dt.datetime, lookback: dt.timedelta | None
 ) -> Column:
-    """``as_of - lookback < t <= as_of``; with no lookback, everything up to ``as_of``.
+    """``as_of - lookback < t <= as_of``; with no lookback, the whole log.
 
     Both bounds are literals, so the predicate is pushed down to the Parquet scan.
     """
     t = F.col(t) if isinstance(t, str) else t
-    upper = t <= instant(as_of)
     if lookback is None:
-        return upper
+        return F.lit(True)
     lower_us = epoch_micros(as_of) - int(lookback / dt.timedelta(microseconds=1))
-    return (t > F.timestamp_micros(F.lit(lower_us))) & upper
+    return (t > F.timestamp_micros(F.lit(lower_us))) & (t <= instant(as_of))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -41,7 +41,10 @@ def recent(
     lookback: dt.timedelta | None,
     column: str = "registration_time",
 ) -> DataFrame:
-    """Rows with ``as_of - lookback < column <= as_of`` (lower bound excluded)."""
+    """Rows with ``as_of - lookback < column <= as_of`` (lower bound excluded).
+
+    ``lookback=None`` keeps the whole log.
+    """
     return df.where(in_trailing_range(column, as_of, lookback))
 
 
