@@ -71,7 +71,8 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    adj = adjacency(edges)
+    # The adjacency list is read once per round: fix it once.
+    adj = adjacency(edges).checkpoint()
     level = sources.select("src").distinct().select("src", F.col("src").alias("dst")).checkpoint()
     previous = level.limit(0)
     levels = [level.withColumn("distance", F.lit(0))]
@@ -80,9 +81,8 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
         reached = (
             level.join(adj, level["dst"] == adj["via"])
             .select("src", F.col("next").alias("dst"))
+            .join(level.unionByName(previous), ["src", "dst"], "left_anti")
             .distinct()
-            .join(level, ["src", "dst"], "left_anti")
-            .join(previous, ["src", "dst"], "left_anti")
             .checkpoint()
         )
         if reached.isEmpty():
