@@ -9,6 +9,8 @@ never drop an order silently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,12 +62,12 @@ def product_facts(products: DataFrame) -> DataFrame:
     )
 
 
-def enrich_orders(orders: DataFrame, dims: Dimensions, strict: bool = False) -> DataFrame:
+def enrich_orders(orders: DataFrame, dims: Dimensions, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Each order with its consumer's and store's neighborhoods, the store's rate,
     and the product's unit price and weight.
 
     Lenient (default): orders with an unknown id are left out.  Strict: the job
-    fails naming the unknown id.
+    fails naming the unknown id.  ``keep`` names further order columns to carry.
     """
     how = "left" if strict else "inner"
     joined = (
@@ -89,7 +91,7 @@ def enrich_orders(orders: DataFrame, dims: Dimensions, strict: bool = False) ->
             F.col("_product_found").isNull(),
             F.concat(F.lit("unknown product_id "), F.col("product_id").cast("string")),
         )
-    return joined.select(*ENRICHED_COLUMNS)
+    return joined.select(*ENRICHED_COLUMNS, *keep)
 
 
 def attach_distance(
