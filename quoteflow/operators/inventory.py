@@ -9,10 +9,10 @@ the quote.  This is not a running sum: with stock 10 and orders of 4, 7 and 5,
 the third order is served.
 
 Distribution.  The rule is a sequential fold per product, so a product's events
-must be seen in order.  Each product's events form one pandas group
-(``groupBy(...).applyInPandas``), except for hot products: one
-product may hold a large share of all orders, and one task must never fold an
-unbounded group.  A hot product's history is cut into time chunks of about
+must be seen in order.  Spark hash-partitions the events by product and sorts
+each partition in rule order; ``mapInPandas`` then folds each partition in one
+pass.  Hot products are different: one product may hold a large share of all
+orders, and one task must never fold an unbounded group.  A hot product's history is cut into time chunks of about
 ``chunk_events`` events, and the fold is run as a parallel prefix:
 
 1. every chunk, in parallel, computes its *transition table* -- the stock it
@@ -38,7 +38,6 @@ from pyspark.sql.types import (
     LongType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 from quoteflow.functions.columns import MICROS_PER_MINUTE, micros
@@ -61,7 +60,7 @@ EVENT_SCHEMA = StructType(
         StructField("product_id", LongType()),
         StructField("kind", IntegerType()),
         StructField("order_id", LongType()),
-        StructField("registration_time", TimestampType()),
+        StructField("t_us", LongType()),
         StructField("quantity", IntegerType()),
         StructField("in_stock", BooleanType()),
         StructField("stock_after", IntegerType()),
@@ -118,8 +117,8 @@ def apply_restocks(
 def stock_events(orders: DataFrame, products: DataFrame, restocks: DataFrame) -> DataFrame:
     """Orders and restocks as one event table, each with its product's opening stock.
 
-    Columns ``product_id, kind, order_id, registration_time, quantity,
-    opening``.  An order for an unknown product fails the job; restocks of
+    Columns ``product_id, kind, order_id, t_us, quantity, opening``, with the
+    instant as epoch microseconds so it crosses into Python unconverted.  An order for an unknown product fails the job; restocks of
     unknown products are ignored.
     """
     opening = products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("opening"))
@@ -131,7 +130,7 @@ def stock_events(orders: DataFrame, products: DataFrame, restocks: DataFrame) ->
         "product_id",
         F.lit(ORDER).alias("kind"),
         "order_id",
-        "registration_time",
+        micros("registration_time").alias("t_us"),
         F.col("quantity").cast("int").alias("quantity"),
         "opening",
     )
@@ -139,7 +138,7 @@ def stock_events(orders: DataFrame, products: DataFrame, restocks: DataFrame) ->
         "product_id",
         F.lit(RESTOCK).alias("kind"),
         F.lit(None).cast("long").alias("order_id"),
-        "registration_time",
+        micros("registration_time").alias("t_us"),
         F.lit(None).cast("int").alias("quantity"),
         "opening",
     )
@@ -172,7 +171,7 @@ def assign_chunks(
     stay together.  The cut points come from per-grain counts, a table whose
     size depends on the time span, not on the number of events.
     """
-    grain = F.floor(micros("registration_time") / F.lit(grain_micros))
+    grain = F.floor(F.col("t_us") / F.lit(grain_micros))
     before = Window.partitionBy("product_id").orderBy("grain").rowsBetween(Window.unboundedPreceding, -1)
     grains = (
         events.groupBy("product_id", grain.alias("grain"))
@@ -190,7 +189,7 @@ def assign_chunks(
 # partition once, in order, through plain numpy loops: no per-group pandas
 # frames, and a group may span any number of Arrow batches.
 
-RULE_ORDER = ["registration_time", "kind", "order_id"]
+RULE_ORDER = ["t_us", "kind", "order_id"]
 
 
 def _sorted_by_key(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -222,7 +221,7 @@ def _fold_batches(batches, units: int, cap: int):
                 stock -= int(qty[i])
                 in_stock[i] = True
             after[i] = stock
-        out = pdf[["product_id", "kind", "order_id", "registration_time", "quantity"]].copy()
+        out = pdf[["product_id", "kind", "order_id", "t_us", "quantity"]].copy()
         out["in_stock"] = in_stock
         out["stock_after"] = after.astype("int32")
         yield out
@@ -324,7 +323,7 @@ def allocate_events(
     folded = _fold_groups(cold, ["product_id", "chunk"], units, cap)
     if hot:
         folded = folded.unionByName(_fold_hot(events.where(F.col("product_id").isin(hot)), chunk_events, units, cap))
-    return folded
+    return folded.withColumn("registration_time", F.timestamp_micros("t_us"))
 
 
 def allocate_stock(
@@ -349,7 +348,7 @@ def closing_stock(
 ) -> DataFrame:
     """Per product: ``id, opening_stock, restock_count, units_taken, closing_stock``."""
     events = allocate_events(orders, products, restocks, chunk_events)
-    order_key = F.struct(micros("registration_time"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)))
+    order_key = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)))
     per_product = events.groupBy("product_id").agg(
         F.count_if(F.col("kind") == RESTOCK).alias("restock_count"),
         F.sum(F.when((F.col("kind") == ORDER) & F.col("in_stock"), F.col("quantity")).otherwise(0))
