@@ -27,6 +27,8 @@ Results are exact and do not depend on chunk size, file order or partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -114,16 +116,22 @@ def apply_restocks(
 # ---- events ----------------------------------------------------------------
 
 
-def stock_events(orders: DataFrame, products: DataFrame, restocks: DataFrame) -> DataFrame:
+def stock_events(
+    orders: DataFrame, products: DataFrame, restocks: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Orders and restocks as one event table, each with its product's opening stock.
 
-    Columns ``product_id, kind, order_id, t_us, quantity, opening``, with the
-    instant as epoch microseconds so it crosses into Python unconverted.  An order for an unknown product fails the job; restocks of
-    unknown products are ignored.
+    Columns ``product_id, kind, order_id, t_us, quantity, opening`` and the
+    ``carry`` columns of the orders (null on restocks).  The instant travels as
+    epoch microseconds, so it crosses into Python unconverted.  An order for an
+    unknown product fails the job; restocks of unknown products are ignored.
     """
     opening = products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("opening"))
+    types = dict(orders.dtypes)
     order_events = fail_when(
-        orders.select("product_id", "order_id", "registration_time", "quantity").join(opening, "product_id", "left"),
+        orders.select("product_id", "order_id", "registration_time", "quantity", *carry).join(
+            opening, "product_id", "left"
+        ),
         F.col("opening").isNull(),
         F.concat(F.lit("unknown product_id "), F.col("product_id").cast("string")),
     ).select(
@@ -133,6 +141,7 @@ def stock_events(orders: DataFrame, products: DataFrame, restocks: DataFrame) ->
         micros("registration_time").alias("t_us"),
         F.col("quantity").cast("int").alias("quantity"),
         "opening",
+        *carry,
     )
     restock_events = restocks.join(opening, "product_id").select(
         "product_id",
@@ -141,6 +150,7 @@ def stock_events(orders: DataFrame, products: DataFrame, restocks: DataFrame) ->
         micros("registration_time").alias("t_us"),
         F.lit(None).cast("int").alias("quantity"),
         "opening",
+        *[F.lit(None).cast(types[c]).alias(c) for c in carry],
     )
     return order_events.unionByName(restock_events)
 
@@ -196,7 +206,7 @@ def _sorted_by_key(events: DataFrame, keys: list[str]) -> DataFrame:
     return events.repartition(*keys).sortWithinPartitions(*keys, *RULE_ORDER)
 
 
-def _fold_batches(batches, units: int, cap: int):
+def _fold_batches(batches, units: int, cap: int, carry: Sequence[str] = ()):
     """Fold events sorted by ``(product_id, chunk)`` then rule order, from each group's ``start``."""
     previous = None
     stock = 0
@@ -221,7 +231,7 @@ def _fold_batches(batches, units: int, cap: int):
                 stock -= int(qty[i])
                 in_stock[i] = True
             after[i] = stock
-        out = pdf[["product_id", "kind", "order_id", "t_us", "quantity"]].copy()
+        out = pdf[["product_id", "kind", "order_id", "t_us", "quantity", *carry]].copy()
         out["in_stock"] = in_stock
         out["stock_after"] = after.astype("int32")
         yield out
@@ -277,12 +287,18 @@ def _table_batches(batches, units: int, cap: int):
         yield emit()
 
 
-def _fold_groups(events: DataFrame, keys: list[str], units: int, cap: int) -> DataFrame:
-    """Fold each ``keys`` group of events from its ``start`` column."""
-    return _sorted_by_key(events, keys).mapInPandas(lambda it: _fold_batches(it, units, cap), EVENT_SCHEMA)
+def _event_schema(events: DataFrame, carry: Sequence[str]) -> StructType:
+    fields = {f.name: f for f in events.schema.fields}
+    return StructType(EVENT_SCHEMA.fields + [fields[c] for c in carry])
+
 
+def _fold_groups(events: DataFrame, keys: list[str], units: int, cap: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Fold each ``keys`` group of events from its ``start`` column; ``carry`` columns pass through."""
+    schema = _event_schema(events, carry)
+    return _sorted_by_key(events, keys).mapInPandas(lambda it: _fold_batches(it, units, cap, carry), schema)
 
-def _fold_hot(events: DataFrame, chunk_events: int, units: int, cap: int) -> DataFrame:
+
+def _fold_hot(events: DataFrame, chunk_events: int, units: int, cap: int, carry: Sequence[str] = ()) -> DataFrame:
     """The parallel-prefix fold of hot products (see the module docstring)."""
     chunked = assign_chunks(events, chunk_events)
     keys = ["product_id", "chunk"]
@@ -298,9 +314,10 @@ def _fold_hot(events: DataFrame, chunk_events: int, units: int, cap: int) -> Dat
             {"product_id": tables["product_id"].to_numpy(), "chunk": tables["chunk"].to_numpy(), "start": starts}
         )
 
-    tables = _sorted_by_key(chunked, keys).mapInPandas(lambda it: _table_batches(it, units, cap), TABLE_SCHEMA)
+    table_input = chunked.select("product_id", "chunk", "kind", "order_id", "t_us", "quantity", "opening")
+    tables = _sorted_by_key(table_input, keys).mapInPandas(lambda it: _table_batches(it, units, cap), TABLE_SCHEMA)
     starts = tables.groupBy("product_id").applyInPandas(starts_of, START_SCHEMA)
-    return _fold_groups(chunked.join(starts, keys), keys, units, cap)
+    return _fold_groups(chunked.join(starts, keys), keys, units, cap, carry)
 
 
 def allocate_events(
@@ -310,19 +327,23 @@ def allocate_events(
     chunk_events: int = CHUNK_EVENTS,
     units: int = RESTOCK_UNITS,
     cap: int = STOCK_CAP,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fold every product's events; one row per event with ``in_stock`` and ``stock_after``.
 
     Restock rows have ``kind`` 0 and ``in_stock`` true; order rows ``kind`` 1.
+    The ``carry`` columns of the orders travel through the fold, so callers
+    need no join back on ``order_id`` afterwards.
     """
     ship_library(orders.sparkSession)
-    events = stock_events(orders, products, restocks)
+    events = stock_events(orders, products, restocks, carry)
     hot = hot_products(events, chunk_events)
     cold = events.where(~F.col("product_id").isin(hot)) if hot else events
     cold = cold.withColumn("chunk", F.lit(0).cast("long")).withColumn("start", F.col("opening"))
-    folded = _fold_groups(cold, ["product_id", "chunk"], units, cap)
+    folded = _fold_groups(cold, ["product_id", "chunk"], units, cap, carry)
     if hot:
-        folded = folded.unionByName(_fold_hot(events.where(F.col("product_id").isin(hot)), chunk_events, units, cap))
+        hot_events = events.where(F.col("product_id").isin(hot))
+        folded = folded.unionByName(_fold_hot(hot_events, chunk_events, units, cap, carry))
     return folded.withColumn("registration_time", F.timestamp_micros("t_us"))
 
 
@@ -331,12 +352,16 @@ def allocate_stock(
     products: DataFrame,
     restocks: DataFrame,
     chunk_events: int = CHUNK_EVENTS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Per order: ``order_id, product_id, registration_time, quantity, in_stock, stock_after``."""
+    """Per order: ``order_id, product_id, registration_time, quantity, in_stock, stock_after``.
+
+    ``carry`` names further order columns to keep on each row.
+    """
     return (
-        allocate_events(orders, products, restocks, chunk_events)
+        allocate_events(orders, products, restocks, chunk_events, carry=carry)
         .where(F.col("kind") == ORDER)
-        .select("order_id", "product_id", "registration_time", "quantity", "in_stock", "stock_after")
+        .select("order_id", "product_id", "registration_time", "quantity", "in_stock", "stock_after", *carry)
     )
 
 
