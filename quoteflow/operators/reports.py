@@ -232,3 +232,50 @@ def store_gaps(budgets: DataFrame, slice_micros: int = GAP_SLICE_MICROS) -> Data
             seconds_between(previous, F.col("registration_time")).alias("gap_seconds"),
         )
     )
+
+
+def store_info_from_log(
+    budgets: DataFrame,
+    consumers: DataFrame,
+    stores: DataFrame,
+    distances: DataFrame,
+    rejected_states: Iterable[str] = (schemas.REJECTED, schemas.CANCELLED, schemas.CANCELED),
+) -> DataFrame:
+    """Report 3 over a budget log without distances, looking distances up per (store, consumer).
+
+    All rows of one store and consumer share a distance, so the rows are first
+    aggregated per pair (partially, before any shuffle); the lookups then move
+    one row per pair instead of one per log row, and a consumer with many
+    orders cannot skew them.  The result equals ``store_info`` over
+    ``budgets_with_distance``: sums and extremes combine exactly, and the mean
+    distance is the count-weighted mean of the pairs.
+    """
+    from quoteflow.operators.enrich import budgets_with_distance
+
+    state = F.col("state")
+    us = micros("registration_time")
+    pairs = budgets.groupBy("store_id", "consumer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(state == schemas.APPROVED).alias("approved"),
+        F.count_if(state.isin(list(rejected_states))).alias("rejected"),
+        F.sum(F.when(state == schemas.APPROVED, F.col("price")).otherwise(F.lit(0))).alias("revenue"),
+        F.min(us).alias("first_us"),
+        F.max(us).alias("last_us"),
+    )
+    located = budgets_with_distance(pairs, consumers, stores, distances)
+    rows = F.sum("n")
+    return located.groupBy("store_id").agg(
+        rows.alias("total_budgets"),
+        F.sum("approved").cast("long").alias("approved_budgets"),
+        F.sum("rejected").cast("long").alias("rejected_cancelled_budgets"),
+        F.sum("revenue").cast(schemas.REVENUE).alias("total_revenue"),
+        F.when(
+            rows > 1,
+            (F.max("last_us") - F.min("first_us")).cast("double")
+            / (rows - 1).cast("double")
+            / F.lit(float(MICROS_PER_SECOND)),
+        ).alias("avg_time_between_orders"),
+        F.max("distance").cast("int").alias("max_distance"),
+        (F.sum(F.col("distance") * F.col("n")).cast("double") / rows.cast("double")).alias("avg_distance"),
+        F.min("distance").cast("int").alias("min_distance"),
+    )

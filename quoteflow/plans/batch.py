@@ -231,15 +231,17 @@ def budgets_per_minute_all_time(spark: SparkSession, base_dir: str) -> DataFrame
 
 def store_info(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report 3, over the whole legacy budget log."""
-    return reports.store_info(budgets_with_distance(spark, base_dir))
+    dims = read_dimensions(spark, base_dir)
+    return reports.store_info_from_log(
+        budgets_of(spark, base_dir), dims.consumers, dims.stores, distances_of(spark, base_dir, dims)
+    )
 
 
 def store_info_per_quote(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report 3 over decided rows only, so each quote counts once."""
     dims = read_dimensions(spark, base_dir)
     decided = budgets_of(spark, base_dir).where(F.col("state") != schemas.CREATED)
-    rows = enrich.budgets_with_distance(decided, dims.consumers, dims.stores, distances_of(spark, base_dir, dims))
-    return reports.store_info(rows)
+    return reports.store_info_from_log(decided, dims.consumers, dims.stores, distances_of(spark, base_dir, dims))
 
 
 def products_out_of_stock_last_hour(

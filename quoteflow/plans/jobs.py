@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.functions.columns import DEFAULT_LOOKBACK
-from quoteflow.operators import enrich, lifecycle, reports
+from quoteflow.operators import lifecycle, reports
 from quoteflow.operators.validity import valid_budgets, valid_orders
 from quoteflow.plans import batch
 from quoteflow.plans.batch import REPORT_AS_OF
 from quoteflow.sources import ingest, logs, saved_reports
-from quoteflow.sources.tables import read_dimensions, read_table
+from quoteflow.sources.tables import Dimensions, read_dimensions, read_table
 from quoteflow.workspace import new_work_dir
 
 
@@ -95,20 +95,21 @@ def split_by_outcome(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def compute_reports(
     orders: DataFrame,
     budgets: DataFrame,
-    consumers: DataFrame,
-    budget_distances: DataFrame,
+    dims: Dimensions,
+    distances: DataFrame,
     as_of: str | dt.datetime = REPORT_AS_OF,
     lookback: dt.timedelta | None = DEFAULT_LOOKBACK,
 ) -> dict[str, DataFrame]:
-    """The five reports over raw logs; ``budget_distances`` is the budget log with ``distance``."""
+    """The five reports over the raw logs; ``distances`` is the store distance table."""
     recent_orders = valid_orders(reports.recent(orders, as_of, lookback))
     recent_budgets = valid_budgets(reports.recent(budgets, as_of, lookback))
+    store_report = reports.store_info_from_log(valid_budgets(budgets), dims.consumers, dims.stores, distances)
     return {
         "orders_per_minute_last_hour": reports.orders_per_minute(recent_orders),
         "budgets_per_minute_last_hour": reports.budgets_per_minute(recent_budgets),
-        "store_info": reports.store_info(budget_distances),
+        "store_info": store_report,
         "products_out_of_stock_last_hour": reports.top_rejected_products(recent_budgets),
-        "regions_most_orders_last_hour": reports.top_regions(recent_orders, consumers),
+        "regions_most_orders_last_hour": reports.top_regions(recent_orders, dims.consumers),
     }
 
 
@@ -122,17 +123,11 @@ def build_reports(
     """Compute and save the five reports; ``report_name, row_count`` of each saved report."""
     out = _out(spark, out_dir, "reports")
     dims = read_dimensions(spark, base_dir)
-    budget_rows = enrich.budgets_with_distance(
-        valid_budgets(read_table(spark, base_dir, "budget_log")),
-        dims.consumers,
-        dims.stores,
-        batch.distances_of(spark, base_dir, dims),
-    )
     computed = compute_reports(
         read_table(spark, base_dir, "order_log"),
         read_table(spark, base_dir, "budget_log"),
-        dims.consumers,
-        budget_rows,
+        dims,
+        batch.distances_of(spark, base_dir, dims),
         as_of,
         lookback,
     )
