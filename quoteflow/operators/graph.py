@@ -12,7 +12,8 @@ vertex at distance ``d`` is at ``d - 1``, ``d`` or ``d + 1``, so a round only
 needs to subtract the last two levels, never the whole visited set; a round
 costs work proportional to its frontier.  Every level is checkpointed to the
 shared checkpoint folder, which cuts the lineage and lets an executor loss
-recompute one level instead of the whole search.
+recompute one level instead of the whole search; the result is written there
+as a Parquet table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.workspace import checkpoint_root
+from quoteflow.workspace import checkpoint_root, new_work_dir
 
 
 def vertices(neighborhoods: DataFrame) -> DataFrame:
@@ -93,7 +94,11 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     result = levels[0]
     for part in levels[1:]:
         result = result.unionByName(part)
-    return result.select("src", "dst", F.col("distance").cast("int").alias("distance"))
+    # Written as a table, the result carries its real size, so joins against
+    # it are broadcast only when Spark's own size check allows it.
+    path = new_work_dir(spark, "hop-distances")
+    result.select("src", "dst", F.col("distance").cast("int").alias("distance")).write.mode("overwrite").parquet(path)
+    return spark.read.schema("src string, dst string, distance int").parquet(path)
 
 
 def neighborhood_distances(neighborhoods: DataFrame, links: DataFrame) -> DataFrame:
