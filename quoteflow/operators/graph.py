@@ -10,18 +10,21 @@ DataFrame joins: each round joins the current frontier to the adjacency list,
 and removes the pairs already reached.  In an undirected graph a neighbor of a
 vertex at distance ``d`` is at ``d - 1``, ``d`` or ``d + 1``, so a round only
 needs to subtract the last two levels, never the whole visited set; a round
-costs work proportional to its frontier.  Every level is checkpointed to the
-shared checkpoint folder, which cuts the lineage and lets an executor loss
-recompute one level instead of the whole search; the result is written there
-as a Parquet table.
+costs work proportional to its frontier.  Every level is written as a Parquet
+table in the shared checkpoint folder, which cuts the lineage (an executor loss
+recomputes one level, never the whole search) and gives the result real size
+statistics, so joins against it are broadcast only when Spark's own size check
+allows it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quoteflow.workspace import checkpoint_root, new_work_dir
+from quoteflow.workspace import new_work_dir
 
 
 def vertices(neighborhoods: DataFrame) -> DataFrame:
@@ -63,6 +66,17 @@ def adjacency(edges: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
+def _write_level(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write one search level as a Parquet table; return it read back and its row count.
+
+    The count is observed while writing, so a level costs one job.
+    """
+    spark = df.sparkSession
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return spark.read.schema("src string, dst string").parquet(path), int(seen.get["rows"])
+
+
 def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest edges from each source to every reachable vertex.
 
@@ -71,12 +85,13 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     source to itself.  Unreachable pairs have no row.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
+    root = new_work_dir(spark, "hop-distances")
     # The adjacency list is read once per round: fix it once.
-    adj = adjacency(edges).checkpoint()
-    level = sources.select("src").distinct().select("src", F.col("src").alias("dst")).checkpoint()
+    adjacency(edges).write.mode("overwrite").parquet(f"{root}/adjacency")
+    adj = spark.read.schema("via string, next string").parquet(f"{root}/adjacency")
+    start = sources.select("src").distinct().select("src", F.col("src").alias("dst"))
+    level, _ = _write_level(start, f"{root}/level=0")
     previous = level.limit(0)
-    levels = [level.withColumn("distance", F.lit(0))]
     distance = 0
     while True:
         reached = (
@@ -84,21 +99,17 @@ def hop_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
             .select("src", F.col("next").alias("dst"))
             .join(level.unionByName(previous), ["src", "dst"], "left_anti")
             .distinct()
-            .checkpoint()
         )
-        if reached.isEmpty():
+        reached, rows = _write_level(reached, f"{root}/level={distance + 1}")
+        if rows == 0:
             break
         distance += 1
-        levels.append(reached.withColumn("distance", F.lit(distance)))
         previous, level = level, reached
-    result = levels[0]
-    for part in levels[1:]:
-        result = result.unionByName(part)
-    # Written as a table, the result carries its real size, so joins against
-    # it are broadcast only when Spark's own size check allows it.
-    path = new_work_dir(spark, "hop-distances")
-    result.select("src", "dst", F.col("distance").cast("int").alias("distance")).write.mode("overwrite").parquet(path)
-    return spark.read.schema("src string, dst string, distance int").parquet(path)
+    levels = [
+        spark.read.schema("src string, dst string").parquet(f"{root}/level={d}").withColumn("distance", F.lit(d))
+        for d in range(distance + 1)
+    ]
+    return reduce(DataFrame.unionByName, levels)
 
 
 def neighborhood_distances(neighborhoods: DataFrame, links: DataFrame) -> DataFrame:
