@@ -55,6 +55,34 @@ def minute_label(t: Column | str) -> Column:
     return F.concat(day.cast("string"), F.lit(" "), hh, F.lit(":"), mm)
 
 
+def format_instant(t: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of instant ``t`` in UTC, as the logs write it."""
+    us = micros(t)
+    in_day = F.pmod(us, F.lit(MICROS_PER_DAY))
+    seconds = (in_day / F.lit(MICROS_PER_SECOND)).cast("long")
+    fraction = F.lpad(F.pmod(us, F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0")
+
+    def two(value: Column) -> Column:
+        return F.lpad(value.cast("string"), 2, "0")
+
+    return F.concat(
+        utc_date(t).cast("string"),
+        F.lit(" "),
+        two((seconds / 3600).cast("long")),
+        F.lit(":"),
+        two(((seconds % 3600) / 60).cast("long")),
+        F.lit(":"),
+        two(seconds % 60),
+        F.lit("."),
+        fraction,
+    )
+
+
+def format_date(d: Column | str) -> Column:
+    """``yyyy-MM-dd`` of a date."""
+    return (F.col(d) if isinstance(d, str) else d).cast("string")
+
+
 def utc_date(t: Column | str) -> Column:
     """The UTC calendar date of instant ``t``."""
     us = micros(t)
