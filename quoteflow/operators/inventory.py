@@ -42,7 +42,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quoteflow.functions.columns import MICROS_PER_MINUTE, micros
+from quoteflow.functions.columns import MICROS_PER_MINUTE, format_instant, micros
 from quoteflow.operators.enrich import fail_when
 from quoteflow.workspace import ship_library
 
@@ -392,3 +392,28 @@ def closing_stock(
             F.coalesce("last_stock", "opening_stock").cast("int").alias("closing_stock"),
         )
     )
+
+
+def stock_timeline(
+    orders: DataFrame,
+    products: DataFrame,
+    restocks: DataFrame,
+    chunk_events: int = CHUNK_EVENTS,
+) -> DataFrame:
+    """Per product and UTC hour with events: orders served and refused, units
+    taken, restocks, and the stock left after the hour's last event.
+
+    Grouping by (product, hour) spreads a busy product over many groups, and
+    every measure combines partially before the shuffle.
+    """
+    events = allocate_events(orders, products, restocks, chunk_events)
+    hour = F.substring(format_instant(F.col("registration_time")), 1, 13)
+    is_order = F.col("kind") == ORDER
+    last = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)))
+    return events.groupBy("product_id", hour.alias("hour")).agg(
+        F.count_if(is_order & F.col("in_stock")).alias("orders_served"),
+        F.count_if(is_order & ~F.col("in_stock")).alias("orders_refused"),
+        F.sum(F.when(is_order & F.col("in_stock"), F.col("quantity")).otherwise(0)).cast("long").alias("units_taken"),
+        F.count_if(F.col("kind") == RESTOCK).alias("restocks"),
+        F.max_by("stock_after", last).cast("int").alias("closing_stock"),
+    )

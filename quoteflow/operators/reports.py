@@ -279,3 +279,30 @@ def store_info_from_log(
         (F.sum(F.col("distance") * F.col("n")).cast("double") / rows.cast("double")).alias("avg_distance"),
         F.min("distance").cast("int").alias("min_distance"),
     )
+
+
+def quote_turnaround_by_store(budgets: DataFrame) -> DataFrame:
+    """Per store: ``decided_quotes``, and the mean and longest seconds from a
+    quote's ``created`` row to its decided row.
+
+    A quote is identified by the columns both of its rows share (``id``
+    restarts, so it is not enough alone); exact repeats of a row count once.
+    Quotes missing either row are left out.
+    """
+    quote = ["id", "creation_date", "consumer_id", "store_id", "product_id", "quantity", "price"]
+    created = F.col("state") == schemas.CREATED
+    per_quote = (
+        budgets.dropDuplicates()
+        .groupBy(*quote)
+        .agg(
+            F.min(F.when(created, micros("registration_time"))).alias("created_us"),
+            F.min(F.when(~created, micros("registration_time"))).alias("decided_us"),
+        )
+        .where(F.col("created_us").isNotNull() & F.col("decided_us").isNotNull())
+        .select("store_id", ((F.col("decided_us") - F.col("created_us")) / F.lit(float(MICROS_PER_SECOND))).alias("s"))
+    )
+    return per_quote.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("decided_quotes"),
+        F.avg("s").alias("avg_turnaround_seconds"),
+        F.max("s").alias("max_turnaround_seconds"),
+    )

@@ -289,3 +289,18 @@ def store_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def budgets_in_state(spark: SparkSession, base_dir: str, states: Iterable[str] = CANCELLED_STATES) -> DataFrame:
     return reports.with_state(budgets_of(spark, base_dir), states)
+
+
+def stock_timeline(spark: SparkSession, base_dir: str, chunk_events: int = inventory.CHUNK_EVENTS) -> DataFrame:
+    """Hourly stock of every product from this system's own allocation."""
+    return inventory.stock_timeline(
+        materialize(orders_of(spark, base_dir)),
+        read_table(spark, base_dir, "products"),
+        read_table(spark, base_dir, "restocks"),
+        chunk_events,
+    )
+
+
+def quote_turnaround_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each store's quotes waited between creation and decision, in the legacy log."""
+    return reports.quote_turnaround_by_store(budgets_of(spark, base_dir))
