@@ -76,6 +76,23 @@ def test_allocation_stream_equals_batch_across_restart(spark, small):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
 
+def test_allocation_stream_with_restocks_running_ahead(spark, small):
+    # Restocks arrive in two large files while orders arrive in four: the
+    # restock stream runs ahead of the orders in time.
+    orders_dir, order_parts = split_log(small, "order_log", 4)
+    restocks_dir, restock_parts = split_log(small, "restocks", 2)
+    products = read_table(spark, small, "products")
+    out = tempfile.mkdtemp(prefix="allocation-ahead-")
+    publish(order_parts[:2] + restock_parts)
+    streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, finish=False, max_files_per_trigger=1)
+    publish(order_parts[2:])
+    got = streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, max_files_per_trigger=1)
+    want = inventory.allocate_stock(
+        valid_orders(read_table(spark, small, "order_log")), products, read_table(spark, small, "restocks")
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
 def test_minute_counts_equal_batch_across_restart(spark, small):
     orders_dir, parts = split_log(small, "order_log", 3)
     out = tempfile.mkdtemp(prefix="minutes-stream-")
