@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from quoteflow import schemas
-from quoteflow.functions.columns import utc_date
+from quoteflow.functions.columns import instant, utc_date
 from quoteflow.operators.graph import vertices
 from quoteflow.workspace import checkpoint_root
 from quoteflow.operators.validity import (
@@ -181,8 +182,14 @@ def append_budget_batches(
     for day in days:
         if day in done:
             continue
+        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+        # Literal bounds on the column itself reach the Parquet scan, so each
+        # day reads only the row groups that can hold it.
+        in_day = (F.col("creation_date") >= instant(start)) & (
+            F.col("creation_date") < instant(start + dt.timedelta(days=1))
+        )
         (
-            rows.where(F.col("batch_date") == F.lit(day))
+            rows.where(in_day)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date")
