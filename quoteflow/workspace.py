@@ -47,14 +47,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of the session.
+    """Make this package importable by the Python workers of a local session.
 
-    Pandas functions run on executors and refer to this package's modules.
-    When the package is not installed there, a zip of it is added to the
-    session's Python path once per Spark context, as ``--py-files`` would.
+    Pandas functions run in Python workers and refer to this package's
+    modules.  On a local master, a zip of the package is added to the
+    session's Python path once per Spark context, as ``--py-files`` would.  On
+    a cluster, install the package on the executors or pass it with
+    ``--py-files``; nothing is shipped from the driver's disk.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_quoteflow_shipped", False):
+    if getattr(sc, "_quoteflow_shipped", False) or not sc.master.startswith("local"):
         return
     import zipfile
 
