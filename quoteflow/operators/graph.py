@@ -133,3 +133,40 @@ def store_distances(neighborhoods: DataFrame, links: DataFrame, stores: DataFram
         .distinct()
     )
     return hop_distances(edges, sources)
+
+
+def _fingerprint(df: DataFrame) -> tuple[int, int, int]:
+    """Row count and two order-independent hash sums of a table's content."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(h, F.lit(2147483647))).alias("s"),
+        F.bit_xor(h).alias("x"),
+    ).collect()[0]
+    return int(row["n"]), int(row["s"] or 0), int(row["x"] or 0)
+
+
+def cached_store_distances(neighborhoods: DataFrame, links: DataFrame, stores: DataFrame) -> DataFrame:
+    """``store_distances``, searched once per session for each content of its inputs.
+
+    The distance table changes only when the neighborhoods, links or store
+    neighborhoods change.  Those inputs are small (they do not grow with
+    orders), so their content fingerprint costs one short job, and a table
+    already searched with the same content is read back from the shared
+    checkpoint folder instead of being searched again.
+    """
+    spark = neighborhoods.sparkSession
+    memo = getattr(spark.sparkContext, "_quoteflow_distances", None)
+    if memo is None:
+        memo = {}
+        spark.sparkContext._quoteflow_distances = memo
+    key = (
+        _fingerprint(neighborhoods.select("pos", "name")),
+        _fingerprint(links.select("src", "dst")),
+        _fingerprint(stores.select("neighborhood")),
+    )
+    if key in memo:
+        return spark.read.schema("src string, dst string, distance int").parquet(*memo[key])
+    result = store_distances(neighborhoods, links, stores)
+    memo[key] = result.inputFiles()
+    return result

@@ -45,7 +45,7 @@ def budgets_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def distances_of(spark: SparkSession, base_dir: str, dims: Dimensions | None = None) -> DataFrame:
     city = read_city(spark, base_dir)
     stores = dims.stores if dims is not None else read_table(spark, base_dir, "stores")
-    return graph.store_distances(city.neighborhoods, city.links, stores)
+    return graph.cached_store_distances(city.neighborhoods, city.links, stores)
 
 
 # ---- graph -------------------------------------------------------------------
@@ -71,7 +71,7 @@ def store_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 def unresolved_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     dims = read_dimensions(spark, base_dir)
     city = read_city(spark, base_dir)
-    distances = graph.store_distances(city.neighborhoods, city.links, dims.stores)
+    distances = graph.cached_store_distances(city.neighborhoods, city.links, dims.stores)
     return enrich.unresolved_orders(orders_of(spark, base_dir), dims, city.neighborhoods, distances)
 
 
