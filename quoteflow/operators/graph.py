@@ -151,9 +151,9 @@ def cached_store_distances(neighborhoods: DataFrame, links: DataFrame, stores: D
 
     The distance table changes only when the neighborhoods, links or store
     neighborhoods change.  Those inputs are small (they do not grow with
-    orders), so their content fingerprint costs one short job, and a table
-    already searched with the same content is read back from the shared
-    checkpoint folder instead of being searched again.
+    orders), so their content fingerprint costs one short job, and a search
+    already run on the same content is reused: its levels stay as Parquet
+    tables in the shared checkpoint folder.
     """
     spark = neighborhoods.sparkSession
     memo = getattr(spark.sparkContext, "_quoteflow_distances", None)
@@ -165,8 +165,6 @@ def cached_store_distances(neighborhoods: DataFrame, links: DataFrame, stores: D
         _fingerprint(links.select("src", "dst")),
         _fingerprint(stores.select("neighborhood")),
     )
-    if key in memo:
-        return spark.read.schema("src string, dst string, distance int").parquet(*memo[key])
-    result = store_distances(neighborhoods, links, stores)
-    memo[key] = result.inputFiles()
-    return result
+    if key not in memo:
+        memo[key] = store_distances(neighborhoods, links, stores)
+    return memo[key]
