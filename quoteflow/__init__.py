@@ -16,5 +16,3 @@ Layout:
 * ``streaming`` -- Structured Streaming versions of ingest, pricing, stock
   allocation and per-minute counts.
 """
-
-__all__ = ["schemas"]
