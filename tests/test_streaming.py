@@ -97,13 +97,25 @@ def test_minute_counts_equal_batch_across_restart(spark, small):
     orders_dir, parts = split_log(small, "order_log", 3)
     out = tempfile.mkdtemp(prefix="minutes-stream-")
     publish(parts[:1])
-    streams.minute_count_stream(spark, orders_dir, out, "order_log", "3 hours", finish=False)
+    streams.minute_count_stream(spark, orders_dir, out, "order_log", "3 hours", finish=False, state_partitions=3)
     publish(parts[1:])
-    got = streams.minute_count_stream(spark, orders_dir, out, "order_log", "3 hours", max_files_per_trigger=1)
+    got = streams.minute_count_stream(
+        spark, orders_dir, out, "order_log", "3 hours", max_files_per_trigger=1, state_partitions=3
+    )
     want = reports.orders_per_minute(valid_orders(read_table(spark, small, "order_log")))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
 
 
+def test_state_partitions_leave_the_session_unchanged(spark, small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    orders_dir, parts = split_log(small, "order_log", 2)
+    publish(parts)
+    streams.minute_count_stream(
+        spark, orders_dir, tempfile.mkdtemp(prefix="parts-"), "order_log", "3 hours", state_partitions=2
+    )
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_ingest_stream_drops_copies_across_batches(spark, small):
     orders_dir, parts = split_log(small, "order_log", 5)
     out = tempfile.mkdtemp(prefix="ingest-stream-")
