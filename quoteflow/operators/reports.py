@@ -30,11 +30,7 @@ from quoteflow.functions.columns import (
     seconds_between,
 )
 from quoteflow.operators.enrich import budgets_with_distance
-
-# A store's rows are ordered inside hour-long slices, so one busy store is
-# spread over many tasks instead of one.
-GAP_SLICE_MICROS = 3600 * MICROS_PER_SECOND
-
+from quoteflow.workspace import checkpoint_root
 
 def recent(
     df: DataFrame,
@@ -204,17 +200,25 @@ def top_regions(orders: DataFrame, consumers: DataFrame, k: int = 5) -> DataFram
     return region_counts(orders, consumers).orderBy(F.desc("order_count"), F.asc("region")).limit(k)
 
 
-def store_gaps(budgets: DataFrame, slice_micros: int = GAP_SLICE_MICROS) -> DataFrame:
+def store_gaps(budgets: DataFrame) -> DataFrame:
     """Seconds since the same store's previous row; null for the store's first row.
 
     A plain ``lag`` over ``partitionBy(store_id)`` would sort a busy store's
-    whole history in one task.  Rows are instead ordered within
-    ``(store_id, time slice)``; the first row of a slice takes its gap from the
-    latest instant of the store's previous non-empty slice, found on the small
-    per-slice table.
+    whole history in one task.  Rows are range partitioned on
+    ``(store_id, registration_time)`` instead -- Spark samples the boundaries,
+    so one store, or one crowded hour of it, is spread over many partitions --
+    and each partition becomes a *slice*.  Rows are ordered within
+    ``(store_id, slice)``; the first row of a slice takes its gap from the
+    latest instant of the store's previous slice, found on the small
+    per-slice table.  The sliced rows are checkpointed, so both passes see the
+    same slices.
     """
-    rows = budgets.select("store_id", "registration_time").withColumn(
-        "slice", F.floor(micros("registration_time") / F.lit(slice_micros))
+    checkpoint_root(budgets.sparkSession)
+    rows = (
+        budgets.select("store_id", "registration_time")
+        .repartitionByRange("store_id", "registration_time")
+        .withColumn("slice", F.spark_partition_id())
+        .checkpoint()
     )
     in_slice = Window.partitionBy("store_id", "slice").orderBy("registration_time")
     per_slice = Window.partitionBy("store_id").orderBy("slice")
@@ -225,13 +229,10 @@ def store_gaps(budgets: DataFrame, slice_micros: int = GAP_SLICE_MICROS) -> Data
         .select("store_id", "slice", "before_slice")
     )
     previous = F.coalesce(F.lag("registration_time").over(in_slice), F.col("before_slice"))
-    return (
-        rows.join(slice_ends, ["store_id", "slice"])
-        .select(
-            "store_id",
-            "registration_time",
-            seconds_between(previous, F.col("registration_time")).alias("gap_seconds"),
-        )
+    return rows.join(slice_ends, ["store_id", "slice"]).select(
+        "store_id",
+        "registration_time",
+        seconds_between(previous, F.col("registration_time")).alias("gap_seconds"),
     )
 
 

@@ -259,3 +259,13 @@ def test_minute_label_ignores_session_zone(spark):
         assert df.select(minute_label(F.col("t"))).collect()[0][0] == "2024-03-10 11:59"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_assign_order_ids_with_one_crowded_instant(spark):
+    # Made-up rush: every order at the same instant, so only the tie-breaking
+    # columns order them.
+    rows = [(5000 - i, (i * 7919) % 97, i % 5, i % 3, 1 + i % 4, t("2024-01-01 09:00:00"), i % 2 == 0) for i in range(3000)]
+    df = spark.createDataFrame(rows, schemas.ORDER_LOG)
+    got = {r.order_id: r.seq for r in lifecycle.assign_order_ids(df).collect()}
+    ordered = sorted(rows, key=lambda r: (r[5], r[1], r[2], r[3], r[4], r[6], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}

@@ -143,3 +143,11 @@ def test_short_delay_counts_stay_within_bounds(spark, small):
     for m, n in got.items():
         assert floor.get(m, 0) <= n <= full[m]
     assert set(floor.index) <= set(got)
+
+
+def test_on_arrival_decides_each_order_once_and_never_overdraws(spark, small):
+    got = streams.stream_allocate_on_arrival(spark, small).collect()
+    ids = [r.order_id for r in got]
+    assert len(ids) == len(set(ids)) == valid_orders(read_table(spark, small, "order_log")).count()
+    assert all(r.stock_after >= 0 for r in got)
+    assert all(r.in_stock or r.stock_after < r.quantity for r in got)
