@@ -12,8 +12,9 @@ Distribution.  The rule is a sequential fold per product, so a product's events
 must be seen in order.  Spark hash-partitions the events by product and sorts
 each partition in rule order; ``mapInPandas`` then folds each partition in one
 pass.  Hot products are different: one product may hold a large share of all
-orders, and one task must never fold an unbounded group.  A hot product's history is cut into time chunks of about
-``chunk_events`` events, and the fold is run as a parallel prefix:
+orders, and one task must never fold an unbounded group.  A hot product's history is cut into chunks of about
+``chunk_events`` consecutive events (range partitions in rule order, so even
+one crowded instant is split), and the fold is run as a parallel prefix:
 
 1. every chunk, in parallel, computes its *transition table* -- the stock it
    ends with for each stock it could start with.  Stock is bounded by
@@ -31,7 +32,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -42,16 +43,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quoteflow.functions.columns import MICROS_PER_MINUTE, format_instant, micros
+from quoteflow.functions.columns import format_instant, micros
 from quoteflow.operators.enrich import fail_when
-from quoteflow.workspace import ship_library
+from quoteflow.workspace import checkpoint_root, ship_library
 
 RESTOCK_UNITS = 20
 STOCK_CAP = 2000
 # Events per fold task for a hot product; smaller products are folded whole.
 CHUNK_EVENTS = 1_000_000
-# Hot products are cut on minute boundaries.
-CHUNK_GRAIN_MICROS = MICROS_PER_MINUTE
 # Stock ranges above this are folded whole instead of through tables.
 MAX_TABLE_DOMAIN = 1_000_000
 
@@ -155,41 +154,21 @@ def stock_events(
     return order_events.unionByName(restock_events)
 
 
-def hot_products(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> list[int]:
-    """Products with more than ``chunk_events`` events and a stock range narrow enough for tables.
+def hot_products(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> dict[int, int]:
+    """Products with more than ``chunk_events`` events and a stock range narrow
+    enough for tables, with their event counts.
 
     At most ``events / chunk_events`` products can qualify, whatever the data,
-    so the list is small by construction.
+    so the result is small by construction.
     """
     rows = (
         events.where(F.col("opening") <= MAX_TABLE_DOMAIN)
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > chunk_events)
-        .select("product_id")
         .collect()
     )
-    return sorted(int(r["product_id"]) for r in rows)
-
-
-def assign_chunks(
-    events: DataFrame, chunk_events: int = CHUNK_EVENTS, grain_micros: int = CHUNK_GRAIN_MICROS
-) -> DataFrame:
-    """Cut each product's history into time chunks of about ``chunk_events`` events.
-
-    Chunks are cut on ``grain_micros`` boundaries, so events at one instant
-    stay together.  The cut points come from per-grain counts, a table whose
-    size depends on the time span, not on the number of events.
-    """
-    grain = F.floor(F.col("t_us") / F.lit(grain_micros))
-    before = Window.partitionBy("product_id").orderBy("grain").rowsBetween(Window.unboundedPreceding, -1)
-    grains = (
-        events.groupBy("product_id", grain.alias("grain"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("chunk", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / F.lit(chunk_events)))
-        .select("product_id", "grain", F.col("chunk").cast("long").alias("chunk"))
-    )
-    return events.withColumn("grain", grain).join(grains, ["product_id", "grain"]).drop("grain")
+    return {int(r["product_id"]): int(r["n"]) for r in rows}
 
 
 # ---- the fold, over sorted partitions --------------------------------------
@@ -298,10 +277,27 @@ def _fold_groups(events: DataFrame, keys: list[str], units: int, cap: int, carry
     return _sorted_by_key(events, keys).mapInPandas(lambda it: _fold_batches(it, units, cap, carry), schema)
 
 
-def _fold_hot(events: DataFrame, chunk_events: int, units: int, cap: int, carry: Sequence[str] = ()) -> DataFrame:
-    """The parallel-prefix fold of hot products (see the module docstring)."""
-    chunked = assign_chunks(events, chunk_events)
-    keys = ["product_id", "chunk"]
+def _fold_hot(
+    events: DataFrame, hot_events: int, chunk_events: int, units: int, cap: int, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The parallel-prefix fold of hot products (see the module docstring).
+
+    Chunks are range partitions over ``(product_id, t_us, kind, order_id)``:
+    Spark samples the boundaries, so even one crowded instant is split, and
+    each partition holds consecutive events in rule order.  The chunked events
+    are checkpointed, so the table pass and the fold pass see the same chunks,
+    and both run on those partitions without another shuffle.
+    """
+    spark = events.sparkSession
+    checkpoint_root(spark)
+    order = ["product_id", *RULE_ORDER]
+    chunks = max(1, -(-hot_events // chunk_events))
+    chunked = (
+        events.repartitionByRange(chunks, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("chunk", F.spark_partition_id().cast("long"))
+        .checkpoint()
+    )
 
     def starts_of(tables):
         tables = tables.sort_values("chunk")
@@ -315,9 +311,12 @@ def _fold_hot(events: DataFrame, chunk_events: int, units: int, cap: int, carry:
         )
 
     table_input = chunked.select("product_id", "chunk", "kind", "order_id", "t_us", "quantity", "opening")
-    tables = _sorted_by_key(table_input, keys).mapInPandas(lambda it: _table_batches(it, units, cap), TABLE_SCHEMA)
+    tables = table_input.mapInPandas(lambda it: _table_batches(it, units, cap), TABLE_SCHEMA)
+    # One start per chunk: at most hot events / chunk_events rows.
     starts = tables.groupBy("product_id").applyInPandas(starts_of, START_SCHEMA)
-    return _fold_groups(chunked.join(starts, keys), keys, units, cap, carry)
+    with_start = chunked.join(F.broadcast(starts), ["product_id", "chunk"]).sortWithinPartitions(*order)
+    schema = _event_schema(with_start, carry)
+    return with_start.mapInPandas(lambda it: _fold_batches(it, units, cap, carry), schema)
 
 
 def allocate_events(
@@ -338,12 +337,12 @@ def allocate_events(
     ship_library(orders.sparkSession)
     events = stock_events(orders, products, restocks, carry)
     hot = hot_products(events, chunk_events)
-    cold = events.where(~F.col("product_id").isin(hot)) if hot else events
+    cold = events.where(~F.col("product_id").isin(list(hot))) if hot else events
     cold = cold.withColumn("chunk", F.lit(0).cast("long")).withColumn("start", F.col("opening"))
     folded = _fold_groups(cold, ["product_id", "chunk"], units, cap, carry)
     if hot:
-        hot_events = events.where(F.col("product_id").isin(hot))
-        folded = folded.unionByName(_fold_hot(hot_events, chunk_events, units, cap, carry))
+        hot_events = events.where(F.col("product_id").isin(list(hot)))
+        folded = folded.unionByName(_fold_hot(hot_events, sum(hot.values()), chunk_events, units, cap, carry))
     return folded.withColumn("registration_time", F.timestamp_micros("t_us"))
 
 

@@ -79,3 +79,26 @@ def test_allocation_ignores_partitioning(spark, data_root):
         tuple(r) for r in inventory.allocate_stock(orders.repartition(13), products, restocks.repartition(3)).collect()
     )
     assert base == shuffled
+
+
+def test_one_crowded_instant_is_split_and_exact(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from quoteflow import schemas
+
+    # Made-up rush: 600 orders and 30 restocks of one product at one instant.
+    t = dt.datetime(2024, 3, 4, 12, 0, tzinfo=dt.timezone.utc)
+    orders = spark.createDataFrame(
+        [(10_000 - i, 1, 1, 7, 1 + (i * 31) % 9, t, True) for i in range(600)], schemas.ORDER_LOG
+    )
+    restocks = spark.createDataFrame([(7, t)] * 30, schemas.RESTOCKS)
+    products = spark.createDataFrame([(7, "p", Decimal("1.00"), Decimal("1.000"), 150)], schemas.PRODUCTS)
+    stock, want = min(150 + 20 * 30, 2000), {}
+    for order_id, quantity in sorted((10_000 - i, 1 + (i * 31) % 9) for i in range(600)):
+        served = stock >= quantity
+        stock -= quantity if served else 0
+        want[order_id] = (served, stock)
+    for chunk_events in (37, inventory.CHUNK_EVENTS):
+        got = inventory.allocate_stock(orders, products, restocks, chunk_events).collect()
+        assert {r.order_id: (r.in_stock, r.stock_after) for r in got} == want
