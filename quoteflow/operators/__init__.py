@@ -1 +1 @@
-"""operators of quoteflow."""
+"""DataFrame -> DataFrame building blocks: validity, graph, lookups, pricing, stock, decisions, reports."""

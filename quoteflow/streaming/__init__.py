@@ -1 +1 @@
-"""streaming of quoteflow."""
+"""Structured Streaming jobs: ingest, pricing, stock allocation, order processing, per-minute counts."""
