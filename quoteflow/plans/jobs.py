@@ -119,8 +119,12 @@ def build_reports(
     out_dir: str | None = None,
     as_of: str | dt.datetime = REPORT_AS_OF,
     lookback: dt.timedelta | None = DEFAULT_LOOKBACK,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Compute and save the five reports; ``report_name, row_count`` of each saved report."""
+    """Compute and save the five reports; ``report_name, row_count`` of each saved report.
+
+    ``fmt`` is ``parquet`` or ``csv`` (text with a header line).
+    """
     out = _out(spark, out_dir, "reports")
     dims = read_dimensions(spark, base_dir)
     computed = compute_reports(
@@ -131,9 +135,9 @@ def build_reports(
         as_of,
         lookback,
     )
-    saved_reports.write_reports(computed, out)
+    saved_reports.write_reports(computed, out, fmt)
     counts = [
-        saved_reports.read_report(spark, out, name)
+        saved_reports.read_report(spark, out, name, fmt)
         .groupBy()
         .count()
         .select(F.lit(name).alias("report_name"), F.col("count").alias("row_count"))

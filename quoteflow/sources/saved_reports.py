@@ -1,8 +1,10 @@
 """Saving the five reports and loading them back.
 
-Reports are written as Parquet, one folder per report, overwriting the
-previous run, so a reader gets exactly the saved types.  Readers always
-declare the report schemas, so an empty report still loads with its columns.
+Reports are written one folder per report, overwriting the previous run, as
+Parquet (the default) or as comma-separated text with a header line, the
+layout the dashboard's older readers expect.  Readers always declare the
+report schemas, so both formats load with the saved types and an empty report
+still loads with its columns.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from quoteflow import schemas
+from quoteflow.sources.logs import TEXT_OPTIONS
 
 REPORT_SCHEMAS: dict[str, StructType] = {
     "orders_per_minute_last_hour": StructType(
@@ -47,16 +50,28 @@ def report_path(reports_dir: str, name: str) -> str:
     return f"{reports_dir.rstrip('/')}/{name}"
 
 
-def write_reports(reports: dict[str, DataFrame], reports_dir: str) -> None:
-    """Overwrite ``<reports_dir>/<name>`` with each report."""
+FORMATS = ("parquet", "csv")
+
+
+def write_reports(reports: dict[str, DataFrame], reports_dir: str, fmt: str = "parquet") -> None:
+    """Overwrite ``<reports_dir>/<name>`` with each report, as ``parquet`` or ``csv``."""
+    if fmt not in FORMATS:
+        raise ValueError(f"report format must be one of {FORMATS}, not {fmt!r}")
     for name, df in reports.items():
-        df.write.mode("overwrite").parquet(report_path(reports_dir, name))
+        writer = df.write.mode("overwrite")
+        if fmt == "csv":
+            writer.options(**TEXT_OPTIONS).csv(report_path(reports_dir, name))
+        else:
+            writer.parquet(report_path(reports_dir, name))
 
 
-def read_report(spark: SparkSession, reports_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMAS[name]).parquet(report_path(reports_dir, name))
+def read_report(spark: SparkSession, reports_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    reader = spark.read.schema(REPORT_SCHEMAS[name])
+    if fmt == "csv":
+        return reader.options(**TEXT_OPTIONS).csv(report_path(reports_dir, name))
+    return reader.parquet(report_path(reports_dir, name))
 
 
-def read_reports(spark: SparkSession, reports_dir: str) -> dict[str, DataFrame]:
+def read_reports(spark: SparkSession, reports_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All five saved reports, by name."""
-    return {name: read_report(spark, reports_dir, name) for name in REPORT_NAMES}
+    return {name: read_report(spark, reports_dir, name, fmt) for name in REPORT_NAMES}

@@ -102,3 +102,15 @@ def test_merge_twice_changes_nothing(spark, data_root):
     once = ingest.merge_order_batch(spark, raw, f"{out}/orders", f"{out}/quarantine").count()
     twice = ingest.merge_order_batch(spark, raw, f"{out}/orders", f"{out}/quarantine").count()
     assert once == twice == ingest.valid_orders(raw).count()
+
+
+def test_text_reports_read_back_equal(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    parquet_dir, text_dir = tempfile.mkdtemp(prefix="reports-"), tempfile.mkdtemp(prefix="reports-")
+    jobs.build_reports(spark, folder, parquet_dir).collect()
+    jobs.build_reports(spark, folder, text_dir, fmt="csv").collect()
+    for name in saved_reports.REPORT_NAMES:
+        text = saved_reports.read_report(spark, text_dir, name, "csv")
+        assert text.schema == saved_reports.REPORT_SCHEMAS[name]
+        parquet = saved_reports.read_report(spark, parquet_dir, name)
+        assert sorted(map(tuple, text.collect())) == sorted(map(tuple, parquet.collect()))
