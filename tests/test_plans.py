@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -61,3 +62,11 @@ def test_window_over_logs_is_partitioned(spark, folder):
 
 def test_top_k_is_bounded(spark, folder):
     assert "TakeOrderedAndProject" in plan_text(batch.regions_most_orders_all_time(spark, folder))
+
+
+def test_order_processing_shuffles_orders_once(spark, folder):
+    text = plan_text(batch.processed_budget_log(spark, folder))
+    physical = text.split("\n\n")[0]
+    assert "SortMergeJoin" not in physical
+    assert len(re.findall(r"\bExchange \(", physical)) == 1
+    assert "MapInPandas" in physical
