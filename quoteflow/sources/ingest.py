@@ -96,6 +96,12 @@ def dimension_violations(
     return reduce(DataFrame.unionByName, parts)
 
 
+def write_dimensions(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Overwrite ``<out_dir>/<name>`` with each dimension table, in its declared column order."""
+    for name, df in tables.items():
+        _write(df.select(*schemas.TABLES[name].fieldNames()), f"{out_dir}/{name}")
+
+
 def load_dimensions(
     spark: SparkSession,
     consumers: DataFrame,
@@ -113,8 +119,7 @@ def load_dimensions(
         v = first[0]
         raise DimensionCheckError(f"{v['table_name']}.{v['column_name']} = {v['value']!r}: {v['problem']}")
     tables = {"consumers": consumers, "stores": stores, "products": products}
-    for name, df in tables.items():
-        _write(df.select(*schemas.TABLES[name].fieldNames()), f"{out_dir}/{name}")
+    write_dimensions(tables, out_dir)
     counts = [
         spark.read.schema(schemas.TABLES[name])
         .parquet(f"{out_dir}/{name}")
