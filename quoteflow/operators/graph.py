@@ -135,15 +135,20 @@ def store_distances(neighborhoods: DataFrame, links: DataFrame, stores: DataFram
     return hop_distances(edges, sources)
 
 
-def _fingerprint(df: DataFrame) -> tuple[int, int, int]:
-    """Row count and two order-independent hash sums of a table's content."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pmod(h, F.lit(2147483647))).alias("s"),
-        F.bit_xor(h).alias("x"),
-    ).collect()[0]
-    return int(row["n"]), int(row["s"] or 0), int(row["x"] or 0)
+def _fingerprints(*tables: DataFrame) -> tuple:
+    """Row count and two order-independent hash sums of each table's content, in one job."""
+    parts = []
+    for i, df in enumerate(tables):
+        h = F.xxhash64(*[F.col(c) for c in df.columns])
+        parts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum(F.pmod(h, F.lit(2147483647))).alias("s"),
+                F.bit_xor(h).alias("x"),
+            ).select(F.lit(i).alias("table"), "n", "s", "x")
+        )
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return tuple(sorted((r["table"], int(r["n"]), int(r["s"] or 0), int(r["x"] or 0)) for r in rows))
 
 
 def cached_store_distances(neighborhoods: DataFrame, links: DataFrame, stores: DataFrame) -> DataFrame:
@@ -160,10 +165,8 @@ def cached_store_distances(neighborhoods: DataFrame, links: DataFrame, stores: D
     if memo is None:
         memo = {}
         spark.sparkContext._quoteflow_distances = memo
-    key = (
-        _fingerprint(neighborhoods.select("pos", "name")),
-        _fingerprint(links.select("src", "dst")),
-        _fingerprint(stores.select("neighborhood")),
+    key = _fingerprints(
+        neighborhoods.select("pos", "name"), links.select("src", "dst"), stores.select("neighborhood")
     )
     if key not in memo:
         memo[key] = store_distances(neighborhoods, links, stores)
