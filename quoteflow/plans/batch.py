@@ -22,8 +22,9 @@ from quoteflow.operators.validity import valid_budgets, valid_orders
 from quoteflow.sources.tables import Dimensions, read_city, read_dimensions, read_table
 from quoteflow.workspace import checkpoint_root
 
-# The instant the packaged reports are evaluated at (the last full day of the
-# bundled week of logs); pass ``as_of`` to report on any other instant.
+# Default instant of the trailing-range reports, fixed so that a rerun gives the
+# same rows; pass ``as_of`` (for instance the current time) to report on any
+# other instant.
 REPORT_AS_OF = "2024-03-10 12:00:00"
 CANCELLED_STATES = (schemas.CANCELLED, schemas.CANCELED)
 
