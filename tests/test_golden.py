@@ -269,3 +269,34 @@ def test_assign_order_ids_with_one_crowded_instant(spark):
     got = {r.order_id: r.seq for r in lifecycle.assign_order_ids(df).collect()}
     ordered = sorted(rows, key=lambda r: (r[5], r[1], r[2], r[3], r[4], r[6], r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(ordered)}
+
+
+def test_decision_summary(orders, dims, distances, restocks):
+    decided = lifecycle.decided_quotes(orders, dims, distances, restocks)
+    got = {(r.state, r.reject_reason): (r.quote_count, r.total_price) for r in lifecycle.decision_summary(decided).collect()}
+    assert got == {
+        ("approved", None): (3, Decimal("130.29")),
+        ("rejected", "out_of_stock"): (3, Decimal("248.50")),
+        ("rejected", "declined"): (2, Decimal("72.99")),
+    }
+
+
+def test_closing_stock(orders, dims, restocks):
+    got = sorted(tuple(r) for r in inventory.closing_stock(orders, dims.products, restocks).collect())
+    assert got == [(1, 10, 0, 10, 0), (2, 1990, 0, 5, 1985), (3, 0, 0, 0, 0)]
+
+
+def test_log_quality_counts(spark):
+    from quoteflow.sources import ingest
+
+    # Made-up log rows: one order sent three times, one torn row, two plain orders.
+    a = (1, 1, 1, 1, 1, t("2024-01-01 09:00:00"), True)
+    rows = [a, a, a, (2, 1, 1, 1, 1, t("2024-01-01 09:01:00"), False), (3, None, 1, 1, 1, t("2024-01-01 09:02:00"), True),
+            (4, 2, 1, 1, 2, t("2024-01-01 09:03:00"), True)]
+    budget = (1, t("2024-01-01 09:00:00"), 1, 1, 1, 1, "created", Decimal("1.00"), t("2024-01-01 09:00:01"))
+    budgets = [budget, budget, budget[:6] + ("approved",) + budget[7:], budget[:7] + (None,) + budget[8:]]
+    summary = ingest.log_quality_summary(
+        spark.createDataFrame(rows, schemas.ORDER_LOG), spark.createDataFrame(budgets, schemas.BUDGET_LOG)
+    )
+    got = {r.table_name: tuple(r)[1:] for r in summary.collect()}
+    assert got == {"order_log": (6, 1, 5, 2), "budget_log": (4, 1, 3, 1)}
