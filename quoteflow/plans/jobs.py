@@ -22,29 +22,25 @@ from quoteflow.plans import batch
 from quoteflow.plans.batch import REPORT_AS_OF
 from quoteflow.sources import ingest, logs, saved_reports
 from quoteflow.sources.tables import Dimensions, read_dimensions, read_table
-from quoteflow.workspace import new_work_dir
-
-
-def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
-    return out_dir.rstrip("/") if out_dir else new_work_dir(spark, label)
+from quoteflow.workspace import new_work_dir, output_dir
 
 
 def ingest_order_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean order table (one row per valid order) plus a quarantine of torn rows."""
-    out = _out(spark, out_dir, "ingest-orders")
+    out = output_dir(spark, out_dir, "ingest-orders")
     raw = read_table(spark, base_dir, "order_log")
     return ingest.ingest_orders(spark, raw, f"{out}/orders", f"{out}/quarantine")
 
 
 def ingest_budget_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean budget table (every valid row) plus a quarantine of torn rows."""
-    out = _out(spark, out_dir, "ingest-budgets")
+    out = output_dir(spark, out_dir, "ingest-budgets")
     raw = read_table(spark, base_dir, "budget_log")
     return ingest.ingest_budgets(spark, raw, f"{out}/budgets", f"{out}/quarantine")
 
 
 def load_dimensions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "dimensions")
+    out = output_dir(spark, out_dir, "dimensions")
     dims = read_dimensions(spark, base_dir)
     return ingest.load_dimensions(
         spark, dims.consumers, dims.stores, dims.products, read_table(spark, base_dir, "neighborhoods"), out
@@ -57,20 +53,20 @@ def log_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_log_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the valid orders as a legacy text log and read them back."""
-    out = _out(spark, out_dir, "text-log")
+    out = output_dir(spark, out_dir, "text-log")
     logs.write_text_log(valid_orders(read_table(spark, base_dir, "order_log")), f"{out}/order_log")
     return logs.read_text_orders(spark, f"{out}/order_log")
 
 
 def append_budget_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "budget-batches")
+    out = output_dir(spark, out_dir, "budget-batches")
     raw = read_table(spark, base_dir, "budget_log")
     return ingest.append_budget_batches(spark, raw, f"{out}/budgets", f"{out}/quarantine")
 
 
 def process_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the budget log for the valid orders: nine columns, ``distance`` and ``reject_reason``."""
-    out = _out(spark, out_dir, "processed-budgets")
+    out = output_dir(spark, out_dir, "processed-budgets")
     rows = batch.processed_budget_log(spark, base_dir)
     rows.write.mode("overwrite").parquet(f"{out}/budget_log")
     return spark.read.schema(schemas.PROCESSED_BUDGET_LOG).parquet(f"{out}/budget_log")
@@ -78,7 +74,7 @@ def process_orders(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 def split_by_outcome(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write approved and rejected quotes to two tables; return one row per order from both."""
-    out = _out(spark, out_dir, "outcomes")
+    out = output_dir(spark, out_dir, "outcomes")
     decided_rows = batch.materialize(batch.processed_budget_log(spark, base_dir))
     approved, rejected = lifecycle.outcome_tables(decided_rows)
     approved.write.mode("overwrite").parquet(f"{out}/approved")
@@ -125,7 +121,7 @@ def build_reports(
 
     ``fmt`` is ``parquet`` or ``csv`` (text with a header line).
     """
-    out = _out(spark, out_dir, "reports")
+    out = output_dir(spark, out_dir, "reports")
     dims = read_dimensions(spark, base_dir)
     computed = compute_reports(
         read_table(spark, base_dir, "order_log"),

@@ -71,3 +71,8 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     sc._quoteflow_shipped = True
+
+
+def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    """``out_dir`` without a trailing slash, or a fresh folder in the shared checkpoint area."""
+    return out_dir.rstrip("/") if out_dir else new_work_dir(spark, label)
