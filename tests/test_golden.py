@@ -300,3 +300,14 @@ def test_log_quality_counts(spark):
     )
     got = {r.table_name: tuple(r)[1:] for r in summary.collect()}
     assert got == {"order_log": (6, 1, 5, 2), "budget_log": (4, 1, 3, 1)}
+
+
+def test_state_filters_match_exact_spellings(spark):
+    # Made-up states: exact spellings plus case and space variants that must not match.
+    states = ["cancelled", "canceled", "Canceled", " canceled", "rejected", "Rejected", "pending"]
+    rows = [(i, t("2024-01-01 09:00:00"), 1, 1, 1, 1, s, Decimal("1.00"), t("2024-01-01 09:00:01")) for i, s in enumerate(states)]
+    df = spark.createDataFrame(rows, schemas.BUDGET_LOG)
+    assert sorted(r.state for r in reports.with_state(df, ["cancelled", "canceled"]).collect()) == ["canceled", "cancelled"]
+    assert [tuple(r) for r in reports.rejections_by_product(df).collect()] == [(1, 1)]
+    info = reports.store_info(df.withColumn("distance", F.lit(0)))
+    assert info.collect()[0].rejected_cancelled_budgets == 3
