@@ -151,3 +151,24 @@ def test_on_arrival_decides_each_order_once_and_never_overdraws(spark, small):
     assert len(ids) == len(set(ids)) == valid_orders(read_table(spark, small, "order_log")).count()
     assert all(r.stock_after >= 0 for r in got)
     assert all(r.in_stock or r.stock_after < r.quantity for r in got)
+
+
+def test_order_processing_stream_equals_batch_across_restart(spark, small):
+    from quoteflow.operators import graph
+    from quoteflow.plans import batch
+    from quoteflow.sources.tables import read_city, read_dimensions
+
+    orders_dir, order_parts = split_log(small, "order_log", 3)
+    ends = [chunk.column("registration_time").to_pandas().max() for _, chunk in order_parts[:-1]]
+    restocks_dir, restock_parts = split_by_time(small, "restocks", ends)
+    pairs = [p for pair in zip(order_parts, restock_parts) for p in pair]
+    dims = read_dimensions(spark, small)
+    city = read_city(spark, small)
+    distances = graph.store_distances(city.neighborhoods, city.links, dims.stores)
+    out = tempfile.mkdtemp(prefix="process-stream-")
+    publish(pairs[:2])
+    streams.process_order_stream(spark, orders_dir, restocks_dir, dims, distances, out, finish=False)
+    publish(pairs[2:])
+    got = streams.process_order_stream(spark, orders_dir, restocks_dir, dims, distances, out, max_files_per_trigger=1)
+    want = batch.processed_budget_log(spark, small)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
