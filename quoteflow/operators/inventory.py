@@ -44,7 +44,6 @@ from pyspark.sql.types import (
 )
 
 from quoteflow.functions.columns import format_instant, micros
-from quoteflow.operators.enrich import fail_when
 from quoteflow.workspace import checkpoint_root, ship_library
 
 RESTOCK_UNITS = 20
@@ -54,7 +53,10 @@ CHUNK_EVENTS = 1_000_000
 # Stock ranges above this are folded whole instead of through tables.
 MAX_TABLE_DOMAIN = 1_000_000
 
-RESTOCK, ORDER = 0, 1
+# Event kinds, in the order they apply at one instant.
+OPENING, RESTOCK, ORDER = -1, 0, 1
+# The opening stock comes before every real event.
+EARLIEST_MICROS = -(2**63)
 
 EVENT_SCHEMA = StructType(
     [
@@ -118,57 +120,65 @@ def apply_restocks(
 def stock_events(
     orders: DataFrame, products: DataFrame, restocks: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Orders and restocks as one event table, each with its product's opening stock.
+    """Orders, restocks and each product's opening stock as one event table.
 
     Columns ``product_id, kind, order_id, t_us, quantity, opening`` and the
-    ``carry`` columns of the orders (null on restocks).  The instant travels as
-    epoch microseconds, so it crosses into Python unconverted.  An order for an
-    unknown product fails the job; restocks of unknown products are ignored.
+    ``carry`` columns of the orders (null elsewhere).  The opening stock is an
+    event of its own (kind ``OPENING``, at the earliest possible instant), so
+    no join of the orders with the products is needed: the orders are
+    shuffled once, by product, for the fold.  The instant travels as epoch
+    microseconds, so it crosses into Python unconverted.  An order for an
+    unknown product fails the fold; restocks of unknown products are ignored.
     """
-    opening = products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("opening"))
     types = dict(orders.dtypes)
-    order_events = fail_when(
-        orders.select("product_id", "order_id", "registration_time", "quantity", *carry).join(
-            opening, "product_id", "left"
-        ),
-        F.col("opening").isNull(),
-        F.concat(F.lit("unknown product_id "), F.col("product_id").cast("string")),
-    ).select(
+
+    def nothing(name: str, dtype: str):
+        return F.lit(None).cast(dtype).alias(name)
+
+    order_events = orders.select(
         "product_id",
         F.lit(ORDER).alias("kind"),
         "order_id",
         micros("registration_time").alias("t_us"),
         F.col("quantity").cast("int").alias("quantity"),
-        "opening",
+        nothing("opening", "int"),
         *carry,
     )
-    restock_events = restocks.join(opening, "product_id").select(
+    restock_events = restocks.select(
         "product_id",
         F.lit(RESTOCK).alias("kind"),
-        F.lit(None).cast("long").alias("order_id"),
+        nothing("order_id", "long"),
         micros("registration_time").alias("t_us"),
-        F.lit(None).cast("int").alias("quantity"),
-        "opening",
-        *[F.lit(None).cast(types[c]).alias(c) for c in carry],
+        nothing("quantity", "int"),
+        nothing("opening", "int"),
+        *[nothing(c, types[c]) for c in carry],
     )
-    return order_events.unionByName(restock_events)
+    opening_events = products.select(
+        F.col("id").alias("product_id"),
+        F.lit(OPENING).alias("kind"),
+        nothing("order_id", "long"),
+        F.lit(EARLIEST_MICROS).alias("t_us"),
+        nothing("quantity", "int"),
+        F.col("stock_quantity").alias("opening"),
+        *[nothing(c, types[c]) for c in carry],
+    )
+    return opening_events.unionByName(restock_events).unionByName(order_events)
 
 
-def hot_products(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> dict[int, int]:
+def hot_products(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> dict[int, tuple[int, int]]:
     """Products with more than ``chunk_events`` events and a stock range narrow
-    enough for tables, with their event counts.
+    enough for tables, with their event counts and opening stock.
 
     At most ``events / chunk_events`` products can qualify, whatever the data,
     so the result is small by construction.
     """
     rows = (
-        events.where(F.col("opening") <= MAX_TABLE_DOMAIN)
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > chunk_events)
+        events.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("opening").alias("opening"))
+        .where((F.col("n") > chunk_events) & (F.col("opening") <= MAX_TABLE_DOMAIN))
         .collect()
     )
-    return {int(r["product_id"]): int(r["n"]) for r in rows}
+    return {int(r["product_id"]): (int(r["n"]), int(r["opening"])) for r in rows}
 
 
 # ---- the fold, over sorted partitions --------------------------------------
@@ -186,23 +196,39 @@ def _sorted_by_key(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _fold_batches(batches, units: int, cap: int, carry: Sequence[str] = ()):
-    """Fold events sorted by ``(product_id, chunk)`` then rule order, from each group's ``start``."""
+    """Fold events sorted by ``(product_id, chunk)`` then rule order.
+
+    A group starts from its ``start`` column, or from its opening event when
+    it has one.  A group that must open with its product's opening stock
+    (``start`` null) and has none belongs to an unknown product: an order
+    there fails the job, a restock there is ignored.
+    """
     previous = None
-    stock = 0
+    stock = None
     for pdf in batches:
         product = pdf["product_id"].to_numpy()
         chunk = pdf["chunk"].to_numpy()
         start = pdf["start"].to_numpy()
+        opening = pdf["opening"].to_numpy()
         kinds = pdf["kind"].to_numpy()
         qty = pdf["quantity"].fillna(0).astype("int64").to_numpy()
         n = len(pdf)
         in_stock = np.zeros(n, dtype=bool)
-        after = np.empty(n, dtype=np.int64)
+        after = np.zeros(n, dtype=np.int64)
+        keep = kinds != OPENING
         for i in range(n):
             key = (product[i], chunk[i])
             if key != previous:
                 previous = key
-                stock = int(start[i])
+                stock = None if pd.isna(start[i]) else int(start[i])
+            if kinds[i] == OPENING:
+                stock = int(opening[i])
+                continue
+            if stock is None:
+                if kinds[i] == ORDER:
+                    raise ValueError(f"unknown product_id {int(product[i])}")
+                keep[i] = False
+                continue
             if kinds[i] == RESTOCK:
                 stock = min(stock + units, cap)
                 in_stock[i] = True
@@ -210,9 +236,9 @@ def _fold_batches(batches, units: int, cap: int, carry: Sequence[str] = ()):
                 stock -= int(qty[i])
                 in_stock[i] = True
             after[i] = stock
-        out = pdf[["product_id", "kind", "order_id", "t_us", "quantity", *carry]].copy()
-        out["in_stock"] = in_stock
-        out["stock_after"] = after.astype("int32")
+        out = pdf.loc[keep, ["product_id", "kind", "order_id", "t_us", "quantity", *carry]].copy()
+        out["in_stock"] = in_stock[keep]
+        out["stock_after"] = after[keep].astype("int32")
         yield out
 
 
@@ -220,7 +246,8 @@ def _table_batches(batches, units: int, cap: int):
     """Transition table of every ``(product_id, chunk)`` group of sorted events.
 
     The table maps each start stock in ``0 .. max(opening, cap)`` to the end
-    stock.  Start stocks that reach the same value are merged as the fold
+    stock; the chunk holding the opening event maps every start to what
+    follows from the opening stock.  Start stocks that reach the same value are merged as the fold
     goes, so the work per event shrinks to the number of stocks still possible.
     """
     previous = None
@@ -241,7 +268,7 @@ def _table_batches(batches, units: int, cap: int):
     for pdf in batches:
         product = pdf["product_id"].to_numpy()
         chunk = pdf["chunk"].to_numpy()
-        openings = pdf["opening"].to_numpy()
+        openings = pdf["domain"].to_numpy()
         kinds = pdf["kind"].to_numpy()
         qty = pdf["quantity"].fillna(0).astype("int64").to_numpy()
         for i in range(len(pdf)):
@@ -254,7 +281,9 @@ def _table_batches(batches, units: int, cap: int):
                 values = np.arange(max(opening, cap) + 1, dtype=np.int64)
                 where = np.arange(values.size, dtype=np.int64)
                 count = 0
-            if kinds[i] == RESTOCK:
+            if kinds[i] == OPENING:
+                values = np.full(values.size, opening, dtype=np.int64)
+            elif kinds[i] == RESTOCK:
                 np.minimum(values + units, cap, out=values)
             else:
                 values = np.where(values >= qty[i], values - qty[i], values)
@@ -278,7 +307,7 @@ def _fold_groups(events: DataFrame, keys: list[str], units: int, cap: int, carry
 
 
 def _fold_hot(
-    events: DataFrame, hot_events: int, chunk_events: int, units: int, cap: int, carry: Sequence[str] = ()
+    events: DataFrame, hot: dict[int, tuple[int, int]], chunk_events: int, units: int, cap: int, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The parallel-prefix fold of hot products (see the module docstring).
 
@@ -291,7 +320,9 @@ def _fold_hot(
     spark = events.sparkSession
     checkpoint_root(spark)
     order = ["product_id", *RULE_ORDER]
+    hot_events = sum(n for n, _ in hot.values())
     chunks = max(1, -(-hot_events // chunk_events))
+    domain = F.create_map(*[F.lit(x) for pid, (_, opening) in sorted(hot.items()) for x in (pid, opening)])
     chunked = (
         events.repartitionByRange(chunks, *order)
         .sortWithinPartitions(*order)
@@ -300,8 +331,9 @@ def _fold_hot(
     )
 
     def starts_of(tables):
+        # The first chunk holds the opening event, so any start value works.
         tables = tables.sort_values("chunk")
-        stock = int(tables["opening"].iloc[0])
+        stock = 0
         starts = []
         for table in tables["table"]:
             starts.append(stock)
@@ -310,7 +342,9 @@ def _fold_hot(
             {"product_id": tables["product_id"].to_numpy(), "chunk": tables["chunk"].to_numpy(), "start": starts}
         )
 
-    table_input = chunked.select("product_id", "chunk", "kind", "order_id", "t_us", "quantity", "opening")
+    table_input = chunked.select(
+        "product_id", "chunk", "kind", "order_id", "t_us", "quantity", domain[F.col("product_id")].alias("domain")
+    )
     tables = table_input.mapInPandas(lambda it: _table_batches(it, units, cap), TABLE_SCHEMA)
     # One start per chunk: at most hot events / chunk_events rows.
     starts = tables.groupBy("product_id").applyInPandas(starts_of, START_SCHEMA)
@@ -338,11 +372,11 @@ def allocate_events(
     events = stock_events(orders, products, restocks, carry)
     hot = hot_products(events, chunk_events)
     cold = events.where(~F.col("product_id").isin(list(hot))) if hot else events
-    cold = cold.withColumn("chunk", F.lit(0).cast("long")).withColumn("start", F.col("opening"))
+    cold = cold.withColumn("chunk", F.lit(0).cast("long")).withColumn("start", F.lit(None).cast("int"))
     folded = _fold_groups(cold, ["product_id", "chunk"], units, cap, carry)
     if hot:
         hot_events = events.where(F.col("product_id").isin(list(hot)))
-        folded = folded.unionByName(_fold_hot(hot_events, sum(hot.values()), chunk_events, units, cap, carry))
+        folded = folded.unionByName(_fold_hot(hot_events, hot, chunk_events, units, cap, carry))
     return folded.withColumn("registration_time", F.timestamp_micros("t_us"))
 
 
