@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.llm.arrays import binary_rows, gather_runs, mix, shingle_hashes, text_blocks, word_hashes
+from quoteflow.llm.arrays import binary_rows, gather_runs, mix, shingle_hashes, sum_runs, text_blocks, word_hashes
 from quoteflow.llm.components import connected_components
 from quoteflow.workspace import new_work_dir, ship_library
 
 #: Counters of the shingle frequency sketch: a fixed size, whatever the corpus.
 COUNTERS = 1 << 18
-#: 64-bit words of a set's signature.
-SIGNATURE_WORDS = 8
 
 
 def shingle_sets(
@@ -45,44 +43,43 @@ def shingle_sets(
     return hashes[fresh], np.searchsorted(owner[fresh], np.arange(len(offsets)))
 
 
-def sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum of each run of values, 0 for empty runs; wraps like all 64-bit sums."""
-    totals = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
-    return totals[offsets[1:]] - totals[offsets[:-1]]
-
-
 def set_ids(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each set."""
     return mix(sum_runs(mix(shingles ^ np.uint64(0x5BD1E995)), offsets) + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """512 bits for each set: is the number of its shingles that hash to a place odd?
+def signatures(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits for each set: is the number of its shingles that hash to a place odd?  As 64-bit words, with their offsets.
 
-    Where two signatures differ, at least one shingle is in one set only.
+    Where two signatures differ, at least one shingle is in one set only.  The
+    number of places is a power of two of 512 or more and at least twice the
+    set's size, so that large sets differ in many places too.
     """
-    bits = 64 * SIGNATURE_WORDS
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    places = (shingles >> np.uint64(20)).astype(np.int64) % bits
-    odd = np.bincount(owner * bits + places, minlength=(len(offsets) - 1) * bits) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, bits), axis=1).view(np.int64)
+    sizes = np.diff(offsets)
+    places = 1 << np.maximum(9, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    ends = np.concatenate([[0], np.cumsum(places)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = ends[owner] + ((shingles >> np.uint64(20)).astype(np.int64) & (places[owner] - 1))
+    odd = np.zeros(ends[-1], np.uint8)
+    np.bitwise_xor.at(odd, at, 1)
+    return np.packbits(odd, bitorder="little").view(np.int64), ends // 64
 
 
 def _describe_sets(documents: DataFrame, size: int) -> DataFrame:
-    """For each document: ``n_shingles``, ``set_id`` (null if it has no words) and its signature ``s0`` to ``s7``."""
-    names = [f"s{i}" for i in range(SIGNATURE_WORDS)]
+    """For each document: ``n_shingles``, ``set_id`` (null if it has no words) and its ``signature``."""
 
     def describe(batches):
         for batch, data, offsets in text_blocks(batches, max_bytes=2 << 20):
             shingles, ends = shingle_sets(data, offsets, size)
-            counts, marks = np.diff(ends), signatures(shingles, ends)
+            counts, (bits, places) = np.diff(ends), signatures(shingles, ends)
+            marks = pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(bits))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(set_ids(shingles, ends), mask=counts == 0), *map(pa.array, marks.T.copy())],
-                ["doc_id", "n_shingles", "set_id", *names],
+                [batch.column("doc_id"), pa.array(counts), pa.array(set_ids(shingles, ends), mask=counts == 0), marks],
+                ["doc_id", "n_shingles", "set_id", "signature"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, " + ", ".join(f"{n} long" for n in names))
+    return documents.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, signature array<long>")
 
 
 def _frequency_levels(documents: DataFrame, size: int) -> np.ndarray:
@@ -135,12 +132,18 @@ def size_bands(percent: int, largest: int = 1 << 31) -> list[int]:
 
 def _may_be_similar(percent: int, left: str, right: str) -> Column:
     """False only if sizes or signatures rule out the similarity."""
-    differing = sum(
-        (F.bit_count(F.col(f"{left}.s{i}").bitwiseXOR(F.col(f"{right}.s{i}"))) for i in range(SIGNATURE_WORDS)), F.lit(0)
-    )
+    def folded(marks: str, other: str) -> Column:
+        # The longer signature, halved: places that fall together add up.
+        half = F.size(other)
+        halves = F.zip_with(F.slice(marks, F.lit(1), half), F.slice(marks, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(marks) > half, halves).otherwise(F.col(marks))
+
+    ours, theirs = f"{left}.signature", f"{right}.signature"
+    unlike = F.zip_with(folded(ours, theirs), folded(theirs, ours), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     sizes = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
     apart = F.abs(F.col(f"{left}.n_shingles") - F.col(f"{right}.n_shingles"))
-    return F.greatest(differing, apart) * (100 + percent) <= sizes * (100 - percent)
+    most = F.floor(sizes * (100 - percent) / (100 + percent))
+    return (apart <= most) & (F.aggregate(unlike, F.lit(0), lambda total, x: total + x) <= most)
 
 
 def _similar_pairs(documents: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -168,7 +171,7 @@ def _similar_pairs(documents: DataFrame, sets: DataFrame, pairs: DataFrame, size
     one_each = sets.join(needed, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     texts = documents.join(one_each, "doc_id", "left_semi").select("text")
     texts.mapInArrow(arrays, "set_id long, shingles binary").write.parquet(f"{folder}/arrays")
-    arrays_of = spark.read.parquet(f"{folder}/arrays").dropDuplicates(["set_id"])
+    arrays_of = spark.read.parquet(f"{folder}/arrays")
     both = pairs.join(arrays_of.toDF("a", "x"), "a").join(arrays_of.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -182,7 +185,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     Two documents are linked when their sets have a Jaccard similarity of
     ``percent`` / 100 or more.  Texts without words, null ones included, are
     linked with nothing.  Rows with a null ``doc_id`` keep their row.
+    ``percent`` must be from 50 to 100.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
     spark = documents.sparkSession
     ship_library(spark)
     documents = documents.select("doc_id", "text")

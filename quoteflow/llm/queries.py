@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import bpe, decontaminate, exact_duplicates, language
+from quoteflow.llm import bpe, decontaminate, exact_duplicates, language, license_rules, ngram_model, token_files
 from quoteflow.llm import near_duplicates as near
+from quoteflow.workspace import new_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +50,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to Arrow files and read them back: where each document lies, and its checksum."""
+    files = new_work_dir(spark, "token-files")
+    index = token_files.write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), files)
+    return token_files.read_token_checksums(index, files)
+
+
+def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model learned from six sevenths of them; ``held_out`` marks the others."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = ngram_model.train_ngram_model(documents.where(~held_out))
+    scores = ngram_model.score_texts(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences stated in documents."""
+    return license_rules.find_licences(table(spark, folder, "documents"))
