@@ -7,7 +7,8 @@ bit counts of hashed signatures bound the overlap from above, and pairs that
 may still be similar are decided by intersecting their sorted shingle arrays.
 
 Equal sets count as one throughout.  In a first round every set of a tile is
-compared with one leader only.  The second round compares pairs inside a tile
+compared with one leader only: the set that shares most shingles with others,
+which in a group of edited copies is the text they come from.  The second round compares pairs inside a tile
 that the links found so far do not connect, so a large group of similar texts
 costs little more than its number of members, and no link between groups is
 missed.
@@ -202,7 +203,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     distinct_sets = sets.where("set_id IS NOT NULL").drop("doc_id").dropDuplicates(["set_id"])
 
     # Tiles: the sets that share a rare shingle, in neighbouring size bands.
-    listed = _rare_shingles(documents, shingle_words, percent, _frequency_levels(documents, shingle_words))
+    listed = _rare_shingles(documents, shingle_words, percent, _frequency_levels(documents, shingle_words)).repartition("shingle")
     shared = listed.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x < y").select("shingle")
     edges = F.array(*[F.lit(e).cast("long") for e in size_bands(percent)])
     band = F.size(F.filter(edges, lambda e: e <= F.col("n")))
@@ -210,13 +211,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         listed.join(shared, "shingle")
         .distinct()
         .withColumn("band", F.explode(F.array(band, band + 1)))
-        .select(F.xxhash64("shingle", "band").alias("tile"), "set_id"),
+        .select(F.xxhash64("shingle", "band").alias("tile"), "set_id", (F.col("band") == band).alias("own_band")),
         "tiles",
     )
 
     # First round: each set of a tile with the tile's leader.
-    leaders = tiles.groupBy("tile").agg(F.min("set_id").alias("leader"))
-    pairs = tiles.join(leaders, "tile").where("set_id > leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+    shares = tiles.join(tiles.groupBy("set_id").agg(F.count("*").alias("shared")), "set_id")
+    leaders = shares.groupBy("tile").agg(F.max(F.struct("shared", "set_id"))["set_id"].alias("leader"))
+    pairs = (
+        tiles.join(leaders, "tile")
+        .where("set_id <> leader")
+        .select(F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b"))
+        .distinct()
+    )
     pairs = (
         pairs.join(distinct_sets.alias("l"), F.col("a") == F.col("l.set_id"))
         .join(distinct_sets.alias("r"), F.col("b") == F.col("r.set_id"))
@@ -237,6 +244,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
             (F.col("l.tile") == F.col("r.tile"))
             & (F.col("l.set_id") < F.col("r.set_id"))
             & (F.col("l.root") != F.col("r.root"))
+            & (F.col("l.own_band") | F.col("r.own_band"))
             & _may_be_similar(percent, "l", "r"),
         )
         .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))

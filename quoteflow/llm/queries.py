@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import bpe, decontaminate, exact_duplicates, language, license_rules, ngram_model, token_files
+from quoteflow.llm import bpe, decontaminate, exact_duplicates, language, license_rules, ngram_model, repeated_passages, token_files
 from quoteflow.llm import near_duplicates as near
 from quoteflow.workspace import new_work_dir
 
@@ -71,3 +71,9 @@ def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
 def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences stated in documents."""
     return license_rules.find_licences(table(spark, folder, "documents"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 50 bytes or more that earlier documents have are removed."""
+    cut = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
