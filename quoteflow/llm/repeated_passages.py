@@ -29,6 +29,8 @@ from quoteflow.workspace import new_work_dir, ship_library
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
+#: Bits of an anchor's hash that are kept; anchors that share them by chance are compared for nothing.
+ANCHOR_BITS = 39
 
 
 def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -52,7 +54,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     Returns the anchor's hash, the first run's start, the number of runs, and
     the text, for each group of neighbouring runs with one anchor.
     """
-    part = length // 2
+    part = 2 * length // 5
     starts = gather_runs(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
     if not len(starts):
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
@@ -123,16 +125,17 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
     def list_anchors(batches):
         for batch in batches:
             found = [find_anchors(data, offsets, length)[0] for _, data, offsets in text_blocks([batch], max_bytes=1 << 20)]
-            anchors, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            # The lowest bit tells whether the anchor is repeated already.
-            anchors = (anchors & ~np.uint64(1)) | (counts > 1).astype(np.uint64)
-            edges = np.searchsorted((anchors >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
-            parts = [anchors[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            anchors, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]) >> np.uint64(64 - ANCHOR_BITS), return_counts=True)
+            edges = np.searchsorted(anchors, np.arange(shards + 1) * (1 << ANCHOR_BITS) // shards)
+            # The lowest bit tells whether the anchor is repeated already.  Five bytes hold an anchor and this bit.
+            packed = (anchors << np.uint64(1) | (counts > 1).astype(np.uint64)).view(np.uint8).reshape(-1, 8)[:, :5]
+            parts = [packed[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int32()), pa.array(parts, pa.binary())], ["shard", "anchors"])
 
     def keep_repeated(group: pa.Table) -> pa.Table:
-        anchors = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in group.column("anchors")]))
-        plain = anchors & ~np.uint64(1)
+        packed = np.concatenate([np.frombuffer(v.as_buffer(), np.uint8) for v in group.column("anchors")]).reshape(-1, 5)
+        anchors = np.sort(np.pad(packed, ((0, 0), (0, 3))).view(np.uint64).ravel())
+        plain = anchors >> np.uint64(1)
         again = (anchors & np.uint64(1)).astype(bool)
         again[1:] |= plain[1:] == plain[:-1]
         return pa.table({"shard": group.column("shard").slice(0, 1), "file": [write_arrays(folder, {"anchors": np.unique(plain[again])})]})
@@ -143,10 +146,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
     def surroundings(batches):
         for batch, data, offsets in text_blocks(batches, max_bytes=1 << 20):
             anchors, starts, runs, text = find_anchors(data, offsets, length)
-            anchors = anchors & ~np.uint64(1)
-            shard = ((anchors >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            edges = np.searchsorted(shard[order], np.arange(shards + 1))
+            anchors = anchors >> np.uint64(64 - ANCHOR_BITS)
+            order = np.argsort(anchors)
+            edges = np.searchsorted(anchors[order], np.arange(shards + 1) * (1 << ANCHOR_BITS) // shards)
             wanted = np.zeros(len(anchors), bool)
             for s, name in files.items():
                 rows, known = order[edges[s] : edges[s + 1]], _repeated_anchors(folder, name)
@@ -157,7 +159,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[gather_runs(starts, sizes)])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors.view(np.int64)), batch.column("doc_id").take(pa.array(text)), pa.array((starts - offsets[text]).astype(np.int64)), pieces],
+                [pa.array((anchors & np.uint64(0xFFFFF)).astype(np.int32)), batch.column("doc_id").take(pa.array(text)), pa.array((starts - offsets[text]).astype(np.int64)), pieces],
                 ["anchor", "doc_id", "start", "bytes"],
             )
 
@@ -183,7 +185,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
 
     # Smaller partitions than usual: a task keeps every different suffix it has seen.
     partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = numbered.mapInArrow(surroundings, "anchor long, doc_id long, start long, bytes binary")
+    pieces = numbered.mapInArrow(surroundings, "anchor int, doc_id long, start long, bytes binary")
     spans = pieces.repartition(partitions, "anchor").sortWithinPartitions("doc_id").mapInArrow(scan, "doc_id long, start long, end long")
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
 
