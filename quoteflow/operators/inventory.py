@@ -406,7 +406,7 @@ def closing_stock(
 ) -> DataFrame:
     """Per product: ``id, opening_stock, restock_count, units_taken, closing_stock``."""
     events = allocate_events(orders, products, restocks, chunk_events)
-    order_key = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)))
+    order_key = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)), F.col("stock_after"))
     per_product = events.groupBy("product_id").agg(
         F.count_if(F.col("kind") == RESTOCK).alias("restock_count"),
         F.sum(F.when((F.col("kind") == ORDER) & F.col("in_stock"), F.col("quantity")).otherwise(0))
@@ -442,7 +442,7 @@ def stock_timeline(
     events = allocate_events(orders, products, restocks, chunk_events)
     hour = F.substring(format_instant(F.col("registration_time")), 1, 13)
     is_order = F.col("kind") == ORDER
-    last = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)))
+    last = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)), F.col("stock_after"))
     return events.groupBy("product_id", hour.alias("hour")).agg(
         F.count_if(is_order & F.col("in_stock")).alias("orders_served"),
         F.count_if(is_order & ~F.col("in_stock")).alias("orders_refused"),

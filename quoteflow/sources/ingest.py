@@ -23,6 +23,7 @@ from quoteflow import schemas
 from quoteflow.functions.columns import instant, utc_date
 from quoteflow.operators.graph import vertices
 from quoteflow.operators.validity import (
+    all_present,
     any_missing,
     torn_budgets,
     torn_orders,
@@ -168,24 +169,30 @@ def log_quality_summary(orders_raw: DataFrame, budgets_raw: DataFrame) -> DataFr
 def append_budget_batches(
     spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Append the budget log to ``table_path`` one UTC day of ``creation_date`` at a time.
+    """Write the budget log to ``table_path`` one UTC day of ``creation_date`` at a time.
 
-    Each day lands in its own ``batch_date`` partition, written with dynamic
-    partition overwrite, so re-running a day replaces that day and never
-    doubles it.  A day is recorded as committed only after its write
-    succeeded; a re-run after a stop skips the committed days and resumes at
-    the next one.  Torn rows go to the quarantine table.
+    ``raw`` is the whole log so far.  Each day lands in its own ``batch_date``
+    partition.  Once it is written, its number of rows and a hash of their
+    content are recorded; a later run writes only the days for which these have
+    changed.  A run after a stop therefore resumes where it stopped, and rows
+    that arrive for an old day are added.  Torn rows go to the quarantine table.
     """
     _write(torn_budgets(raw), quarantine_path)
     committed_path = f"{table_path}/committed_days"
     rows = valid_budgets(raw).withColumn("batch_date", utc_date("creation_date"))
-    days = sorted(r["batch_date"] for r in rows.select("batch_date").distinct().collect())
+    content = F.sum(F.xxhash64(*schemas.BUDGET_COLUMNS).cast("decimal(38,0)")).cast("string")
+    days = rows.groupBy("batch_date").agg(F.count(F.lit(1)).alias("row_count"), content.alias("content")).orderBy("batch_date").collect()
     try:
-        done = {r["batch_date"] for r in spark.read.schema("batch_date date").parquet(committed_path).collect()}
+        committed = spark.read.schema("row_count long, content string, batch_date date").parquet(committed_path)
+        done = {(r["batch_date"], r["row_count"], r["content"]) for r in committed.collect()}
     except AnalysisException:
         done = set()
-    for day in days:
-        if day in done:
+
+    def replace_days(df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
+
+    for day, row_count, digest in days:
+        if (day, row_count, digest) in done:
             continue
         start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
         # Literal bounds on the column itself reach the Parquet scan, so each
@@ -193,14 +200,8 @@ def append_budget_batches(
         in_day = (F.col("creation_date") >= instant(start)) & (
             F.col("creation_date") < instant(start + dt.timedelta(days=1))
         )
-        (
-            rows.where(in_day)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(f"{table_path}/data")
-        )
-        spark.createDataFrame([(day,)], "batch_date date").write.mode("append").parquet(committed_path)
+        replace_days(rows.where(in_day), f"{table_path}/data")
+        replace_days(spark.createDataFrame([(row_count, digest, day)], "row_count long, content string, batch_date date"), committed_path)
     return read_batches(spark, table_path)
 
 
@@ -215,18 +216,21 @@ def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- merging a batch of raw orders ---------------------------------------------
 
 
-def merge_order_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def merge_order_batch(
+    spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str, batch_id: str
+) -> DataFrame:
     """Insert the batch's unseen valid orders into the clean table at ``table_path``.
 
-    Torn batch rows are appended to the quarantine table; re-sent copies and
-    orders already in the table are ignored, so merging a batch twice changes
-    nothing.  Order ids rise with arrival, so only table rows with an id at
-    least the batch's smallest can match: that bound is pushed down to the
-    Parquet scan of the table, which skips older row groups.
+    Torn batch rows go to the quarantine table, into the folder of ``batch_id``,
+    which they replace; re-sent copies and orders already in the table are
+    ignored.  Merging a batch twice therefore changes nothing.  Order ids rise
+    with arrival, so only table rows with an id at least the batch's smallest
+    can match: that bound is pushed down to the Parquet scan of the table, which
+    skips older row groups.
     """
-    _write(torn_orders(batch), quarantine_path, mode="append")
+    _write(torn_orders(batch), f"{quarantine_path}/batch_id={batch_id}")
     incoming = valid_orders(batch)
-    low = incoming.agg(F.min("order_id")).collect()[0][0]
+    low = batch.where(all_present(schemas.ORDER_COLUMNS)).agg(F.min("order_id")).collect()[0][0]
     if low is None:
         return spark.read.schema(schemas.ORDER_LOG).parquet(table_path)
     existing = spark.read.schema(schemas.ORDER_LOG).parquet(table_path).where(F.col("order_id") >= F.lit(low))

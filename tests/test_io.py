@@ -93,15 +93,26 @@ def test_daily_appends_are_idempotent(spark, data_root):
     assert first == again == ingest.valid_budgets(raw).count()
 
 
+def test_rows_for_an_old_day_are_appended_once(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "budget_log")
+    out = tempfile.mkdtemp(prefix="batches-")
+    for part in (raw.where("id % 3 > 0"), raw, raw):
+        got = ingest.append_budget_batches(spark, part, f"{out}/budgets", f"{out}/quarantine")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ingest.valid_budgets(part).collect()))
+    assert spark.read.parquet(f"{out}/quarantine").count() == ingest.torn_budgets(raw).count() > 0
+
+
 def test_merge_twice_changes_nothing(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     raw = read_table(spark, folder, "order_log")
     out = tempfile.mkdtemp(prefix="merge-")
     early = raw.where(raw.registration_time < dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc))
     ingest.valid_orders(early).write.parquet(f"{out}/orders")
-    once = ingest.merge_order_batch(spark, raw, f"{out}/orders", f"{out}/quarantine").count()
-    twice = ingest.merge_order_batch(spark, raw, f"{out}/orders", f"{out}/quarantine").count()
+    once = ingest.merge_order_batch(spark, raw, f"{out}/orders", f"{out}/quarantine", "a").count()
+    torn = spark.read.parquet(f"{out}/quarantine").count()
+    twice = ingest.merge_order_batch(spark, raw, f"{out}/orders", f"{out}/quarantine", "a").count()
     assert once == twice == ingest.valid_orders(raw).count()
+    assert torn == spark.read.parquet(f"{out}/quarantine").count() == ingest.torn_orders(raw).count() > 0
 
 
 def test_text_reports_read_back_equal(spark, data_root):

@@ -67,9 +67,9 @@ def test_allocation_stream_equals_batch_across_restart(spark, small):
     products = read_table(spark, small, "products")
     out = tempfile.mkdtemp(prefix="allocation-stream-")
     publish(pairs[:4])
-    streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, finish=False, max_files_per_trigger=1)
+    streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, max_files_per_trigger=1)
     publish(pairs[4:])
-    got = streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, max_files_per_trigger=1)
+    got = streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, finish=True, max_files_per_trigger=1)
     want = inventory.allocate_stock(
         valid_orders(read_table(spark, small, "order_log")), products, read_table(spark, small, "restocks")
     )
@@ -84,9 +84,9 @@ def test_allocation_stream_with_restocks_running_ahead(spark, small):
     products = read_table(spark, small, "products")
     out = tempfile.mkdtemp(prefix="allocation-ahead-")
     publish(order_parts[:2] + restock_parts)
-    streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, finish=False, max_files_per_trigger=1)
+    streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, max_files_per_trigger=1)
     publish(order_parts[2:])
-    got = streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, max_files_per_trigger=1)
+    got = streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, finish=True, max_files_per_trigger=1)
     want = inventory.allocate_stock(
         valid_orders(read_table(spark, small, "order_log")), products, read_table(spark, small, "restocks")
     )
@@ -97,7 +97,7 @@ def test_minute_counts_equal_batch_across_restart(spark, small):
     orders_dir, parts = split_log(small, "order_log", 3)
     out = tempfile.mkdtemp(prefix="minutes-stream-")
     publish(parts[:1])
-    streams.minute_count_stream(spark, orders_dir, out, "order_log", "3 hours", finish=False, state_partitions=3)
+    streams.minute_count_stream(spark, orders_dir, out, "order_log", "3 hours", state_partitions=3)
     publish(parts[1:])
     got = streams.minute_count_stream(
         spark, orders_dir, out, "order_log", "3 hours", max_files_per_trigger=1, state_partitions=3
@@ -167,8 +167,56 @@ def test_order_processing_stream_equals_batch_across_restart(spark, small):
     distances = graph.store_distances(city.neighborhoods, city.links, dims.stores)
     out = tempfile.mkdtemp(prefix="process-stream-")
     publish(pairs[:2])
-    streams.process_order_stream(spark, orders_dir, restocks_dir, dims, distances, out, finish=False)
+    streams.process_order_stream(spark, orders_dir, restocks_dir, dims, distances, out)
     publish(pairs[2:])
-    got = streams.process_order_stream(spark, orders_dir, restocks_dir, dims, distances, out, max_files_per_trigger=1)
+    got = streams.process_order_stream(spark, orders_dir, restocks_dir, dims, distances, out, finish=True, max_files_per_trigger=1)
     want = batch.processed_budget_log(spark, small)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def growing_folder(small, log):
+    """A table folder whose ``log`` holds half its rows, and a function that adds the rest."""
+    folder = tempfile.mkdtemp(prefix="growing-")
+    for name in os.listdir(small):
+        if name != f"{log}.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(folder, name))
+    os.mkdir(os.path.join(folder, f"{log}.parquet"))
+    _, parts = split_log(small, log, 2)
+    parts = [(os.path.join(folder, f"{log}.parquet", os.path.basename(path)), chunk) for path, chunk in parts]
+    publish(parts[:1])
+    return folder, lambda: publish(parts[1:])
+
+
+@pytest.mark.parametrize("log", ["order_log", "budget_log"])
+def test_a_second_run_counts_what_the_log_gained(spark, small, log):
+    from quoteflow.plans import batch
+
+    run, whole = {
+        "order_log": (streams.stream_orders_per_minute, batch.orders_per_minute_all_time),
+        "budget_log": (streams.stream_budgets_per_minute, batch.budgets_per_minute_all_time),
+    }[log]
+    folder, grow = growing_folder(small, log)
+    out = tempfile.mkdtemp(prefix="counts-")
+    for step in (lambda: None, grow):
+        step()
+        assert sorted(map(tuple, run(spark, folder, out).collect())) == sorted(map(tuple, whole(spark, folder).collect()))
+
+
+def test_orders_after_an_early_end_are_decided_pending_or_late(spark, small):
+    folder, grow = growing_folder(small, "order_log")
+    out = tempfile.mkdtemp(prefix="ended-")
+    first = streams.stream_allocate(spark, folder, out).count()
+    assert first == valid_orders(read_table(spark, folder, "order_log")).count()
+    grow()
+    decided = [r["order_id"] for r in streams.stream_allocate(spark, folder, out, finish=False).collect()]
+    late = [r["order_id"] for r in spark.read.parquet(f"{out}/late").where("kind = 1").collect()]
+    last = spark.read.parquet(f"{out}/seen").orderBy("batch", "ended").collect()[-1]["step"]
+    pending = [r["order_id"] for r in spark.read.parquet(f"{out}/pending/{last}").where("kind = 1").collect()]
+    assert sorted(decided + late + pending) == sorted(r["order_id"] for r in valid_orders(read_table(spark, folder, "order_log")).collect())
+
+
+def test_an_unknown_product_fails_the_stream(spark, small):
+    products = read_table(spark, small, "products").where("id <> 13")
+    paths = [os.path.join(small, f"{name}.parquet") for name in ("order_log", "restocks")]
+    with pytest.raises(Exception, match="13"):
+        streams.allocation_stream(spark, *paths, products, tempfile.mkdtemp(prefix="unknown-"), finish=True)
