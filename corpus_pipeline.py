@@ -19,7 +19,7 @@ from quoteflow.llm.queries import table, tokenizer_file
 from quoteflow.workspace import new_work_dir
 
 #: Documents whose predicted language is less likely than this are in no language the corpus knows.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
