@@ -156,11 +156,20 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
                     wanted[rows] = known[np.minimum(np.searchsorted(known, anchors[rows]), len(known) - 1)] == anchors[rows]
             anchors, starts, runs, text = (a[wanted] for a in (anchors, starts, runs, text))
             sizes = runs + length - 1
+            # Texts that repeat a word over and over have many equal pieces; one row serves them all.
+            codes = _CODES[data[gather_runs(starts, sizes)]]
+            powers = np.cumprod(np.full(int(sizes.max()) if len(sizes) else 0, _BASE, np.uint64))
+            content = np.add.reduceat(codes * powers[gather_runs(sizes * 0, sizes)], np.cumsum(sizes) - sizes) if len(sizes) else codes
+            key = mix(mix(content + sizes.astype(np.uint64)) + text.astype(np.uint64))
+            _, first, which = np.unique(key, return_index=True, return_inverse=True)
+            where = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(first)))]).astype(np.int32)
+            places = pa.ListArray.from_arrays(pa.array(where), pa.array((starts - offsets[text])[np.argsort(which, kind="stable")]))
+            anchors, starts, sizes, text = (a[first] for a in (anchors, starts, sizes, text))
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[gather_runs(starts, sizes)])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array((anchors & np.uint64(0xFFFFF)).astype(np.int32)), batch.column("doc_id").take(pa.array(text)), pa.array((starts - offsets[text]).astype(np.int64)), pieces],
-                ["anchor", "doc_id", "start", "bytes"],
+                [pa.array((anchors & np.uint64(0xFFFFF)).astype(np.int32)), batch.column("doc_id").take(pa.array(text)), places, pieces],
+                ["anchor", "doc_id", "places", "bytes"],
             )
 
     def scan(batches):
@@ -177,16 +186,20 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
             fresh = np.ones(len(inside), bool)
             fresh[1:] = (np.diff(inside) != 1) | (owner[inside][1:] != owner[inside][:-1])
             first, last = inside[fresh], inside[np.append(np.flatnonzero(fresh)[1:] - 1, len(inside) - 1)] if len(inside) else inside
-            begin = batch.column("start").to_numpy()[owner[first]] + at[first] - offsets[owner[first]]
+            begin = at[first] - offsets[owner[first]]
+            rows = batch.select(["doc_id", "places"]).take(pa.array(owner[first]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner[first])), pa.array(begin), pa.array(begin + last - first + length)],
-                ["doc_id", "start", "end"],
+                [*rows.columns, pa.array(begin), pa.array(begin + last - first + length)], ["doc_id", "places", "begin", "end"]
             )
 
     # Smaller partitions than usual: a task keeps every different suffix it has seen.
     partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = numbered.mapInArrow(surroundings, "anchor int, doc_id long, start long, bytes binary")
-    spans = pieces.repartition(partitions, "anchor").sortWithinPartitions("doc_id").mapInArrow(scan, "doc_id long, start long, end long")
+    pieces = numbered.mapInArrow(surroundings, "anchor int, doc_id long, places array<long>, bytes binary")
+    spans = pieces.repartition(partitions, "anchor").sortWithinPartitions("doc_id").mapInArrow(
+        scan, "doc_id long, places array<long>, begin long, end long"
+    )
+    spans = spans.select("doc_id", F.explode("places").alias("place"), "begin", "end")
+    spans = spans.select("doc_id", (F.col("place") + F.col("begin")).alias("start"), (F.col("place") + F.col("end")).alias("end"))
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
 
     def cut(batches):
