@@ -162,6 +162,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
             content = np.add.reduceat(codes * powers[gather_runs(sizes * 0, sizes)], np.cumsum(sizes) - sizes) if len(sizes) else codes
             key = mix(mix(content + sizes.astype(np.uint64)) + text.astype(np.uint64))
             _, first, which = np.unique(key, return_index=True, return_inverse=True)
+            # Back in the order of the texts, in which rows compress better.
+            order = np.argsort(first)
+            first, which = first[order], np.argsort(order)[which]
             where = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(first)))]).astype(np.int32)
             places = pa.ListArray.from_arrays(pa.array(where), pa.array((starts - offsets[text])[np.argsort(which, kind="stable")]))
             anchors, starts, sizes, text = (a[first] for a in (anchors, starts, sizes, text))
