@@ -9,21 +9,18 @@ the quote.  This is not a running sum: with stock 10 and orders of 4, 7 and 5,
 the third order is served.
 
 Distribution.  The rule is a sequential fold per product, so a product's events
-must be seen in order.  Spark hash-partitions the events by product and sorts
-each partition in rule order; ``mapInPandas`` then folds each partition in one
-pass.  Hot products are different: one product may hold a large share of all
-orders, and one task must never fold an unbounded group.  A hot product's history is cut into chunks of about
-``chunk_events`` consecutive events (range partitions in rule order, so even
-one crowded instant is split), and the fold is run as a parallel prefix:
-
-1. every chunk, in parallel, computes its *transition table* -- the stock it
-   ends with for each stock it could start with.  Stock is bounded by
-   ``max(opening, 2000)``, so the table is finite;
-2. per product, the short list of tables is chained from the opening stock,
-   which gives the exact starting stock of each chunk;
-3. every chunk, in parallel, folds its events from that start.
-
-Results are exact and do not depend on chunk size, file order or partitioning.
+must be seen in order, but one product may hold a large share of all orders.
+Spark therefore range-partitions all events by product and rule order, which
+splits even one crowded instant, and ``mapInPandas`` folds each partition in one
+pass.  A product that spans partitions needs the stock at the start of each of
+its pieces, which a parallel prefix finds:
+
+1. every piece, in parallel, computes its *transition table* -- the stock it
+   ends with for each stock it could start with;
+2. the tables are chained, block by block, from the opening stock;
+3. every partition, in parallel, folds its events from there.
+
+Results are exact and do not depend on file order or partitioning.
 """
 
 from __future__ import annotations
@@ -32,10 +29,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     IntegerType,
     LongType,
@@ -43,20 +39,20 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quoteflow.functions.columns import format_instant, micros
+from quoteflow.functions.columns import MICROS_PER_DAY, format_instant, micros
 from quoteflow.workspace import checkpoint_root, ship_library
 
 RESTOCK_UNITS = 20
 STOCK_CAP = 2000
-# Events per fold task for a hot product; smaller products are folded whole.
-CHUNK_EVENTS = 1_000_000
-# Stock ranges above this are folded whole instead of through tables.
-MAX_TABLE_DOMAIN = 1_000_000
+# Consecutive partitions whose tables one task combines.
+BLOCK_PARTS = 64
 
 # Event kinds, in the order they apply at one instant.
 OPENING, RESTOCK, ORDER = -1, 0, 1
 # The opening stock comes before every real event.
 EARLIEST_MICROS = -(2**63)
+# A product's events in the order they apply.
+EVENT_ORDER = ["product_id", "t_us", "kind", "order_id"]
 
 EVENT_SCHEMA = StructType(
     [
@@ -70,22 +66,8 @@ EVENT_SCHEMA = StructType(
     ]
 )
 
-TABLE_SCHEMA = StructType(
-    [
-        StructField("product_id", LongType()),
-        StructField("chunk", LongType()),
-        StructField("opening", IntegerType()),
-        StructField("table", ArrayType(IntegerType())),
-    ]
-)
-
-START_SCHEMA = StructType(
-    [
-        StructField("product_id", LongType()),
-        StructField("chunk", LongType()),
-        StructField("start", IntegerType()),
-    ]
-)
+TABLE_SCHEMA = "product_id long, place long, table array<int>"
+START_SCHEMA = "product_id long, place long, start int"
 
 
 # ---- restocks without orders ---------------------------------------------
@@ -122,13 +104,13 @@ def stock_events(
 ) -> DataFrame:
     """Orders, restocks and each product's opening stock as one event table.
 
-    Columns ``product_id, kind, order_id, t_us, quantity, opening`` and the
-    ``carry`` columns of the orders (null elsewhere).  The opening stock is an
-    event of its own (kind ``OPENING``, at the earliest possible instant), so
-    no join of the orders with the products is needed: the orders are
-    shuffled once, by product, for the fold.  The instant travels as epoch
-    microseconds, so it crosses into Python unconverted.  An order for an
-    unknown product fails the fold; restocks of unknown products are ignored.
+    Columns ``product_id, kind, order_id, t_us, quantity`` and the ``carry``
+    columns of the orders (null elsewhere).  The opening stock is an event of
+    its own (kind ``OPENING``, at the earliest possible instant, its
+    ``quantity`` the stock), so no join of the orders with the products is
+    needed.  The instant travels as epoch microseconds, so it crosses into
+    Python unconverted.  An order for an unknown product fails the fold;
+    restocks of unknown products are ignored.
     """
     types = dict(orders.dtypes)
 
@@ -141,7 +123,6 @@ def stock_events(
         "order_id",
         micros("registration_time").alias("t_us"),
         F.col("quantity").cast("int").alias("quantity"),
-        nothing("opening", "int"),
         *carry,
     )
     restock_events = restocks.select(
@@ -150,7 +131,6 @@ def stock_events(
         nothing("order_id", "long"),
         micros("registration_time").alias("t_us"),
         nothing("quantity", "int"),
-        nothing("opening", "int"),
         *[nothing(c, types[c]) for c in carry],
     )
     opening_events = products.select(
@@ -158,206 +138,194 @@ def stock_events(
         F.lit(OPENING).alias("kind"),
         nothing("order_id", "long"),
         F.lit(EARLIEST_MICROS).alias("t_us"),
-        nothing("quantity", "int"),
-        F.col("stock_quantity").alias("opening"),
+        F.col("stock_quantity").cast("int").alias("quantity"),
         *[nothing(c, types[c]) for c in carry],
     )
     return opening_events.unionByName(restock_events).unionByName(order_events)
 
 
-def hot_products(events: DataFrame, chunk_events: int = CHUNK_EVENTS) -> dict[int, tuple[int, int]]:
-    """Products with more than ``chunk_events`` events and a stock range narrow
-    enough for tables, with their event counts and opening stock.
+def place_events(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The events in range partitions over product and rule order, sorted, with their ``part``.
 
-    At most ``events / chunk_events`` products can qualify, whatever the data,
-    so the result is small by construction.
+    They are checkpointed, so that every later pass sees the same partitions.
     """
-    rows = (
-        events.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("opening").alias("opening"))
-        .where((F.col("n") > chunk_events) & (F.col("opening") <= MAX_TABLE_DOMAIN))
-        .collect()
+    checkpoint_root(events.sparkSession)
+    count = [partitions] if partitions else []
+    return (
+        events.repartitionByRange(*count, *EVENT_ORDER)
+        .sortWithinPartitions(*EVENT_ORDER)
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
     )
-    return {int(r["product_id"]): (int(r["n"]), int(r["opening"])) for r in rows}
-
-
-# ---- the fold, over sorted partitions --------------------------------------
-#
-# Events are hash-partitioned by their fold key and sorted inside each
-# partition by the rule order, both by Spark.  ``mapInPandas`` then streams each
-# partition once, in order, through plain numpy loops: no per-group pandas
-# frames, and a group may span any number of Arrow batches.
 
-RULE_ORDER = ["t_us", "kind", "order_id"]
 
+# ---- products that span partitions -------------------------------------------
 
-def _sorted_by_key(events: DataFrame, keys: list[str]) -> DataFrame:
-    return events.repartition(*keys).sortWithinPartitions(*keys, *RULE_ORDER)
 
+def spanning_pieces(placed: DataFrame, cap: int) -> DataFrame:
+    """The pieces of products that lie in several partitions: ``part, product_id, domain, untouched``.
 
-def _fold_batches(batches, units: int, cap: int, carry: Sequence[str] = ()):
-    """Fold events sorted by ``(product_id, chunk)`` then rule order.
-
-    A group starts from its ``start`` column, or from its opening event when
-    it has one.  A group that must open with its product's opening stock
-    (``start`` null) and has none belongs to an unknown product: an order
-    there fails the job, a restock there is ignored.
+    ``untouched`` is the stock at the start of the piece if nothing was
+    restocked or refused before it.  Any other stock is at most ``domain``: a
+    restock leaves at most ``cap``, and a refused order was larger than the
+    stock.  A partition has at most two such pieces, its first and its last.
     """
-    previous = None
-    stock = None
-    for pdf in batches:
-        product = pdf["product_id"].to_numpy()
-        chunk = pdf["chunk"].to_numpy()
-        start = pdf["start"].to_numpy()
-        opening = pdf["opening"].to_numpy()
-        kinds = pdf["kind"].to_numpy()
-        qty = pdf["quantity"].fillna(0).astype("int64").to_numpy()
-        n = len(pdf)
-        in_stock = np.zeros(n, dtype=bool)
-        after = np.zeros(n, dtype=np.int64)
-        keep = kinds != OPENING
-        for i in range(n):
-            key = (product[i], chunk[i])
-            if key != previous:
-                previous = key
-                stock = None if pd.isna(start[i]) else int(start[i])
-            if kinds[i] == OPENING:
-                stock = int(opening[i])
-                continue
-            if stock is None:
-                if kinds[i] == ORDER:
-                    raise ValueError(f"unknown product_id {int(product[i])}")
-                keep[i] = False
-                continue
-            if kinds[i] == RESTOCK:
-                stock = min(stock + units, cap)
-                in_stock[i] = True
-            elif stock >= qty[i]:
-                stock -= int(qty[i])
-                in_stock[i] = True
-            after[i] = stock
-        out = pdf.loc[keep, ["product_id", "kind", "order_id", "t_us", "quantity", *carry]].copy()
-        out["in_stock"] = in_stock[keep]
-        out["stock_after"] = after[keep].astype("int32")
-        yield out
+    quantity_of = lambda kind: F.when(F.col("kind") == kind, F.col("quantity"))
+    product = Window.partitionBy("product_id")
+    before = product.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = placed.groupBy("part", "product_id").agg(
+        F.max(quantity_of(OPENING)).alias("opening"),
+        F.sum(quantity_of(ORDER)).alias("ordered"),
+        F.max(quantity_of(ORDER)).alias("largest"),
+    )
+    return (
+        pieces.select(
+            "part",
+            "product_id",
+            F.count(F.lit(1)).over(product).alias("pieces"),
+            F.max("opening").over(product).alias("opening"),
+            F.coalesce(F.max("largest").over(product), F.lit(0)).alias("largest"),
+            F.coalesce(F.sum("ordered").over(before), F.lit(0)).alias("ordered"),
+        )
+        .where((F.col("pieces") > 1) & F.col("opening").isNotNull())
+        .select(
+            "part",
+            "product_id",
+            F.greatest(F.lit(cap), F.least("opening", "largest")).alias("domain"),
+            F.greatest(F.col("opening") - F.col("ordered"), F.lit(0)).cast("int").alias("untouched"),
+        )
+    )
 
 
 def _table_batches(batches, units: int, cap: int):
-    """Transition table of every ``(product_id, chunk)`` group of sorted events.
+    """The transition table of every piece: its end stock for the start stocks ``0 .. domain`` and ``untouched``.
 
-    The table maps each start stock in ``0 .. max(opening, cap)`` to the end
-    stock; the chunk holding the opening event maps every start to what
-    follows from the opening stock.  Start stocks that reach the same value are merged as the fold
-    goes, so the work per event shrinks to the number of stocks still possible.
+    Start stocks that reach the same value are merged as the events apply, so
+    the work per event shrinks to the number of stocks still possible.
     """
     previous = None
     values = where = None
-    opening = 0
-    count = 0
+    part = 0
 
     def emit():
-        return pd.DataFrame(
-            {
-                "product_id": [int(previous[0])],
-                "chunk": [int(previous[1])],
-                "opening": [opening],
-                "table": [values[where].astype(np.int32)],
-            }
-        )
+        return pd.DataFrame({"product_id": [previous], "place": [part], "table": [values[where].astype(np.int32)]})
 
     for pdf in batches:
-        product = pdf["product_id"].to_numpy()
-        chunk = pdf["chunk"].to_numpy()
-        openings = pdf["domain"].to_numpy()
-        kinds = pdf["kind"].to_numpy()
-        qty = pdf["quantity"].fillna(0).astype("int64").to_numpy()
-        for i in range(len(pdf)):
-            key = (product[i], chunk[i])
-            if key != previous:
+        events = zip(pdf["product_id"].tolist(), pdf["kind"].tolist(), pdf["quantity"].fillna(0).astype("int64").tolist())
+        for i, (product, kind, quantity) in enumerate(events):
+            if product != previous:
                 if previous is not None:
                     yield emit()
-                previous = key
-                opening = int(openings[i])
-                values = np.arange(max(opening, cap) + 1, dtype=np.int64)
-                where = np.arange(values.size, dtype=np.int64)
-                count = 0
-            if kinds[i] == OPENING:
-                values = np.full(values.size, opening, dtype=np.int64)
-            elif kinds[i] == RESTOCK:
-                np.minimum(values + units, cap, out=values)
+                previous, part = product, int(pdf["part"].iloc[i])
+                values = np.append(np.arange(int(pdf["domain"].iloc[i]) + 1), int(pdf["untouched"].iloc[i]))
+                where = np.arange(values.size)
+            if kind == OPENING:
+                values, where = np.array([quantity]), np.zeros_like(where)
+            elif kind == RESTOCK:
+                values = np.minimum(values + units, cap)
             else:
-                values = np.where(values >= qty[i], values - qty[i], values)
-            count += 1
-            if count % 32 == 0:
-                values, inverse = np.unique(values, return_inverse=True)
-                where = inverse[where]
+                values = np.where(values >= quantity, values - quantity, values)
+            if i % 32 == 0 and values.size > 1:
+                values, merged = np.unique(values, return_inverse=True)
+                where = merged[where]
     if previous is not None:
         yield emit()
 
 
-def _event_schema(events: DataFrame, carry: Sequence[str]) -> StructType:
-    fields = {f.name: f for f in events.schema.fields}
-    return StructType(EVENT_SCHEMA.fields + [fields[c] for c in carry])
+def _after(table: np.ndarray, stock):
+    """End stock of a piece for a start stock; one above the domain is the untouched stock, the last entry."""
+    return table[np.minimum(stock, len(table) - 1)]
 
 
-def _fold_groups(events: DataFrame, keys: list[str], units: int, cap: int, carry: Sequence[str] = ()) -> DataFrame:
-    """Fold each ``keys`` group of events from its ``start`` column; ``carry`` columns pass through."""
-    schema = _event_schema(events, carry)
-    return _sorted_by_key(events, keys).mapInPandas(lambda it: _fold_batches(it, units, cap, carry), schema)
+def _combine(tables: pd.DataFrame) -> pd.DataFrame:
+    """One table for a block of consecutive pieces of a product."""
+    tables = tables.sort_values("place")
+    combined = tables["table"].iloc[0]
+    for table in tables["table"].iloc[1:]:
+        combined = _after(table, combined)
+    return pd.DataFrame({"product_id": tables["product_id"].iloc[:1], "place": tables["block"].iloc[:1], "table": [combined]})
 
 
-def _fold_hot(
-    events: DataFrame, hot: dict[int, tuple[int, int]], chunk_events: int, units: int, cap: int, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The parallel-prefix fold of hot products (see the module docstring).
+def _chain(tables: pd.DataFrame) -> pd.DataFrame:
+    """The start stock of each of some consecutive pieces or blocks, from the ``start`` of the first."""
+    tables = tables.sort_values("place")
+    starts = [int(tables["start"].iloc[0])]
+    for table in tables["table"].iloc[:-1]:
+        starts.append(int(_after(table, starts[-1])))
+    return tables[["product_id", "place"]].assign(start=starts)
+
+
+def piece_starts(placed: DataFrame, units: int, cap: int) -> DataFrame:
+    """``part, product_id, start``: the stock with which each piece of a spanning product starts.
 
-    Chunks are range partitions over ``(product_id, t_us, kind, order_id)``:
-    Spark samples the boundaries, so even one crowded instant is split, and
-    each partition holds consecutive events in rule order.  The chunked events
-    are checkpointed, so the table pass and the fold pass see the same chunks,
-    and both run on those partitions without another shuffle.
+    Tables are combined per block of partitions, then the blocks are chained,
+    so no task receives all tables of a product.
     """
-    spark = events.sparkSession
-    checkpoint_root(spark)
-    order = ["product_id", *RULE_ORDER]
-    hot_events = sum(n for n, _ in hot.values())
-    chunks = max(1, -(-hot_events // chunk_events))
-    domain = F.create_map(*[F.lit(x) for pid, (_, opening) in sorted(hot.items()) for x in (pid, opening)])
-    chunked = (
-        events.repartitionByRange(chunks, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("chunk", F.spark_partition_id().cast("long"))
+    events = placed.select("part", "product_id", "kind", "order_id", "t_us", "quantity")
+    spanning = events.join(F.broadcast(spanning_pieces(placed, cap)), ["part", "product_id"])
+    tables = (
+        spanning.sortWithinPartitions(*EVENT_ORDER)
+        .mapInPandas(lambda batches: _table_batches(batches, units, cap), TABLE_SCHEMA)
+        .withColumn("block", F.floor(F.col("place") / BLOCK_PARTS))
+        .checkpoint()
+    )
+    blocks = tables.groupBy("product_id", "block").applyInPandas(_combine, TABLE_SCHEMA)
+    # A product's first piece holds its opening event, so any start stock will do.
+    block_starts = blocks.withColumn("start", F.lit(0)).groupBy("product_id").applyInPandas(_chain, START_SCHEMA)
+    return (
+        tables.join(block_starts.withColumnRenamed("place", "block"), ["product_id", "block"])
+        .groupBy("product_id", "block")
+        .applyInPandas(_chain, START_SCHEMA)
+        .select(F.col("place").cast("int").alias("part"), "product_id", "start")
         .checkpoint()
     )
 
-    def starts_of(tables):
-        # The first chunk holds the opening event, so any start value works.
-        tables = tables.sort_values("chunk")
-        stock = 0
-        starts = []
-        for table in tables["table"]:
-            starts.append(stock)
-            stock = int(table[stock])
-        return pd.DataFrame(
-            {"product_id": tables["product_id"].to_numpy(), "chunk": tables["chunk"].to_numpy(), "start": starts}
-        )
 
-    table_input = chunked.select(
-        "product_id", "chunk", "kind", "order_id", "t_us", "quantity", domain[F.col("product_id")].alias("domain")
-    )
-    tables = table_input.mapInPandas(lambda it: _table_batches(it, units, cap), TABLE_SCHEMA)
-    # One start per chunk: at most hot events / chunk_events rows.
-    starts = tables.groupBy("product_id").applyInPandas(starts_of, START_SCHEMA)
-    with_start = chunked.join(F.broadcast(starts), ["product_id", "chunk"]).sortWithinPartitions(*order)
-    schema = _event_schema(with_start, carry)
-    return with_start.mapInPandas(lambda it: _fold_batches(it, units, cap, carry), schema)
+# ---- the fold ------------------------------------------------------------------
+
+
+def _fold_batches(batches, units: int, cap: int, carry: Sequence[str] = ()):
+    """Fold the sorted events of one partition, product by product.
+
+    A product starts from its opening event or, when that lies in an earlier
+    partition, from its ``start`` column.  One with neither is unknown: an
+    order for it fails the job, a restock is ignored.
+    """
+    previous = stock = None
+    for pdf in batches:
+        in_stock = np.zeros(len(pdf), dtype=bool)
+        after = np.full(len(pdf), -1, dtype=np.int64)
+        events = zip(pdf["product_id"].tolist(), pdf["kind"].tolist(), pdf["quantity"].fillna(0).astype("int64").tolist())
+        for i, (product, kind, quantity) in enumerate(events):
+            if product != previous:
+                previous, start = product, pdf["start"].iloc[i]
+                stock = None if pd.isna(start) else int(start)
+            if kind == OPENING:
+                stock = quantity
+                continue
+            if stock is None:
+                if kind == ORDER:
+                    raise ValueError(f"unknown product_id {product}")
+                continue
+            if kind == RESTOCK:
+                stock = min(stock + units, cap)
+                in_stock[i] = True
+            elif stock >= quantity:
+                stock -= quantity
+                in_stock[i] = True
+            after[i] = stock
+        keep = after >= 0
+        out = pdf.loc[keep, ["product_id", "kind", "order_id", "t_us", "quantity", *carry]].copy()
+        out["in_stock"] = in_stock[keep]
+        out["stock_after"] = after[keep].astype("int32")
+        yield out
 
 
 def allocate_events(
     orders: DataFrame,
     products: DataFrame,
     restocks: DataFrame,
-    chunk_events: int = CHUNK_EVENTS,
+    partitions: int | None = None,
     units: int = RESTOCK_UNITS,
     cap: int = STOCK_CAP,
     carry: Sequence[str] = (),
@@ -366,17 +334,16 @@ def allocate_events(
 
     Restock rows have ``kind`` 0 and ``in_stock`` true; order rows ``kind`` 1.
     The ``carry`` columns of the orders travel through the fold, so callers
-    need no join back on ``order_id`` afterwards.
+    need no join back on ``order_id`` afterwards.  ``partitions`` sets the
+    number of range partitions; by default Spark's shuffle settings do.
     """
     ship_library(orders.sparkSession)
-    events = stock_events(orders, products, restocks, carry)
-    hot = hot_products(events, chunk_events)
-    cold = events.where(~F.col("product_id").isin(list(hot))) if hot else events
-    cold = cold.withColumn("chunk", F.lit(0).cast("long")).withColumn("start", F.lit(None).cast("int"))
-    folded = _fold_groups(cold, ["product_id", "chunk"], units, cap, carry)
-    if hot:
-        hot_events = events.where(F.col("product_id").isin(list(hot)))
-        folded = folded.unionByName(_fold_hot(hot_events, hot, chunk_events, units, cap, carry))
+    placed = place_events(stock_events(orders, products, restocks, carry), partitions)
+    # At most two rows per partition.
+    starts = F.broadcast(piece_starts(placed, units, cap))
+    events = placed.join(starts, ["part", "product_id"], "left").sortWithinPartitions(*EVENT_ORDER)
+    schema = StructType(EVENT_SCHEMA.fields + [StructField(c, orders.schema[c].dataType) for c in carry])
+    folded = events.mapInPandas(lambda batches: _fold_batches(batches, units, cap, carry), schema)
     return folded.withColumn("registration_time", F.timestamp_micros("t_us"))
 
 
@@ -384,7 +351,7 @@ def allocate_stock(
     orders: DataFrame,
     products: DataFrame,
     restocks: DataFrame,
-    chunk_events: int = CHUNK_EVENTS,
+    partitions: int | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per order: ``order_id, product_id, registration_time, quantity, in_stock, stock_after``.
@@ -392,7 +359,7 @@ def allocate_stock(
     ``carry`` names further order columns to keep on each row.
     """
     return (
-        allocate_events(orders, products, restocks, chunk_events, carry=carry)
+        allocate_events(orders, products, restocks, partitions, carry=carry)
         .where(F.col("kind") == ORDER)
         .select("order_id", "product_id", "registration_time", "quantity", "in_stock", "stock_after", *carry)
     )
@@ -402,10 +369,10 @@ def closing_stock(
     orders: DataFrame,
     products: DataFrame,
     restocks: DataFrame,
-    chunk_events: int = CHUNK_EVENTS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per product: ``id, opening_stock, restock_count, units_taken, closing_stock``."""
-    events = allocate_events(orders, products, restocks, chunk_events)
+    events = allocate_events(orders, products, restocks, partitions)
     order_key = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)), F.col("stock_after"))
     per_product = events.groupBy("product_id").agg(
         F.count_if(F.col("kind") == RESTOCK).alias("restock_count"),
@@ -431,7 +398,7 @@ def stock_timeline(
     orders: DataFrame,
     products: DataFrame,
     restocks: DataFrame,
-    chunk_events: int = CHUNK_EVENTS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per product and UTC hour with events: orders served and refused, units
     taken, restocks, and the stock left after the hour's last event.
@@ -439,7 +406,7 @@ def stock_timeline(
     Grouping by (product, hour) spreads a busy product over many groups, and
     every measure combines partially before the shuffle.
     """
-    events = allocate_events(orders, products, restocks, chunk_events)
+    events = allocate_events(orders, products, restocks, partitions)
     hour = F.substring(format_instant(F.col("registration_time")), 1, 13)
     is_order = F.col("kind") == ORDER
     last = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)), F.col("stock_after"))
@@ -450,3 +417,37 @@ def stock_timeline(
         F.count_if(F.col("kind") == RESTOCK).alias("restocks"),
         F.max_by("stock_after", last).cast("int").alias("closing_stock"),
     )
+
+
+def restock_coverage(
+    orders: DataFrame, products: DataFrame, restocks: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """Per product with refused orders: ``product_id, refused_orders, covered_orders``.
+
+    A refused order is covered when some restock within the hour after it
+    leaves at least its quantity in stock.  That hour is the rest of the order's
+    own clock hour and the start of the next one, so the best restock of each
+    is a running maximum over one product and clock hour.
+    """
+    hour_us = MICROS_PER_DAY // 24
+    events = allocate_events(orders, products, restocks, partitions).where((F.col("kind") == RESTOCK) | ~F.col("in_stock"))
+    restocked = F.when(F.col("kind") == RESTOCK, F.col("stock_after"))
+    own = events.select("product_id", "kind", "quantity", "t_us", restocked.alias("same_hour"), F.lit(None).cast("int").alias("next_hour"))
+    moved = events.where(F.col("kind") == RESTOCK).select(
+        "product_id", "kind", "quantity", (F.col("t_us") - hour_us).alias("t_us"),
+        F.lit(None).cast("int").alias("same_hour"), F.col("stock_after").alias("next_hour"),
+    )
+    hour = Window.partitionBy("product_id", F.floor(F.col("t_us") / hour_us))
+    later = hour.orderBy(F.desc("t_us")).rangeBetween(Window.unboundedPreceding, -1)
+    until = hour.orderBy("t_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    best = F.greatest(F.max("same_hour").over(later), F.max("next_hour").over(until))
+    return (
+        own.unionByName(moved)
+        .withColumn("best", best)
+        .where(F.col("kind") == ORDER)
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("refused_orders"),
+            F.count_if(F.col("best") >= F.col("quantity")).alias("covered_orders"),
+        )
+    )

@@ -306,3 +306,22 @@ def quote_turnaround_by_store(budgets: DataFrame) -> DataFrame:
         F.avg("s").alias("avg_turnaround_seconds"),
         F.max("s").alias("max_turnaround_seconds"),
     )
+
+
+QUOTE_KEY = ["id", "creation_date", "consumer_id", "store_id", "product_id", "quantity", "price"]
+
+
+def current_quotes(budgets: DataFrame) -> DataFrame:
+    """One row per quote with its latest state.
+
+    ``id`` restarts, so a quote is known by all its fixed columns.  At equal
+    times a decided state wins over ``created``, then the first by spelling.
+    """
+    latest = F.struct(
+        (-F.unix_micros("registration_time")).alias("age"),
+        (F.col("state") == schemas.CREATED).alias("undecided"),
+        "state",
+        "registration_time",
+    )
+    quotes = budgets.groupBy(*QUOTE_KEY).agg(F.min(latest).alias("latest"))
+    return quotes.select("*", "latest.state", "latest.registration_time").select(*schemas.BUDGET_COLUMNS)

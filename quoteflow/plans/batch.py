@@ -118,12 +118,12 @@ def budgets_with_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- stock and decisions ----------------------------------------------------
 
 
-def allocate_stock(spark: SparkSession, base_dir: str, chunk_events: int = inventory.CHUNK_EVENTS) -> DataFrame:
+def allocate_stock(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     return inventory.allocate_stock(
         materialize(orders_of(spark, base_dir)),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
-        chunk_events,
+        partitions,
     )
 
 
@@ -131,30 +131,30 @@ def apply_restocks(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.apply_restocks(read_table(spark, base_dir, "products"), read_table(spark, base_dir, "restocks"))
 
 
-def closing_stock(spark: SparkSession, base_dir: str, chunk_events: int = inventory.CHUNK_EVENTS) -> DataFrame:
+def closing_stock(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     return inventory.closing_stock(
         materialize(orders_of(spark, base_dir)),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
-        chunk_events,
+        partitions,
     )
 
 
-def decide_orders(spark: SparkSession, base_dir: str, chunk_events: int = inventory.CHUNK_EVENTS) -> DataFrame:
+def decide_orders(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     return lifecycle.decide_orders(
         materialize(orders_of(spark, base_dir)),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
-        chunk_events,
+        partitions,
     )
 
 
-def decided_quotes(spark: SparkSession, base_dir: str, chunk_events: int = inventory.CHUNK_EVENTS) -> DataFrame:
+def decided_quotes(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Every valid order priced and decided (shared by the jobs below)."""
     dims = read_dimensions(spark, base_dir)
     orders = materialize(orders_of(spark, base_dir))
     distances = distances_of(spark, base_dir, dims)
-    return lifecycle.decided_quotes(orders, dims, distances, read_table(spark, base_dir, "restocks"), chunk_events)
+    return lifecycle.decided_quotes(orders, dims, distances, read_table(spark, base_dir, "restocks"), partitions)
 
 
 def decision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,16 +292,33 @@ def budgets_in_state(spark: SparkSession, base_dir: str, states: Iterable[str] =
     return reports.with_state(budgets_of(spark, base_dir), states)
 
 
-def stock_timeline(spark: SparkSession, base_dir: str, chunk_events: int = inventory.CHUNK_EVENTS) -> DataFrame:
+def stock_timeline(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Hourly stock of every product from this system's own allocation."""
     return inventory.stock_timeline(
         materialize(orders_of(spark, base_dir)),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
-        chunk_events,
+        partitions,
     )
 
 
 def quote_turnaround_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long each store's quotes waited between creation and decision, in the legacy log."""
     return reports.quote_turnaround_by_store(budgets_of(spark, base_dir))
+
+
+def restock_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.restock_coverage(
+        materialize(orders_of(spark, base_dir)),
+        read_table(spark, base_dir, "products"),
+        read_table(spark, base_dir, "restocks"),
+    )
+
+
+def cheapest_store_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    dims = read_dimensions(spark, base_dir)
+    return pricing.cheapest_store_per_order(orders_of(spark, base_dir), dims, distances_of(spark, base_dir, dims))
+
+
+def current_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.current_quotes(budgets_of(spark, base_dir))

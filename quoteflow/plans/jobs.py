@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
-from quoteflow.functions.columns import DEFAULT_LOOKBACK
+from quoteflow.functions.columns import DEFAULT_LOOKBACK, MICROS_PER_DAY, format_instant, minute_label
 from quoteflow.operators import lifecycle, reports
 from quoteflow.operators.validity import valid_budgets, valid_orders
 from quoteflow.plans import batch
 from quoteflow.plans.batch import REPORT_AS_OF
 from quoteflow.sources import ingest, logs, saved_reports
-from quoteflow.sources.tables import Dimensions, read_dimensions, read_table
+from quoteflow.sources.tables import read_dimensions, read_table
 from quoteflow.workspace import new_work_dir, output_dir
 
+MICROS_PER_HOUR = MICROS_PER_DAY // 24
+
 
 def ingest_order_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean order table (one row per valid order) plus a quarantine of torn rows."""
@@ -67,9 +69,28 @@ def append_budget_batches(spark: SparkSession, base_dir: str, out_dir: str | Non
 def process_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the budget log for the valid orders: nine columns, ``distance`` and ``reject_reason``."""
     out = output_dir(spark, out_dir, "processed-budgets")
-    rows = batch.processed_budget_log(spark, base_dir)
+    return _write_budget_log(batch.processed_budget_log(spark, base_dir), out)
+
+
+def _write_budget_log(rows: DataFrame, out: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(f"{out}/budget_log")
-    return spark.read.schema(schemas.PROCESSED_BUDGET_LOG).parquet(f"{out}/budget_log")
+    return rows.sparkSession.read.schema(schemas.PROCESSED_BUDGET_LOG).parquet(f"{out}/budget_log")
+
+
+def process_unkeyed_orders(spark: SparkSession, base_dir: str, log_path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the budget log for a text log without order ids or answers, at ``log_path``.
+
+    Orders are numbered by time and then by their other columns, and every
+    order counts as accepted.  A copy cannot be told from a repeated order
+    without an id, so every line counts.
+    """
+    out = output_dir(spark, out_dir, "processed-budgets")
+    lines = logs.read_unkeyed_orders(spark, log_path)
+    order = ["registration_time", "consumer_id", "store_id", "product_id", "quantity"]
+    orders = batch.materialize(lifecycle.number_rows(lines, order, "order_id").withColumn("accepted", F.lit(True)))
+    dims = read_dimensions(spark, base_dir)
+    distances = batch.distances_of(spark, base_dir, dims)
+    return _write_budget_log(lifecycle.process_orders(orders, dims, distances, read_table(spark, base_dir, "restocks")), out)
 
 
 def split_by_outcome(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,23 +110,18 @@ def split_by_outcome(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def compute_reports(
-    orders: DataFrame,
-    budgets: DataFrame,
-    dims: Dimensions,
-    distances: DataFrame,
+    spark: SparkSession,
+    base_dir: str,
     as_of: str | dt.datetime = REPORT_AS_OF,
     lookback: dt.timedelta | None = DEFAULT_LOOKBACK,
 ) -> dict[str, DataFrame]:
-    """The five reports over the raw logs; ``distances`` is the store distance table."""
-    recent_orders = valid_orders(reports.recent(orders, as_of, lookback))
-    recent_budgets = valid_budgets(reports.recent(budgets, as_of, lookback))
-    store_report = reports.store_info_from_log(valid_budgets(budgets), dims.consumers, dims.stores, distances)
+    """The five reports, by name."""
     return {
-        "orders_per_minute_last_hour": reports.orders_per_minute(recent_orders),
-        "budgets_per_minute_last_hour": reports.budgets_per_minute(recent_budgets),
-        "store_info": store_report,
-        "products_out_of_stock_last_hour": reports.top_rejected_products(recent_budgets),
-        "regions_most_orders_last_hour": reports.top_regions(recent_orders, dims.consumers),
+        "orders_per_minute_last_hour": batch.orders_per_minute_last_hour(spark, base_dir, as_of, lookback),
+        "budgets_per_minute_last_hour": batch.budgets_per_minute_last_hour(spark, base_dir, as_of, lookback),
+        "store_info": batch.store_info(spark, base_dir),
+        "products_out_of_stock_last_hour": batch.products_out_of_stock_last_hour(spark, base_dir, as_of, lookback),
+        "regions_most_orders_last_hour": batch.regions_most_orders_last_hour(spark, base_dir, as_of, lookback),
     }
 
 
@@ -122,16 +138,7 @@ def build_reports(
     ``fmt`` is ``parquet`` or ``csv`` (text with a header line).
     """
     out = output_dir(spark, out_dir, "reports")
-    dims = read_dimensions(spark, base_dir)
-    computed = compute_reports(
-        read_table(spark, base_dir, "order_log"),
-        read_table(spark, base_dir, "budget_log"),
-        dims,
-        batch.distances_of(spark, base_dir, dims),
-        as_of,
-        lookback,
-    )
-    saved_reports.write_reports(computed, out, fmt)
+    saved_reports.write_reports(compute_reports(spark, base_dir, as_of, lookback), out, fmt)
     counts = [
         saved_reports.read_report(spark, out, name, fmt)
         .groupBy()
@@ -142,22 +149,54 @@ def build_reports(
     return reduce(DataFrame.unionByName, counts)
 
 
-def _saved_reports_dir(spark: SparkSession, base_dir: str, reports_dir: str | None) -> str:
-    if reports_dir:
-        return reports_dir
-    out = new_work_dir(spark, "reports")
-    build_reports(spark, base_dir, out).collect()
-    return out
-
-
 def dashboard_order_series(spark: SparkSession, base_dir: str, reports_dir: str | None = None) -> DataFrame:
-    """One order count per minute from the saved report 1 (built first when no folder is given)."""
-    folder = _saved_reports_dir(spark, base_dir, reports_dir)
-    return reports.merge_order_counts(saved_reports.read_report(spark, folder, "orders_per_minute_last_hour"))
+    """One order count per minute from the saved report 1 (saved first when no folder is given)."""
+    name = "orders_per_minute_last_hour"
+    if not reports_dir:
+        reports_dir = new_work_dir(spark, "reports")
+        saved_reports.write_reports({name: batch.orders_per_minute_last_hour(spark, base_dir)}, reports_dir)
+    return reports.merge_order_counts(saved_reports.read_report(spark, reports_dir, name))
 
 
 def dashboard_budget_series(spark: SparkSession, base_dir: str, reports_dir: str | None = None) -> DataFrame:
     """One count column per state for each minute of the saved report 2."""
-    folder = _saved_reports_dir(spark, base_dir, reports_dir)
-    return reports.budget_series(saved_reports.read_report(spark, folder, "budgets_per_minute_last_hour"))
+    name = "budgets_per_minute_last_hour"
+    if not reports_dir:
+        reports_dir = new_work_dir(spark, "reports")
+        saved_reports.write_reports({name: batch.budgets_per_minute_last_hour(spark, base_dir)}, reports_dir)
+    return reports.budget_series(saved_reports.read_report(spark, reports_dir, name))
+
+
+TEXT_REPORT_COLUMNS = [
+    "report_name", "minute", "state", "store_id", "product_id", "region", "order_count", "budget_count",
+    "out_of_stock_count", "total_budgets", "approved_budgets", "rejected_cancelled_budgets", "total_revenue",
+    "avg_time_between_orders", "max_distance", "avg_distance", "min_distance",
+]
 
+
+def saved_reports_text_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the five reports as text and return their rows as read back, in one table."""
+    out = output_dir(spark, out_dir, "text-reports")
+    saved_reports.write_reports(compute_reports(spark, base_dir), out, "csv")
+    saved = [df.withColumn("report_name", F.lit(name)) for name, df in saved_reports.read_reports(spark, out, "csv").items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), saved).select(*TEXT_REPORT_COLUMNS)
+
+
+def merge_hourly_budget_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save report 2 for every hour of the quote log and merge the saved counts into one history.
+
+    A report covers the hour up to and including its full hour, so the first
+    minute of an hour can be split between two.  Running again replaces the
+    reports of the hours found.
+    """
+    out = output_dir(spark, out_dir, "hourly-reports")
+    budgets = valid_budgets(read_table(spark, base_dir, "budget_log"))
+    last_us = F.unix_micros("registration_time") - 1
+    as_of = F.timestamp_micros(last_us - F.pmod(last_us, F.lit(MICROS_PER_HOUR)) + MICROS_PER_HOUR)
+    counts = budgets.groupBy(
+        F.substring(format_instant(as_of), 1, 13).alias("as_of"), minute_label("registration_time").alias("minute"), "state"
+    ).agg(F.count(F.lit(1)).alias("budget_count"))
+    writer = counts.repartition("as_of").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("as_of").parquet(f"{out}/budgets_per_minute")
+    schema = saved_reports.REPORT_SCHEMAS["budgets_per_minute_last_hour"]
+    return reports.merge_budget_counts(spark.read.schema(schema).parquet(f"{out}/budgets_per_minute"))

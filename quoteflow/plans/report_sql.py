@@ -24,7 +24,7 @@ _MINUTE = (
     "lpad(cast(cast(floor(pmod(unix_micros({t}), 3600000000) / 60000000) as int) as string), 2, '0'))"
 )
 
-_IN_RANGE = "unix_micros(registration_time) > {lower} AND unix_micros(registration_time) <= {upper}"
+_IN_RANGE = "registration_time > timestamp_micros({lower}) AND registration_time <= timestamp_micros({upper})"
 
 REPORT_SQL = {
     "orders_per_minute_last_hour": f"""
@@ -51,13 +51,17 @@ REPORT_SQL = {
                    CAST(max(unix_micros(b.registration_time)) - min(unix_micros(b.registration_time)) AS DOUBLE)
                    / CAST(count(*) - 1 AS DOUBLE) / 1000000.0
                END AS avg_time_between_orders,
-               max(d.distance) AS max_distance,
-               avg(d.distance) AS avg_distance,
-               min(d.distance) AS min_distance
-        FROM budgets b
-        JOIN consumers c ON c.id = b.consumer_id
-        JOIN stores s ON s.id = b.store_id
-        JOIN store_distances d ON d.src = s.neighborhood AND d.dst = c.neighborhood
+               max(b.distance) AS max_distance,
+               avg(b.distance) AS avg_distance,
+               min(b.distance) AS min_distance
+        FROM (
+            SELECT b.*, coalesce(d.distance, raise_error(concat(
+                       'no distance from store_id ', b.store_id, ' to consumer_id ', b.consumer_id))) AS distance
+            FROM budgets b
+            LEFT JOIN consumers c ON c.id = b.consumer_id
+            LEFT JOIN stores s ON s.id = b.store_id
+            LEFT JOIN store_distances d ON d.src = s.neighborhood AND d.dst = c.neighborhood
+        ) b
         GROUP BY b.store_id
     """,
     "products_out_of_stock_last_hour": f"""

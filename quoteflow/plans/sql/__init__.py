@@ -23,7 +23,12 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``, with shared snippets filled in."""
-    return _PLACEHOLDER.sub(lambda m: _read("_" + m.group(1)), _read(name))
+    return fill_snippets(_read(name))
+
+
+def fill_snippets(sql: str) -> str:
+    """``sql`` with each ``{snippet}`` replaced by the shared snippet of that name."""
+    return _PLACEHOLDER.sub(lambda m: _read("_" + m.group(1)), sql)
 
 
 def available() -> list[str]:

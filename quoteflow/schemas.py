@@ -69,6 +69,9 @@ ORDER_LOG = _schema(
     ("accepted", BooleanType()),
 )
 
+# The order service's older text log: no key, no answer to the quote.
+UNKEYED_ORDER_LOG = StructType([f for f in ORDER_LOG.fields if f.name not in ("order_id", "accepted")])
+
 BUDGET_LOG = _schema(
     ("id", LongType()),
     ("creation_date", TimestampType()),

@@ -10,6 +10,7 @@ still loads with its columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from quoteflow import schemas
@@ -46,21 +47,33 @@ REPORT_SCHEMAS: dict[str, StructType] = {
 REPORT_NAMES = list(REPORT_SCHEMAS)
 
 
-def report_path(reports_dir: str, name: str) -> str:
-    return f"{reports_dir.rstrip('/')}/{name}"
+# Text comes back exactly: outer spaces, quotes and line breaks included.
+REPORT_TEXT_OPTIONS = TEXT_OPTIONS | {
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Stands for a quoted empty field while reading; otherwise Spark reads it as null.
+EMPTY_TEXT = "\x00empty\x00"
+
+
+def report_path(reports_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{reports_dir.rstrip('/')}/{name}{'.csv' if fmt == 'csv' else ''}"
 
 
 FORMATS = ("parquet", "csv")
 
 
 def write_reports(reports: dict[str, DataFrame], reports_dir: str, fmt: str = "parquet") -> None:
-    """Overwrite ``<reports_dir>/<name>`` with each report, as ``parquet`` or ``csv``."""
+    """Overwrite ``<reports_dir>/<name>`` (text: ``<name>.csv``) with each report."""
     if fmt not in FORMATS:
         raise ValueError(f"report format must be one of {FORMATS}, not {fmt!r}")
     for name, df in reports.items():
         writer = df.write.mode("overwrite")
         if fmt == "csv":
-            writer.options(**TEXT_OPTIONS).csv(report_path(reports_dir, name))
+            writer.options(**REPORT_TEXT_OPTIONS).csv(report_path(reports_dir, name, fmt))
         else:
             writer.parquet(report_path(reports_dir, name))
 
@@ -68,7 +81,9 @@ def write_reports(reports: dict[str, DataFrame], reports_dir: str, fmt: str = "p
 def read_report(spark: SparkSession, reports_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.schema(REPORT_SCHEMAS[name])
     if fmt == "csv":
-        return reader.options(**TEXT_OPTIONS).csv(report_path(reports_dir, name))
+        text = reader.options(**REPORT_TEXT_OPTIONS).option("emptyValue", EMPTY_TEXT).csv(report_path(reports_dir, name, fmt))
+        strings = [f.name for f in text.schema if isinstance(f.dataType, StringType)]
+        return text.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in strings})
     return reader.parquet(report_path(reports_dir, name))
 
 

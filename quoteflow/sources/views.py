@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.operators.validity import valid_budgets, valid_orders
+from quoteflow.operators.validity import complete_orders, valid_budgets
 from quoteflow.sources.tables import read_table
 
 
@@ -23,7 +23,8 @@ def register_log_views(spark: SparkSession, base_dir: str, distances: DataFrame
     """Register ``orders`` (valid orders), ``budgets`` (valid budget rows), the
     dimension tables and, when given, ``store_distances``; return the view names."""
     tables = {
-        "orders": valid_orders(read_table(spark, base_dir, "order_log")),
+        # Copies share their instant too; naming it lets time filters reach the scan.
+        "orders": complete_orders(read_table(spark, base_dir, "order_log")).dropDuplicates(["order_id", "registration_time"]),
         "budgets": valid_budgets(read_table(spark, base_dir, "budget_log")),
         "consumers": read_table(spark, base_dir, "consumers"),
         "stores": read_table(spark, base_dir, "stores"),

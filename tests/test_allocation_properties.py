@@ -45,8 +45,8 @@ def plain_fold(history, opening):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(history=events, opening=openings)
-def test_allocation_equals_plain_fold(spark, history, opening):
+@given(history=events, opening=openings, partitions=st.sampled_from([1, 3, 50]))
+def test_allocation_equals_plain_fold(spark, history, opening, partitions):
     products = spark.createDataFrame(
         [(p, f"p{p}", Decimal("1.00"), Decimal("1.000"), opening[p - 1]) for p in (1, 2, 3)], schemas.PRODUCTS
     )
@@ -63,6 +63,5 @@ def test_allocation_equals_plain_fold(spark, history, opening):
         schemas.RESTOCKS,
     )
     want = plain_fold(history, opening)
-    for chunk_events in (inventory.CHUNK_EVENTS, 1):
-        got = inventory.allocate_stock(orders, products, restocks, chunk_events).collect()
-        assert {r.order_id: (r.in_stock, r.stock_after) for r in got} == want
+    got = inventory.allocate_stock(orders, products, restocks, partitions).collect()
+    assert {r.order_id: (r.in_stock, r.stock_after) for r in got} == want

@@ -121,10 +121,10 @@ WANT_DECISIONS = [
 ]
 
 
-@pytest.mark.parametrize("chunk_events", [inventory.CHUNK_EVENTS, 1, 2])
-def test_decisions(orders, dims, distances, restocks, chunk_events):
-    decided = lifecycle.decided_quotes(orders, dims, distances, restocks, chunk_events)
-    stock = inventory.allocate_stock(orders, dims.products, restocks, chunk_events)
+@pytest.mark.parametrize("partitions", [None, 1, 3, 50])
+def test_decisions(orders, dims, distances, restocks, partitions):
+    decided = lifecycle.decided_quotes(orders, dims, distances, restocks, partitions)
+    stock = inventory.allocate_stock(orders, dims.products, restocks, partitions)
     rows = decided.join(stock.select("order_id", "stock_after"), "order_id").select(
         "order_id", "distance", "price", "state", "reject_reason", "stock_after"
     )

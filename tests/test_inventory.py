@@ -1,4 +1,4 @@
-"""Stock allocation against a plain sequential fold, at several chunk sizes."""
+"""Stock allocation against a plain sequential fold, over several numbers of partitions."""
 
 import os
 
@@ -40,15 +40,15 @@ def brute_force(folder):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-@pytest.mark.parametrize("chunk_events", [inventory.CHUNK_EVENTS, 40])
-def test_allocation_equals_sequential_fold(spark, data_root, folder_name, chunk_events):
+@pytest.mark.parametrize("partitions", [1, 3, 50])
+def test_allocation_equals_sequential_fold(spark, data_root, folder_name, partitions):
     folder = os.path.join(data_root, folder_name)
     want, _ = brute_force(folder)
     got = inventory.allocate_stock(
         valid_orders(read_table(spark, folder, "order_log")),
         read_table(spark, folder, "products"),
         read_table(spark, folder, "restocks"),
-        chunk_events,
+        partitions,
     ).collect()
     assert {r.order_id: (r.in_stock, r.stock_after) for r in got} == want
     assert all(r.stock_after >= 0 for r in got)
@@ -61,7 +61,7 @@ def test_closing_stock_equals_sequential_fold(spark, data_root):
         valid_orders(read_table(spark, folder, "order_log")),
         read_table(spark, folder, "products"),
         read_table(spark, folder, "restocks"),
-        chunk_events=40,
+        partitions=50,
     ).collect()
     for r in got:
         assert r.closing_stock == final.get(r.id, r.opening_stock)
@@ -99,6 +99,32 @@ def test_one_crowded_instant_is_split_and_exact(spark):
         served = stock >= quantity
         stock -= quantity if served else 0
         want[order_id] = (served, stock)
-    for chunk_events in (37, inventory.CHUNK_EVENTS):
-        got = inventory.allocate_stock(orders, products, restocks, chunk_events).collect()
+    for partitions in (1, 3, 50):
+        got = inventory.allocate_stock(orders, products, restocks, partitions).collect()
         assert {r.order_id: (r.in_stock, r.stock_after) for r in got} == want
+
+
+@pytest.mark.parametrize("restocks_at", [[], [150], [10, 290]])
+@pytest.mark.parametrize("largest", [40_000, 3_000_000])
+def test_large_opening_stock_across_partitions(spark, restocks_at, largest):
+    import datetime as dt
+    from decimal import Decimal
+
+    from quoteflow import schemas
+
+    # Made-up orders that use up five million units.
+    t = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    quantities = [largest if i % 100 == 99 else 1 + (i * 7919) % 40_000 for i in range(300)]
+    orders = spark.createDataFrame(
+        [(i, 1, 1, 7, q, t + dt.timedelta(seconds=i), True) for i, q in enumerate(quantities)], schemas.ORDER_LOG
+    )
+    restocks = spark.createDataFrame([(7, t + dt.timedelta(seconds=i)) for i in restocks_at], schemas.RESTOCKS)
+    products = spark.createDataFrame([(7, "p", Decimal("1.00"), Decimal("1.000"), 5_000_000)], schemas.PRODUCTS)
+    stock, want = 5_000_000, {}
+    for i, quantity in enumerate(quantities):
+        stock = min(stock + 20, 2000) if i in restocks_at else stock
+        served = stock >= quantity
+        stock -= quantity if served else 0
+        want[i] = (served, stock)
+    got = inventory.allocate_stock(orders, products, restocks, partitions=9).collect()
+    assert {r.order_id: (r.in_stock, r.stock_after) for r in got} == want

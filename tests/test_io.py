@@ -125,3 +125,33 @@ def test_text_reports_read_back_equal(spark, data_root):
         assert text.schema == saved_reports.REPORT_SCHEMAS[name]
         parquet = saved_reports.read_report(spark, parquet_dir, name)
         assert sorted(map(tuple, text.collect())) == sorted(map(tuple, parquet.collect()))
+
+
+def test_text_reports_keep_odd_text_exactly(spark):
+    folder = tempfile.mkdtemp(prefix="reports-")
+    # Made-up region names with everything that text files tend to spoil.
+    names = ["a,b", 'say "x"', "back\\slash\\", " outer ", "", None, "two\nlines", "São João", "tail\\\"", '"']
+    df = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "region string, order_count long")
+    saved_reports.write_reports({"regions_most_orders_last_hour": df}, folder, "csv")
+    back = saved_reports.read_report(spark, folder, "regions_most_orders_last_hour", "csv").collect()
+    assert {r.order_count: r.region for r in back} == dict(enumerate(names))
+
+
+def test_text_report_rows_in_one_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = jobs.saved_reports_text_roundtrip(spark, folder).collect()
+    for name, report in jobs.compute_reports(spark, folder).items():
+        rows = [tuple(r[c] for c in report.columns) for r in got if r.report_name == name]
+        assert sorted(rows) == sorted(map(tuple, report.collect()))
+
+
+def test_unkeyed_order_log_counts_every_line_and_checks_its_header(spark):
+    folder = tempfile.mkdtemp(prefix="logs-")
+    t = dt.datetime(2024, 3, 4, 10, 0, 0, 5)
+    rows = [(10, 2, 3, 1, t), (10, 2, 3, 1, t), (11, 2, None, 1, t)]
+    logs.write_text_log(spark.createDataFrame(rows, schemas.UNKEYED_ORDER_LOG), f"{folder}/orders")
+    assert [tuple(r) for r in logs.read_unkeyed_orders(spark, f"{folder}/orders").collect()] == rows[:2]
+    logs.create_empty_logs(spark, f"{folder}/keyed", f"{folder}/budgets")
+    logs.append_orders(spark.createDataFrame([(1, 10, 2, 3, 4, t, True)], schemas.ORDER_LOG), f"{folder}/keyed")
+    with pytest.raises(Exception, match="(?i)header"):
+        logs.read_unkeyed_orders(spark, f"{folder}/keyed").collect()

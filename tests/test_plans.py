@@ -8,6 +8,8 @@ import re
 import pytest
 
 from quoteflow.plans import batch
+from quoteflow.plans.report_sql import run_report_sql
+from quoteflow.sources.tables import read_table
 
 
 def plan_text(df):
@@ -67,6 +69,24 @@ def test_top_k_is_bounded(spark, folder):
 def test_order_processing_shuffles_orders_once(spark, folder):
     text = plan_text(batch.processed_budget_log(spark, folder))
     physical = text.split("\n\n")[0]
+    # The one shuffle, by product and time, is behind the checkpoint that the fold reads.
     assert "SortMergeJoin" not in physical
-    assert len(re.findall(r"\bExchange \(", physical)) == 1
-    assert "MapInPandas" in physical
+    assert not re.findall(r"\bExchange \(", physical)
+    assert physical.count("MapInPandas") == 1
+    # One join for the start stocks, and one each for consumers, stores, products and distances.
+    assert physical.count("BroadcastHashJoin") == 5
+
+
+def test_order_dashboard_reads_one_log(spark, folder, monkeypatch):
+    from quoteflow.plans import jobs
+
+    read = []
+    monkeypatch.setattr(batch, "read_table", lambda s, d, name: read.append(name) or read_table(s, d, name))
+    jobs.dashboard_order_series(spark, folder).collect()
+    assert set(read) == {"order_log"}
+
+
+def test_sql_time_filter_reaches_the_scan(spark, folder):
+    text = plan_text(run_report_sql(spark, folder)["orders_per_minute_last_hour"])
+    scan = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert scan and "GreaterThan(registration_time" in scan[0]
