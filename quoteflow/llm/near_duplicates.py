@@ -204,7 +204,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     # Tiles: the sets that share a rare shingle, in neighbouring size bands.
     listed = _rare_shingles(documents, shingle_words, percent, _frequency_levels(documents, shingle_words)).repartition("shingle")
-    shared = listed.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x < y").select("shingle")
+    # Reading ``n`` here too lets both sides of the join below share one shuffle and one pass over the texts.
+    apart = listed.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"), F.max("n").alias("n"))
+    shared = apart.where("x < y AND n > 0").select("shingle")
     edges = F.array(*[F.lit(e).cast("long") for e in size_bands(percent)])
     band = F.size(F.filter(edges, lambda e: e <= F.col("n")))
     tiles = written(
