@@ -102,8 +102,9 @@ def _frequency_levels(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def _rare_shingles(documents: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """``shingle``, ``set_id``, ``n``: each set under its rarest shingles, one of which any similar set shares."""
+    """``shingle``, ``set_id``, ``band``: each set under its rarest shingles, one of which any similar set shares."""
     levels = documents.sparkSession.sparkContext.broadcast(levels)
+    edges = np.array(size_bands(percent))
 
     def rare(batches):
         for _, data, offsets in text_blocks(batches, max_bytes=2 << 20):
@@ -115,12 +116,12 @@ def _rare_shingles(documents: DataFrame, size: int, percent: int, levels: np.nda
                 [
                     pa.array(shingles[gather_runs(ends[first], listed)].view(np.int64)),
                     pa.array(np.repeat(ids, listed)),
-                    pa.array(np.repeat(counts, listed).astype(np.int32)),
+                    pa.array(np.repeat(np.searchsorted(edges, counts, "right"), listed).astype(np.int32)),
                 ],
-                ["shingle", "set_id", "n"],
+                ["shingle", "set_id", "band"],
             )
 
-    return documents.select("text").mapInArrow(rare, "shingle long, set_id long, n int")
+    return documents.select("text").mapInArrow(rare, "shingle long, set_id long, band int")
 
 
 def size_bands(percent: int, largest: int = 1 << 31) -> list[int]:
@@ -204,16 +205,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     # Tiles: the sets that share a rare shingle, in neighbouring size bands.
     listed = _rare_shingles(documents, shingle_words, percent, _frequency_levels(documents, shingle_words)).repartition("shingle")
-    # Reading ``n`` here too lets both sides of the join below share one shuffle and one pass over the texts.
-    apart = listed.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"), F.max("n").alias("n"))
-    shared = apart.where("x < y AND n > 0").select("shingle")
-    edges = F.array(*[F.lit(e).cast("long") for e in size_bands(percent)])
-    band = F.size(F.filter(edges, lambda e: e <= F.col("n")))
+    # Reading ``band`` here too lets both sides of the join below share one shuffle and one pass over the texts.
+    apart = listed.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"), F.max("band").alias("band"))
+    shared = apart.where("x < y AND band > 0").select("shingle")
     tiles = written(
         listed.join(shared, "shingle")
         .distinct()
-        .withColumn("band", F.explode(F.array(band, band + 1)))
-        .select(F.xxhash64("shingle", "band").alias("tile"), "set_id", (F.col("band") == band).alias("own_band")),
+        .select("shingle", "set_id", "band", F.explode(F.array(F.lit(0), F.lit(1))).alias("next"))
+        .select(F.xxhash64("shingle", F.col("band") + F.col("next")).alias("tile"), "set_id", (F.col("next") == 0).alias("own_band")),
         "tiles",
     )
 
