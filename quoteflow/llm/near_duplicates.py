@@ -53,16 +53,15 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     """Bits for each set: is the number of its shingles that hash to a place odd?  As 64-bit words, with their offsets.
 
     Where two signatures differ, at least one shingle is in one set only.  The
-    number of places is a power of two of 512 or more and at least twice the
-    set's size, so that large sets differ in many places too.
+    number of places is a power of two of 256 or more and at least the set's
+    size, so that large sets differ in many places too.
     """
     sizes = np.diff(offsets)
-    places = 1 << np.maximum(9, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    places = 1 << np.maximum(8, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
     ends = np.concatenate([[0], np.cumsum(places)])
     owner = np.repeat(np.arange(len(sizes)), sizes)
     at = ends[owner] + ((shingles >> np.uint64(20)).astype(np.int64) & (places[owner] - 1))
-    odd = np.zeros(ends[-1], np.uint8)
-    np.bitwise_xor.at(odd, at, 1)
+    odd = np.bincount(at, minlength=ends[-1]) % 2 == 1
     return np.packbits(odd, bitorder="little").view(np.int64), ends // 64
 
 
