@@ -170,7 +170,9 @@ def _similar_pairs(documents: DataFrame, sets: DataFrame, pairs: DataFrame, size
     folder = new_work_dir(spark, "near-duplicate-arrays")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     one_each = sets.join(needed, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    texts = documents.join(one_each, "doc_id", "left_semi").select("text")
+    # Once written, their size is known: Spark broadcasts a short list of ids, and shuffles the texts only for a long one.
+    one_each.write.parquet(f"{folder}/one-each")
+    texts = documents.join(spark.read.parquet(f"{folder}/one-each"), "doc_id", "left_semi").select("text")
     texts.mapInArrow(arrays, "set_id long, shingles binary").write.parquet(f"{folder}/arrays")
     arrays_of = spark.read.parquet(f"{folder}/arrays")
     both = pairs.join(arrays_of.toDF("a", "x"), "a").join(arrays_of.toDF("b", "y"), "b")
