@@ -103,7 +103,8 @@ def _frequency_levels(documents: DataFrame, size: int) -> np.ndarray:
 def _rare_shingles(documents: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """``shingle``, ``set_id``, ``band``: each set under its rarest shingles, one of which any similar set shares."""
     levels = documents.sparkSession.sparkContext.broadcast(levels)
-    edges = np.array(size_bands(percent))
+    # At 100 % each size would be a band of its own; wider bands are right as well.
+    edges = np.array(size_bands(min(percent, 99)))
 
     def rare(batches):
         for _, data, offsets in text_blocks(batches, max_bytes=2 << 20):

@@ -69,7 +69,7 @@ def brute_components(texts, size, percent):
     return [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 100)])
 def test_near_duplicates_equal_brute_force(spark, odd_texts, size, percent):
     rng = random.Random(size)
     vocabulary = [f"w{i}" for i in range(300)]
