@@ -7,9 +7,15 @@ same word and step, so they fall into line again after an edit.  Repeated
 sampling of a few steps then serves as a hash: a window and an item that agree
 in one sample become candidates, and their edit distance is computed exactly.
 
-Windows as long as an item start at every word.  One edit changes two pairs of
+The longer two texts are, the less often their walks stay in step.  Items are
+therefore searched for in sections of at most SECTION words.  When an item is
+edited by some share of its words, one section at least is edited by no more
+than that share of its own, so where a section is found, the whole item is
+compared with the text around it.
+
+Windows as long as a section start at every word.  One edit changes two pairs of
 neighbouring words at most, so before the walks, windows that share too few
-pairs with the items of their length are passed over.
+pairs with the sections of their length are passed over.
 """
 
 from __future__ import annotations
@@ -28,6 +34,8 @@ from quoteflow.workspace import ship_library
 #: Words are runs of ASCII letters, digits and all other characters beyond ASCII.
 WORD_CODES = byte_codes(bytes(b for b in range(128) if not chr(b).isalnum()))
 SLOTS = 1 << 20
+#: Most words of an item that are searched for as one.
+SECTION = 20
 
 
 class ItemIndex:
@@ -39,9 +47,14 @@ class ItemIndex:
         blocks = list(text_blocks([pa.RecordBatch.from_arrays([column], ["text"])], max_bytes=1 << 40))
         words, ends = word_hashes(*blocks[0][1:], WORD_CODES) if blocks else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
         self.items = [(i, words[a:b]) for i, a, b in zip(ids, ends[:-1], ends[1:], strict=True) if b > a]
+        #: Item, first word in it, and words of each section.
+        self.sections = []
+        for i, (_, w) in enumerate(self.items):
+            cuts = np.linspace(0, len(w), -(-len(w) // SECTION) + 1).astype(int).tolist()
+            self.sections += [(i, a, w[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         rng = np.random.default_rng(5)
         self.groups = []
-        sizes = np.array([len(w) for _, w in self.items], np.int64)
+        sizes = np.array([len(w) for *_, w in self.sections], np.int64)
         shortest = 1
         while len(sizes) and shortest <= sizes.max():
             longest = max(shortest, int(shortest * 1.3))
@@ -50,12 +63,16 @@ class ItemIndex:
                 least = int(sizes[group].min())
                 known = np.zeros(SLOTS, bool)
                 for i in group:
-                    known[self.pair_slots(self.items[i][1])[:-1]] = True
+                    known[self.pair_slots(self.sections[i][2])[:-1]] = True
                 # A walk moves half a word a step on average.
                 steps = [np.sort(rng.choice(max(2 * least - 2, 1), min(sampled, max(2 * least - 2, 1)), replace=False)) for _ in range(repeats)]
+                # One row for each section, with room for walks that run past its end.
+                rows = np.zeros((len(group), int(sizes[group].max()) + 2 * least), np.uint64)
+                for row, i in zip(rows, group, strict=True):
+                    row[: sizes[i]] = self.sections[i][2]
                 tables = []
                 for r in range(repeats):
-                    keys = np.concatenate([self.walk(self.items[i][1], np.zeros(1, np.int64), steps[r], r) for i in group])
+                    keys = self.walk(rows.ravel(), np.arange(len(group)) * rows.shape[1], steps[r], r)
                     order = np.argsort(keys, kind="stable")
                     tables.append((keys[order], group[order]))
                 self.groups.append((least, int(sizes[group].max()), known, steps, tables))
@@ -98,42 +115,59 @@ class ItemIndex:
             for r in range(self.repeats):
                 if not len(starts):
                     break
-                keys, items = tables[r]
+                keys, sections = tables[r]
                 found = self.walk(words, starts, steps[r], r)
                 low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
                 hit = np.flatnonzero(high > low)
-                tried.update((int(starts[h]), int(items[j])) for h in hit for j in range(low[h], high[h]))
+                tried.update((int(starts[h]), int(sections[j])) for h in hit for j in range(low[h], high[h]))
             # The windows on which most samples agree come first; one match of an item in a text is enough.
-            for start, item in sorted(tried, key=lambda pair: (-tried[pair], pair)):
+            for start, section in sorted(tried, key=lambda pair: (-tried[pair], pair)):
                 text = int(np.searchsorted(ends, start, "right")) - 1
-                if (text, item) not in best:
-                    wanted = self.items[item][1]
-                    limit = int(self.edit_share * len(wanted))
-                    edits = prefix_edits(wanted, words[start : min(start + len(wanted) + limit, int(ends[text + 1]))])
-                    if edits <= limit:
-                        best[text, item] = (edits, start - int(ends[text]))
+                item, before, part = self.sections[section]
+                if (text, item) in best:
+                    continue
+                limit = int(self.edit_share * len(part))
+                if prefix_edits(part, words[start : min(start + len(part) + limit, int(ends[text + 1]))])[0] > limit:
+                    continue
+                wanted = self.items[item][1]
+                limit = int(self.edit_share * len(wanted))
+                first = max(start - before - limit, int(ends[text]))
+                edits, place = least_edits(wanted, words[first : min(start - before + len(wanted) + limit, int(ends[text + 1]))])
+                if edits <= limit:
+                    best[text, item] = (edits, first + place - int(ends[text]))
         for (text, item), (edits, start) in sorted(best.items()):
             yield text, item, start, edits
 
 
-def prefix_edits(item: np.ndarray, window: np.ndarray) -> int:
-    """Fewest word insertions, deletions and replacements that turn ``item`` into some prefix of ``window``."""
+def prefix_edits(item: np.ndarray, window: np.ndarray, anywhere: bool = False) -> tuple[int, int]:
+    """Fewest word insertions, deletions and replacements that turn ``item`` into a prefix of ``window``, and its length.
+
+    With ``anywhere``, the words may also begin later in the window; the second number is then where they end.
+    Of several ends, the one nearest to the item's own length is taken.
+    """
     if len(window) >= len(item) and (item == window[: len(item)]).all():
-        return 0
+        return 0, len(item)
     places = np.arange(len(window) + 1)
-    row = places
+    row = np.zeros_like(places) if anywhere else places
     for i, word in enumerate(item, 1):
         step = np.minimum(row[1:] + 1, row[:-1] + (window != word))
         # Insertions: the least of all earlier cells plus the distance from them.
         row = np.minimum.accumulate(np.concatenate([[i], step]) - places) + places
-    return int(row.min())
+    ends = np.flatnonzero(row == row.min())
+    return int(row.min()), int(ends[np.abs(ends - len(item)).argmin()])
+
+
+def least_edits(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
+    """Fewest edits that turn ``item`` into some run of words of ``window``, and where that run begins."""
+    edits, end = prefix_edits(item, window, anywhere=True)
+    return edits, end - prefix_edits(item[::-1], window[:end][::-1])[1]
 
 
 def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     edit_share: float = 0.2,
-    repeats: int = 20,
+    repeats: int = 32,
     sampled: int = 4,
     items_at_once: int = 20_000,
 ) -> DataFrame:
@@ -142,6 +176,9 @@ def benchmark_matches(
     Columns: ``doc_id``, ``item_id``, ``start_word`` (where it begins),
     ``edits`` and ``item_words``.  An item occurs when at most ``edit_share`` of
     its number of words must be edited; case and punctuation do not count.
+    The search samples: copies without edits are always found, and of items
+    edited close to ``edit_share`` about one in a hundred is missed at the
+    default ``repeats``, whatever their length.
     Null texts, and items without words, match nothing.  The benchmark is
     searched for in blocks of ``items_at_once`` items, so only a bounded part
     of it is held in memory at once.

@@ -125,6 +125,24 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert benchmark_matches(documents, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [30, 60, 150, 400])
+def test_benchmark_items_of_any_length_are_found_with_many_edits(spark, size):
+    rng = random.Random(size)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    items = [rng.choices(vocabulary, k=size) for _ in range(40)]
+    texts = []
+    for item in items:
+        words = list(item)
+        for _ in range(size * 19 // 100):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choices(vocabulary, k=rng.randint(0, 1))
+        texts.append(" ".join(rng.choices(vocabulary, k=50) + words + rng.choices(vocabulary, k=50)))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = benchmark_matches(table(spark, texts), benchmark).collect()
+    assert all(r["doc_id"] == r["item_id"] and abs(r["start_word"] - 50) <= size // 5 for r in found)
+    assert len(found) >= 39
+
+
 def test_encoding_equals_the_tokenizers_library(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
