@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.  All but the
-last keep the columns of the input.
+last keep the columns of the input.  Every row is decided on by itself: ids may
+be null or repeated.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from quoteflow.llm.exact_duplicates import exact_duplicates
 from quoteflow.llm.language import UNDETERMINED, fit_language_network, identify_languages
 from quoteflow.llm.near_duplicates import near_duplicates
 from quoteflow.llm.queries import table, tokenizer_file
+from quoteflow.llm.rows import choose_rows
 from quoteflow.workspace import new_work_dir
 
 #: Documents whose predicted language is less likely than this are in no language the corpus knows.
@@ -24,21 +26,19 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts that fit none of the corpus's languages."""
-    found = identify_languages(docs, fit_language_network(docs))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    network = fit_language_network(docs)
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return choose_rows(docs, lambda rows: identify_languages(rows, network).where(known))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group whose texts differ in white space at most."""
-    kept = exact_duplicates(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return choose_rows(docs, lambda rows: exact_duplicates(rows).where("kept"))
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return choose_rows(docs, lambda rows: near_duplicates(rows).where("doc_id = component_id"))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm.arrays import byte_codes, mix, text_blocks, word_hashes
+from quoteflow.llm.rows import choose_rows
 from quoteflow.workspace import ship_library
 
 #: Words are runs of ASCII letters, digits and all other characters beyond ASCII.
@@ -221,5 +222,4 @@ def benchmark_matches(
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item occurs."""
-    leaked = benchmark_matches(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+    return choose_rows(documents, lambda rows: benchmark_matches(rows, benchmark).select("doc_id").distinct(), "left_anti")

@@ -123,9 +123,11 @@ def fit_language_network(labelled: DataFrame, texts_per_language: int = 1500, wi
     share = F.lit(0.0)
     for lang, count in counts.items():
         share = F.when(F.col("lang") == lang, texts_per_language / count).otherwise(share)
-    drawn = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) < share * 1_000_000)
+    # Texts without an id are drawn by the text; nulls do not change a hash.
+    key = ["doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))]
+    drawn = rows.where(F.pmod(F.xxhash64(*key, F.lit("draw")), F.lit(1_000_000)) < share * 1_000_000)
     windows = [
-        F.substring("text", (1 + F.pmod(F.xxhash64("doc_id", F.lit(i)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)).cast("int"), F.lit(WINDOW))
+        F.substring("text", (1 + F.pmod(F.xxhash64(*key, F.lit(i)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)).cast("int"), F.lit(WINDOW))
         for i in range(windows_per_text)
     ]
     sample = drawn.select("doc_id", "lang", F.explode(F.array_distinct(F.array(*windows))).alias("text")).collect()
