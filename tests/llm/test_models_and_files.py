@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quoteflow.llm.license_rules import apply_rules, find_licences
+from quoteflow.llm.license_rules import SENTENCES, apply_rules, find_licences
 from quoteflow.llm.ngram_model import encode_sequence, find, score_texts, train_ngram_model
 from quoteflow.llm.secret_findings import FEATURES, find_candidates, find_secrets, train_secret_forest
 from quoteflow.llm.token_files import TokenFile, read_token_checksums, write_token_files
@@ -110,6 +110,22 @@ def test_licences_are_found_by_ordered_sentences(spark):
         find_licences(table(spark, texts), {"short": "two words"}, [])
 
 
+def test_every_known_sentence_and_spdx_line_names_a_licence(spark):
+    grant = "you can redistribute it and/or modify it under the terms of the GNU"
+    texts = {
+        f"{grant} General Public License version 2 as published by the Free Software Foundation.": ["GPL-2.0"],
+        f"{grant} General Public License as published by the Free Software Foundation; version 2 of the License.": ["GPL-2.0-only"],
+        f"{grant} Affero General Public License as published, either version 3 of the License": ["AGPL-3.0-or-later"],
+        f"{grant} Lesser General Public License.": ["LGPL"],
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR MIT\nand more": ["GPL-2.0+", "MIT"],
+        "SPDX-License-Identifier: ": [],
+    }
+    rows = find_licences(table(spark, [*texts, *SENTENCES.values()])).collect()
+    for i, want in enumerate(texts.values()):
+        assert sorted(r["licence"] for r in rows if r["doc_id"] == i) == want
+    assert {r["doc_id"] for r in rows} >= set(range(len(texts), len(texts) + len(SENTENCES)))
+
+
 def test_secrets_are_told_from_placeholders(spark):
     rng = random.Random(8)
     # All values are made up.
