@@ -86,6 +86,16 @@ BUDGET_LOG = _schema(
 
 RESTOCKS = _schema(("product_id", LongType()), ("registration_time", TimestampType()))
 
+# What the stock allocation says about an order.
+ALLOCATION = _schema(
+    ("order_id", LongType()),
+    ("product_id", LongType()),
+    ("registration_time", TimestampType()),
+    ("quantity", IntegerType()),
+    ("in_stock", BooleanType()),
+    ("stock_after", IntegerType()),
+)
+
 # A budget log row as this system writes it: the nine legacy columns, plus the
 # hop distance used for pricing and the reason a quote was rejected.
 PROCESSED_BUDGET_LOG = StructType(

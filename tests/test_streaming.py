@@ -202,17 +202,35 @@ def test_a_second_run_counts_what_the_log_gained(spark, small, log):
         assert sorted(map(tuple, run(spark, folder, out).collect())) == sorted(map(tuple, whole(spark, folder).collect()))
 
 
-def test_orders_after_an_early_end_are_decided_pending_or_late(spark, small):
-    folder, grow = growing_folder(small, "order_log")
-    out = tempfile.mkdtemp(prefix="ended-")
-    first = streams.stream_allocate(spark, folder, out).count()
-    assert first == valid_orders(read_table(spark, folder, "order_log")).count()
-    grow()
-    decided = [r["order_id"] for r in streams.stream_allocate(spark, folder, out, finish=False).collect()]
-    late = [r["order_id"] for r in spark.read.parquet(f"{out}/late").where("kind = 1").collect()]
-    last = spark.read.parquet(f"{out}/seen").orderBy("batch", "ended").collect()[-1]["step"]
-    pending = [r["order_id"] for r in spark.read.parquet(f"{out}/pending/{last}").where("kind = 1").collect()]
-    assert sorted(decided + late + pending) == sorted(r["order_id"] for r in valid_orders(read_table(spark, folder, "order_log")).collect())
+def test_a_run_over_half_the_orders_closes_nothing(spark, small):
+    from quoteflow.plans import batch
+
+    for run, whole in ((streams.stream_allocate, batch.allocate_stock), (streams.stream_process_orders, batch.processed_budget_log)):
+        folder, grow = growing_folder(small, "order_log")
+        out = tempfile.mkdtemp(prefix="two-runs-")
+        for step in (lambda: None, grow, lambda: None):
+            step()
+            got, want = run(spark, folder, out), whole(spark, folder)
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+        assert spark.read.parquet(f"{out}/late").count() == 0
+
+
+def test_stock_and_steps_stay_in_a_bounded_number_of_folders(spark, small, monkeypatch):
+    from quoteflow.streaming import stock
+
+    monkeypatch.setattr(stock, "CHANGES_UNTIL_FULL_STOCK", 2)
+    monkeypatch.setattr(stock, "ROTATION", 4)
+    orders_dir, order_parts = split_log(small, "order_log", 7)
+    ends = [chunk.column("registration_time").to_pandas().max() for _, chunk in order_parts[:-1]]
+    restocks_dir, restock_parts = split_by_time(small, "restocks", ends)
+    publish([p for pair in zip(order_parts, restock_parts) for p in pair])
+    products = read_table(spark, small, "products")
+    out = tempfile.mkdtemp(prefix="rotation-")
+    got = streams.allocation_stream(spark, orders_dir, restocks_dir, products, out, finish=True, max_files_per_trigger=1)
+    want = inventory.allocate_stock(valid_orders(read_table(spark, small, "order_log")), products, read_table(spark, small, "restocks"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    for name in ("stock", "steps"):
+        assert len([f for f in os.listdir(f"{out}/{name}") if f.startswith("slot=")]) <= 4
 
 
 def test_an_unknown_product_fails_the_stream(spark, small):
