@@ -20,7 +20,10 @@ its pieces, which a parallel prefix finds:
 2. the tables are chained, block by block, from the opening stock;
 3. every partition, in parallel, folds its events from there.
 
-Results are exact and do not depend on file order or partitioning.
+Within a piece no event is looked at by itself unless stock is short: one
+cumulative sum over the batch serves every product up to its first refusal, and
+from there the fold jumps from one refused or served run to the next.  Results
+are exact and do not depend on file order or partitioning.
 """
 
 from __future__ import annotations
@@ -46,6 +49,10 @@ RESTOCK_UNITS = 20
 STOCK_CAP = 2000
 # Consecutive partitions whose tables one task combines.
 BLOCK_PARTS = 64
+# Once this few stocks are still possible in a piece, each is folded on its own.
+FEW_STOCKS = 8
+# Events looked at first when a jump is searched; the window doubles while none is found.
+FIRST_WINDOW = 32
 
 # Event kinds, in the order they apply at one instant.
 OPENING, RESTOCK, ORDER = -1, 0, 1
@@ -105,7 +112,8 @@ def stock_events(
     """Orders, restocks and each product's opening stock as one event table.
 
     Columns ``product_id, kind, order_id, t_us, quantity`` and the ``carry``
-    columns of the orders (null elsewhere).  The opening stock is an event of
+    columns of the orders (null elsewhere).  Restocks of one product at one
+    instant are one event, its ``quantity`` their number.  The opening stock is an event of
     its own (kind ``OPENING``, at the earliest possible instant, its
     ``quantity`` the stock), so no join of the orders with the products is
     needed.  The instant travels as epoch microseconds, so it crosses into
@@ -125,12 +133,12 @@ def stock_events(
         F.col("quantity").cast("int").alias("quantity"),
         *carry,
     )
-    restock_events = restocks.select(
+    restock_events = restocks.groupBy("product_id", micros("registration_time").alias("t_us")).agg(F.count(F.lit(1)).alias("n")).select(
         "product_id",
         F.lit(RESTOCK).alias("kind"),
         nothing("order_id", "long"),
-        micros("registration_time").alias("t_us"),
-        nothing("quantity", "int"),
+        "t_us",
+        F.col("n").cast("int").alias("quantity"),
         *[nothing(c, types[c]) for c in carry],
     )
     opening_events = products.select(
@@ -147,12 +155,15 @@ def stock_events(
 def place_events(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """The events in range partitions over product and rule order, sorted, with their ``part``.
 
-    They are checkpointed, so that every later pass sees the same partitions.
+    Re-sent copies of an order have equal sort keys, so they meet in one
+    partition and are dropped there, without a shuffle of their own.  The result
+    is checkpointed, so that every later pass sees the same partitions.
     """
     checkpoint_root(events.sparkSession)
     count = [partitions] if partitions else []
     return (
         events.repartitionByRange(*count, *EVENT_ORDER)
+        .dropDuplicates(EVENT_ORDER)
         .sortWithinPartitions(*EVENT_ORDER)
         .withColumn("part", F.spark_partition_id())
         .checkpoint()
@@ -197,11 +208,62 @@ def spanning_pieces(placed: DataFrame, cap: int) -> DataFrame:
     )
 
 
+def _units(events: pd.DataFrame, units: int) -> tuple[np.ndarray, np.ndarray]:
+    """Units that each event brings (restocks) and asks for (orders)."""
+    kind, quantity = events["kind"].to_numpy(), events["quantity"].to_numpy(dtype=np.int64)
+    return np.where(kind == RESTOCK, units * quantity, 0), np.where(kind == ORDER, quantity, 0)
+
+
+def _product_runs(products: np.ndarray) -> np.ndarray:
+    """Where each product starts in sorted events, and their number at the end."""
+    return np.concatenate([[0], np.flatnonzero(products[1:] != products[:-1]) + 1, [len(products)]])
+
+
+def fold_by_jumps(brought: np.ndarray, asked: np.ndarray, stock: int, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each event of one product went through, and the stock after it.
+
+    A cumulative sum serves orders up to the first that does not fit; a search
+    then finds the next restock or order that does.  Every such switch uses up
+    or brings units, so their number is bounded by the units, not the events.
+    """
+    count, restock = len(asked), brought > 0
+    done, after = np.zeros(count, dtype=bool), np.empty(count, dtype=np.int64)
+    at, width = 0, FIRST_WINDOW
+    while at < count:
+        end = min(at + width, count)
+        level = stock + np.cumsum(brought[at:end] - asked[at:end])
+        stops = np.flatnonzero(np.where(restock[at:end], level > cap, level < 0))
+        served = stops[0] if stops.size else end - at
+        if served:
+            done[at : at + served], after[at : at + served] = True, level[:served]
+            at, stock = at + served, int(level[served - 1])
+        if not stops.size:
+            width *= 2
+            continue
+        width = FIRST_WINDOW
+        if restock[at]:
+            done[at], after[at], stock = True, cap, cap
+            at += 1
+            continue
+        first = at
+        while at < count:
+            end = min(at + width, count)
+            fits = np.flatnonzero(restock[at:end] | (asked[at:end] <= stock))
+            at = at + fits[0] if fits.size else end
+            if fits.size:
+                break
+            width *= 2
+        after[first:at] = stock
+        width = FIRST_WINDOW
+    return done, after
+
+
 def _table_batches(batches, units: int, cap: int):
     """The transition table of every piece: its end stock for the start stocks ``0 .. domain`` and ``untouched``.
 
-    Start stocks that reach the same value are merged as the events apply, so
-    the work per event shrinks to the number of stocks still possible.
+    Start stocks that reach the same value are merged as the events apply.
+    While many are left, all of them take an event at once; the last few go
+    through the rest of the events by jumps.
     """
     previous = None
     values = where = None
@@ -211,23 +273,32 @@ def _table_batches(batches, units: int, cap: int):
         return pd.DataFrame({"product_id": [previous], "place": [part], "table": [values[where].astype(np.int32)]})
 
     for pdf in batches:
-        events = zip(pdf["product_id"].tolist(), pdf["kind"].tolist(), pdf["quantity"].fillna(0).astype("int64").tolist())
-        for i, (product, kind, quantity) in enumerate(events):
-            if product != previous:
+        if pdf.empty:
+            continue
+        brought, asked = _units(pdf, units)
+        products, kinds = pdf["product_id"].to_numpy(), pdf["kind"].to_numpy()
+        runs = _product_runs(products)
+        for first, end in zip(runs[:-1], runs[1:]):
+            if products[first] != previous:
                 if previous is not None:
                     yield emit()
-                previous, part = product, int(pdf["part"].iloc[i])
-                values = np.append(np.arange(int(pdf["domain"].iloc[i]) + 1), int(pdf["untouched"].iloc[i]))
+                previous, part = products[first], int(pdf["part"].iloc[first])
+                values = np.append(np.arange(int(pdf["domain"].iloc[first]) + 1), int(pdf["untouched"].iloc[first]))
                 where = np.arange(values.size)
-            if kind == OPENING:
-                values, where = np.array([quantity]), np.zeros_like(where)
-            elif kind == RESTOCK:
-                values = np.minimum(values + units, cap)
-            else:
-                values = np.where(values >= quantity, values - quantity, values)
-            if i % 32 == 0 and values.size > 1:
+            if kinds[first] == OPENING:
+                values, where = np.array([pdf["quantity"].iloc[first]]), np.zeros_like(where)
+                first += 1
+            while first < end and values.size > FEW_STOCKS:
+                for i in range(first, min(first + FIRST_WINDOW, end)):
+                    if brought[i]:
+                        values = np.minimum(values + brought[i], cap)
+                    else:
+                        values = np.where(values >= asked[i], values - asked[i], values)
                 values, merged = np.unique(values, return_inverse=True)
                 where = merged[where]
+                first = min(first + FIRST_WINDOW, end)
+            if first < end:
+                values = np.array([fold_by_jumps(brought[first:end], asked[first:end], int(v), cap)[1][-1] for v in values])
     if previous is not None:
         yield emit()
 
@@ -269,54 +340,66 @@ def piece_starts(placed: DataFrame, units: int, cap: int) -> DataFrame:
         .withColumn("block", F.floor(F.col("place") / BLOCK_PARTS))
         .checkpoint()
     )
-    blocks = tables.groupBy("product_id", "block").applyInPandas(_combine, TABLE_SCHEMA)
     # A product's first piece holds its opening event, so any start stock will do.
-    block_starts = blocks.withColumn("start", F.lit(0)).groupBy("product_id").applyInPandas(_chain, START_SCHEMA)
-    return (
-        tables.join(block_starts.withColumnRenamed("place", "block"), ["product_id", "block"])
-        .groupBy("product_id", "block")
-        .applyInPandas(_chain, START_SCHEMA)
-        .select(F.col("place").cast("int").alias("part"), "product_id", "start")
-        .checkpoint()
-    )
+    anywhere = F.lit(0).alias("start")
+    if placed.rdd.getNumPartitions() <= BLOCK_PARTS:
+        starts = tables.select("*", anywhere).groupBy("product_id").applyInPandas(_chain, START_SCHEMA)
+    else:
+        blocks = tables.groupBy("product_id", "block").applyInPandas(_combine, TABLE_SCHEMA)
+        block_starts = blocks.select("*", anywhere).groupBy("product_id").applyInPandas(_chain, START_SCHEMA)
+        starts = (
+            tables.join(block_starts.withColumnRenamed("place", "block"), ["product_id", "block"])
+            .groupBy("product_id", "block")
+            .applyInPandas(_chain, START_SCHEMA)
+        )
+    return starts.select(F.col("place").cast("int").alias("part"), "product_id", "start").checkpoint()
 
 
 # ---- the fold ------------------------------------------------------------------
 
 
 def _fold_batches(batches, units: int, cap: int, carry: Sequence[str] = ()):
-    """Fold the sorted events of one partition, product by product.
+    """Fold the sorted events of one partition.
 
     A product starts from its opening event or, when that lies in an earlier
     partition, from its ``start`` column.  One with neither is unknown: an
     order for it fails the job, a restock is ignored.
     """
-    previous = stock = None
+    previous, stock = None, None
     for pdf in batches:
-        in_stock = np.zeros(len(pdf), dtype=bool)
-        after = np.full(len(pdf), -1, dtype=np.int64)
-        events = zip(pdf["product_id"].tolist(), pdf["kind"].tolist(), pdf["quantity"].fillna(0).astype("int64").tolist())
-        for i, (product, kind, quantity) in enumerate(events):
-            if product != previous:
-                previous, start = product, pdf["start"].iloc[i]
-                stock = None if pd.isna(start) else int(start)
-            if kind == OPENING:
-                stock = quantity
-                continue
-            if stock is None:
-                if kind == ORDER:
-                    raise ValueError(f"unknown product_id {product}")
-                continue
-            if kind == RESTOCK:
-                stock = min(stock + units, cap)
-                in_stock[i] = True
-            elif stock >= quantity:
-                stock -= quantity
-                in_stock[i] = True
-            after[i] = stock
-        keep = after >= 0
+        if pdf.empty:
+            continue
+        brought, asked = _units(pdf, units)
+        products, kinds = pdf["product_id"].to_numpy(), pdf["kind"].to_numpy()
+        runs = _product_runs(products)
+        heads = runs[:-1]
+        opening = kinds[heads] == OPENING
+        starts = pdf["start"].to_numpy(dtype=float)[heads]
+        starts[opening] = pdf["quantity"].to_numpy(dtype=float)[heads[opening]]
+        if products[0] == previous:
+            starts[0] = stock
+        known = np.repeat(~np.isnan(starts), np.diff(runs))
+        unknown_orders = ~known & (kinds == ORDER)
+        if unknown_orders.any():
+            raise ValueError(f"unknown product_id {products[unknown_orders.argmax()]}")
+
+        # What every product's stock would be if nothing were refused or capped.
+        change = np.cumsum(brought - asked)
+        before = np.where(heads > 0, change[heads - 1], 0)
+        starts = np.nan_to_num(starts).astype(np.int64)
+        after = change + np.repeat(starts - before, np.diff(runs))
+        done = np.ones(len(pdf), dtype=bool)
+        stops = np.flatnonzero(known & np.where(brought > 0, after > cap, (after < 0) & (kinds == ORDER)))
+        short, where = np.unique(np.searchsorted(runs, stops, side="right") - 1, return_index=True)
+        for run, at in zip(short, stops[where]):
+            end = runs[run + 1]
+            left = int(after[at - 1]) if at > runs[run] else int(starts[run])
+            done[at:end], after[at:end] = fold_by_jumps(brought[at:end], asked[at:end], left, cap)
+
+        previous, stock = products[-1], float(after[-1]) if known[-1] else np.nan
+        keep = known & (kinds != OPENING)
         out = pdf.loc[keep, ["product_id", "kind", "order_id", "t_us", "quantity", *carry]].copy()
-        out["in_stock"] = in_stock[keep]
+        out["in_stock"] = done[keep]
         out["stock_after"] = after[keep].astype("int32")
         yield out
 
@@ -332,7 +415,9 @@ def allocate_events(
 ) -> DataFrame:
     """Fold every product's events; one row per event with ``in_stock`` and ``stock_after``.
 
-    Restock rows have ``kind`` 0 and ``in_stock`` true; order rows ``kind`` 1.
+    Restock rows have ``kind`` 0, their number as ``quantity`` and ``in_stock``
+    true; order rows have ``kind`` 1.  Rows of ``orders`` with one ``order_id``
+    are copies and count once.
     The ``carry`` columns of the orders travel through the fold, so callers
     need no join back on ``order_id`` afterwards.  ``partitions`` sets the
     number of range partitions; by default Spark's shuffle settings do.
@@ -375,7 +460,7 @@ def closing_stock(
     events = allocate_events(orders, products, restocks, partitions)
     order_key = F.struct(F.col("t_us"), F.col("kind"), F.coalesce(F.col("order_id"), F.lit(-1)), F.col("stock_after"))
     per_product = events.groupBy("product_id").agg(
-        F.count_if(F.col("kind") == RESTOCK).alias("restock_count"),
+        F.sum(F.when(F.col("kind") == RESTOCK, F.col("quantity"))).alias("restock_count"),
         F.sum(F.when((F.col("kind") == ORDER) & F.col("in_stock"), F.col("quantity")).otherwise(0))
         .cast("long")
         .alias("units_taken"),
@@ -414,7 +499,7 @@ def stock_timeline(
         F.count_if(is_order & F.col("in_stock")).alias("orders_served"),
         F.count_if(is_order & ~F.col("in_stock")).alias("orders_refused"),
         F.sum(F.when(is_order & F.col("in_stock"), F.col("quantity")).otherwise(0)).cast("long").alias("units_taken"),
-        F.count_if(F.col("kind") == RESTOCK).alias("restocks"),
+        F.coalesce(F.sum(F.when(F.col("kind") == RESTOCK, F.col("quantity"))), F.lit(0)).alias("restocks"),
         F.max_by("stock_after", last).cast("int").alias("closing_stock"),
     )
 

@@ -3,8 +3,8 @@
 Every job takes ``(spark, base_dir)`` plus keyword parameters with defaults, so
 it can be scheduled as is.  Jobs read whole tables; filters and column
 selections reach the Parquet scans.  Inputs that several branches of one job
-share (the deduplicated orders, the distance table) are checkpointed once to
-the shared checkpoint folder instead of being recomputed per branch.
+share (the sorted stock events, the distance table) are written once to the
+shared checkpoint folder instead of being recomputed per branch.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quoteflow import schemas
 from quoteflow.functions.columns import DEFAULT_LOOKBACK
 from quoteflow.operators import enrich, graph, inventory, lifecycle, pricing, reports
-from quoteflow.operators.validity import valid_budgets, valid_orders
+from quoteflow.operators.validity import complete_orders, valid_budgets, valid_orders
 from quoteflow.sources.tables import Dimensions, read_city, read_dimensions, read_table
 from quoteflow.workspace import checkpoint_root
 
@@ -39,6 +39,11 @@ def orders_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_orders(read_table(spark, base_dir, "order_log"))
 
 
+def order_rows_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete order rows for the stock fold, which drops re-sent copies itself."""
+    return complete_orders(read_table(spark, base_dir, "order_log"))
+
+
 def budgets_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_budgets(read_table(spark, base_dir, "budget_log"))
 
@@ -120,7 +125,7 @@ def budgets_with_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def allocate_stock(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     return inventory.allocate_stock(
-        materialize(orders_of(spark, base_dir)),
+        order_rows_of(spark, base_dir),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
         partitions,
@@ -133,7 +138,7 @@ def apply_restocks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def closing_stock(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     return inventory.closing_stock(
-        materialize(orders_of(spark, base_dir)),
+        order_rows_of(spark, base_dir),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
         partitions,
@@ -142,7 +147,7 @@ def closing_stock(spark: SparkSession, base_dir: str, partitions: int | None = N
 
 def decide_orders(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     return lifecycle.decide_orders(
-        materialize(orders_of(spark, base_dir)),
+        order_rows_of(spark, base_dir),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
         partitions,
@@ -152,7 +157,7 @@ def decide_orders(spark: SparkSession, base_dir: str, partitions: int | None = N
 def decided_quotes(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Every valid order priced and decided (shared by the jobs below)."""
     dims = read_dimensions(spark, base_dir)
-    orders = materialize(orders_of(spark, base_dir))
+    orders = order_rows_of(spark, base_dir)
     distances = distances_of(spark, base_dir, dims)
     return lifecycle.decided_quotes(orders, dims, distances, read_table(spark, base_dir, "restocks"), partitions)
 
@@ -163,7 +168,7 @@ def decision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def out_of_stock_products_from_orders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     allocated = inventory.allocate_stock(
-        materialize(orders_of(spark, base_dir)),
+        order_rows_of(spark, base_dir),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
     )
@@ -295,7 +300,7 @@ def budgets_in_state(spark: SparkSession, base_dir: str, states: Iterable[str] =
 def stock_timeline(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Hourly stock of every product from this system's own allocation."""
     return inventory.stock_timeline(
-        materialize(orders_of(spark, base_dir)),
+        order_rows_of(spark, base_dir),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
         partitions,
@@ -309,7 +314,7 @@ def quote_turnaround_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restock_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.restock_coverage(
-        materialize(orders_of(spark, base_dir)),
+        order_rows_of(spark, base_dir),
         read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "restocks"),
     )

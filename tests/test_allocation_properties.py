@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -47,6 +48,32 @@ def plain_fold(history, opening):
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(history=events, opening=openings, partitions=st.sampled_from([1, 3, 50]))
 def test_allocation_equals_plain_fold(spark, history, opening, partitions):
+    check_against_plain_fold(spark, history, opening, partitions)
+
+
+def test_pieces_chained_in_blocks_equal_plain_fold(spark, monkeypatch):
+    monkeypatch.setattr(inventory, "BLOCK_PARTS", 2)
+    # Made-up history: 400 orders and restocks of two products, with scarce stock.
+    history = [("restock" if i % 7 == 0 else "order", 1 + i % 2, i // 3, 1 + (i * 37) % 40) for i in range(400)]
+    check_against_plain_fold(spark, history, (30, 2050, 0), 9)
+
+
+@given(
+    history=st.lists(st.tuples(st.booleans(), st.integers(0, 60)), max_size=300),
+    stock=st.integers(0, 300),
+    cap=st.integers(20, 200),
+)
+def test_jumps_equal_one_step_at_a_time(history, stock, cap):
+    brought = np.array([20 * (1 + q % 3) if restock else 0 for restock, q in history], dtype=np.int64)
+    asked = np.array([0 if restock else q for restock, q in history], dtype=np.int64)
+    done, after = inventory.fold_by_jumps(brought, asked, stock, cap)
+    for i, (units, quantity) in enumerate(zip(brought.tolist(), asked.tolist())):
+        served = units > 0 or stock >= quantity
+        stock = min(stock + units, cap) if units else stock - quantity * served
+        assert (bool(done[i]), int(after[i])) == (served, stock)
+
+
+def check_against_plain_fold(spark, history, opening, partitions):
     products = spark.createDataFrame(
         [(p, f"p{p}", Decimal("1.00"), Decimal("1.000"), opening[p - 1]) for p in (1, 2, 3)], schemas.PRODUCTS
     )
