@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import bpe, decontaminate, exact_duplicates, language, license_rules, ngram_model, repeated_passages, token_files
+from quoteflow.llm import bpe, decontaminate, exact_duplicates, hard_negatives, language, license_rules, ngram_model, repeated_passages, token_files
 from quoteflow.llm import near_duplicates as near
 from quoteflow.workspace import new_work_dir
 
@@ -77,3 +77,10 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 50 bytes or more that earlier documents have are removed."""
     cut = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector counts as one of the next label."""
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
