@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import bpe, decontaminate, exact_duplicates, hard_negatives, language, license_rules, ngram_model, repeated_passages, token_files
+from quoteflow.llm import (
+    bpe,
+    decontaminate,
+    exact_duplicates,
+    hard_negatives,
+    language,
+    license_rules,
+    ngram_model,
+    personal_data,
+    repeated_passages,
+    token_alignment,
+    token_files,
+)
 from quoteflow.llm import near_duplicates as near
 from quoteflow.workspace import new_work_dir
 
@@ -84,3 +96,22 @@ def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how common each link is."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.linked_id_counts(table(spark, folder, "documents"), *files)
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much the patterns find, and the places of all of it."""
+    documents = table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.fit_personal_data_tagger(documents))
+    usual = F.filter("spans", lambda s: s["by_pattern"])
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter(usual, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
