@@ -35,7 +35,10 @@ FIRST_DEPTH = 16
 LARGEST = 1 << 26
 EVERYTHING = 1 << 62
 
-BLOCKS = "file string, dims int, label long"
+#: Multiplications, if every row were scored, that one task takes on; about ten seconds of work.
+TASK_WORK = 1 << 32
+
+BLOCKS = "file string, dims int, label long, rows long"
 FOUND = "anchor_id long, window int, vec_id long, score long"
 
 
@@ -122,7 +125,9 @@ def _write_blocks(placed: DataFrame, folder: str, rows_per_block: int | None, wi
                 narrow = np.uint16 if len(block) <= 1 << 16 else np.uint32
                 arrays["order"] = np.argsort(vectors, axis=0, kind="stable").T.astype(narrow).ravel()
             held.clear()
-            yield pa.RecordBatch.from_pydict({"file": [write_arrays(folder, arrays)], "dims": pa.array([key[0]], pa.int32()), "label": [key[1]]})
+            yield pa.RecordBatch.from_pydict(
+                {"file": [write_arrays(folder, arrays)], "dims": pa.array([key[0]], pa.int32()), "label": [key[1]], "rows": [len(block)]}
+            )
 
         for batch in batches:
             dims, labels = batch.column("dims").to_numpy(), batch.column("label").to_numpy()
@@ -150,8 +155,10 @@ def _search(blocks: tuple[str, DataFrame], anchors: tuple[str, DataFrame], same_
     left, right = vector_index.alias("v"), anchor_index.alias("a")
     labels = F.col("v.label") == F.col("a.label")
     pairs = left.join(right, (F.col("v.dims") == F.col("a.dims")) & (labels if same_label else ~labels))
+    amount = pairs.agg(F.count(F.lit(1)).alias("pairs"), F.sum(F.col("v.rows") * F.col("a.rows") * F.col("a.dims")).alias("work")).first()
+    enough = max(pairs.sparkSession.sparkContext.defaultParallelism, (amount["work"] or 0) // TASK_WORK)
+    tasks = max(1, min(amount["pairs"], enough))
     pairs = pairs.select(F.col("v.file").alias("vectors"), F.col("a.file").alias("anchors"), F.col("a.dims").alias("dims"))
-    tasks = max(1, min(pairs.count(), 50_000))
 
     def search(batches):
         last, block = None, None
