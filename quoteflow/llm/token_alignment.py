@@ -62,7 +62,7 @@ class Tokenizers:
         self.bytes = pa.array(spelled, pa.large_binary()), pa.array(second, pa.large_binary())
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        first = [e.ids for e in self.first.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        first = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
         return first, self.second.encode(texts, num_threads=1)
 
 
