@@ -113,5 +113,8 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(usual, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    def count(kind):
+        return F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(written(usual), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
