@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.graph import vertices
+from quoteflow.operators.hub_labels import is_labels, pair_distances
 from quoteflow.sources.tables import Dimensions
 
 ENRICHED_COLUMNS = [
@@ -102,9 +103,14 @@ def attach_distance(
 ) -> DataFrame:
     """Add ``distance`` from the store's to the consumer's neighborhood.
 
+    ``distances`` is a distance table or, for cities too large for one, hub
+    labels; with labels, only the pairs of places that occur are looked up.
     Fails the job naming the pair when there is no distance for it: a name
     that is no neighborhood, or two neighborhoods with no path between them.
     """
+    if is_labels(distances):
+        pairs = df.select(F.col(store_col).alias("src"), F.col(consumer_col).alias("dst")).distinct()
+        distances = pair_distances(pairs, distances)
     lookup = distances.select(
         F.col("src").alias(store_col), F.col("dst").alias(consumer_col), F.col("distance")
     )
@@ -174,8 +180,8 @@ def unresolved_orders(
     """Every reason an order cannot be priced: ``order_id, problem, key_value``.
 
     Problems: ``unknown_consumer``, ``unknown_store``, ``unknown_product`` (no
-    dimension row), ``unknown_neighborhood`` (the consumer's or else the store's
-    neighborhood is not a vertex) and ``no_path``.  Clean input gives no rows.
+    dimension row), ``unknown_neighborhood`` (the consumer's or the store's
+    neighborhood is not a vertex; one row for each such name) and ``no_path``.  Clean input gives no rows.
     ``distances`` must cover every store neighborhood (see ``store_distances``).
     """
     names = vertices(neighborhoods)
@@ -206,11 +212,9 @@ def unresolved_orders(
         problem("unknown_consumer", c_nb.isNull(), F.col("consumer_id")),
         problem("unknown_store", s_nb.isNull(), F.col("store_id")),
         problem("unknown_product", F.col("_product_found").isNull(), F.col("product_id")),
-        problem(
-            "unknown_neighborhood",
-            (c_nb.isNotNull() & ~c_vertex) | (s_nb.isNotNull() & ~s_vertex),
-            F.when(c_nb.isNotNull() & ~c_vertex, c_nb).otherwise(s_nb),
-        ),
+        problem("unknown_neighborhood", c_nb.isNotNull() & ~c_vertex, c_nb),
+        # One problem when both places have the same unknown name.
+        problem("unknown_neighborhood", s_nb.isNotNull() & ~s_vertex & ~s_nb.eqNullSafe(c_nb), s_nb),
         problem("no_path", c_vertex & s_vertex & F.col("_path").isNull(), F.lit(None)),
     )
     return (

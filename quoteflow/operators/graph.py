@@ -24,8 +24,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quoteflow.operators.hub_labels import hub_labels
 from quoteflow.workspace import new_work_dir
 
+# A distance table with more rows than this is replaced by hub labels.
+MOST_PAIRS = 50_000_000
+
 
 def vertices(neighborhoods: DataFrame) -> DataFrame:
     """The distinct neighborhood names, column ``name``."""
@@ -151,6 +155,20 @@ def _fingerprints(*tables: DataFrame) -> tuple:
     return tuple(sorted((r["table"], int(r["n"]), int(r["s"] or 0), int(r["x"] or 0)) for r in rows))
 
 
+def _once(neighborhoods: DataFrame, links: DataFrame, stores: DataFrame, form: str, build) -> DataFrame:
+    """``build()``, once per session for each content of these small tables."""
+    memo = getattr(neighborhoods.sparkSession.sparkContext, "_quoteflow_distances", None)
+    if memo is None:
+        memo = neighborhoods.sparkSession.sparkContext._quoteflow_distances = {}
+    tables = _fingerprints(neighborhoods.select("pos", "name"), links.select("src", "dst"), stores.select("neighborhood"))
+    if form == "any":
+        places, sellers = tables[0][1], min(tables[0][1], tables[2][1])
+        form = "labels" if places * sellers > MOST_PAIRS else "table"
+    if (form, tables) not in memo:
+        memo[form, tables] = build[form]()
+    return memo[form, tables]
+
+
 def cached_store_distances(neighborhoods: DataFrame, links: DataFrame, stores: DataFrame) -> DataFrame:
     """``store_distances``, searched once per session for each content of its inputs.
 
@@ -160,14 +178,17 @@ def cached_store_distances(neighborhoods: DataFrame, links: DataFrame, stores: D
     already run on the same content is reused: its levels stay as Parquet
     tables in the shared checkpoint folder.
     """
-    spark = neighborhoods.sparkSession
-    memo = getattr(spark.sparkContext, "_quoteflow_distances", None)
-    if memo is None:
-        memo = {}
-        spark.sparkContext._quoteflow_distances = memo
-    key = _fingerprints(
-        neighborhoods.select("pos", "name"), links.select("src", "dst"), stores.select("neighborhood")
-    )
-    if key not in memo:
-        memo[key] = store_distances(neighborhoods, links, stores)
-    return memo[key]
+    return _once(neighborhoods, links, stores, "table", {"table": lambda: store_distances(neighborhoods, links, stores)})
+
+
+def cached_place_distances(neighborhoods: DataFrame, links: DataFrame, stores: DataFrame) -> DataFrame:
+    """What pricing looks distances up in: the table of store distances or, for large cities, hub labels.
+
+    A city of 20,000 neighborhoods with stores in all of them would need 400
+    million rows; labels stay short lists for each neighborhood.
+    """
+    build = {
+        "table": lambda: store_distances(neighborhoods, links, stores),
+        "labels": lambda: hub_labels(adjacency(city_edges(neighborhoods, links)), vertices(neighborhoods)),
+    }
+    return _once(neighborhoods, links, stores, "any", build)

@@ -450,6 +450,60 @@ def allocate_stock(
     )
 
 
+def last_stock(events: DataFrame) -> DataFrame:
+    """``id, stock_quantity`` after the last event of each product that has any."""
+    rule_order = F.struct("t_us", "kind", F.coalesce("order_id", F.lit(-1)), "stock_after")
+    return events.groupBy(F.col("product_id").alias("id")).agg(F.max_by("stock_after", rule_order).cast("int").alias("stock_quantity"))
+
+
+def stock_left(stock: DataFrame, events: DataFrame) -> DataFrame:
+    """``id, stock_quantity`` of every product of ``stock`` after the folded ``events``."""
+    left = last_stock(events).withColumnRenamed("stock_quantity", "left")
+    return stock.join(left, "id", "left").select("id", F.coalesce("left", "stock_quantity").alias("stock_quantity"))
+
+
+def opening_stock_needed(
+    orders: DataFrame, products: DataFrame, restocks: DataFrame, partitions: int | None = None, units: int = RESTOCK_UNITS, cap: int = STOCK_CAP
+) -> DataFrame:
+    """``id, opening_stock, needed_stock``: the least opening stock that serves every order of a product.
+
+    Let ``used`` be the units ordered so far less those restocked.  A product
+    must open with the highest ``used`` of its orders.  After a restock the stock
+    is at most ``cap``, so ``used`` may not rise by more than that from any
+    restock to a later order; then no opening stock is enough and the need is
+    null.  Both are running sums and extremes, taken in each range partition
+    first and then over one row for each partition and product.
+    """
+    events = stock_events(orders, products.limit(0), restocks)
+    placed = place_events(events, partitions)
+    is_order, quantity = F.col("kind") == ORDER, F.col("quantity").cast("long")
+    change = F.when(is_order, quantity).otherwise(-units * quantity)
+    piece = Window.partitionBy("product_id", "part").orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    used = placed.withColumn("used", F.sum(change).over(piece))
+    lowest = used.withColumn("low", F.min(F.when(~is_order, F.col("used"))).over(piece))
+    pieces = lowest.groupBy("product_id", "part").agg(
+        F.sum(change).alias("total"),
+        F.max(F.when(is_order, F.col("used"))).alias("most"),
+        F.min("low").alias("low"),
+        F.max(F.when(is_order, F.col("used") - F.col("low"))).alias("rise"),
+    )
+    earlier = Window.partitionBy("product_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    pieces = pieces.withColumn("low_before", F.min(F.col("before") + F.col("low")).over(earlier))
+    most = F.col("before") + F.col("most")
+    needs = pieces.groupBy(F.col("product_id").alias("id")).agg(
+        F.greatest(F.max(most), F.lit(0)).alias("needed"),
+        F.greatest(F.max("rise"), F.max(most - F.col("low_before"))).alias("rise"),
+        F.max("most").isNotNull().alias("ordered"),
+    )
+    joined = products.select("id", F.col("stock_quantity").alias("opening_stock"), F.lit(True).alias("known")).join(needs, "id", "full")
+    # One condition over both sides: a filter on the products alone would drop unknown ones before they are seen.
+    unknown = F.raise_error(F.concat(F.lit("unknown product_id "), F.col("id").cast("string"))).cast("boolean")
+    joined = joined.where(F.when(F.col("known").isNull() & F.col("ordered"), unknown).otherwise(F.col("known")))
+    enough = F.coalesce(F.col("rise"), F.lit(0)) <= cap
+    return joined.select("id", "opening_stock", F.when(enough, F.coalesce("needed", F.lit(0))).cast("long").alias("needed_stock"))
+
+
 def closing_stock(
     orders: DataFrame,
     products: DataFrame,

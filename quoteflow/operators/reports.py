@@ -236,21 +236,19 @@ def store_gaps(budgets: DataFrame) -> DataFrame:
     )
 
 
-def store_info_from_log(
+def store_totals(
     budgets: DataFrame,
     consumers: DataFrame,
     stores: DataFrame,
     distances: DataFrame,
     rejected_states: Iterable[str] = (schemas.REJECTED, schemas.CANCELLED, schemas.CANCELED),
 ) -> DataFrame:
-    """Report 3 over a budget log without distances, looking distances up per (store, consumer).
+    """Per store, sums and extremes that report 3 needs; those of several logs can be merged.
 
     All rows of one store and consumer share a distance, so the rows are first
     aggregated per pair (partially, before any shuffle); the lookups then move
     one row per pair instead of one per log row, and a consumer with many
-    orders cannot skew them.  The result equals ``store_info`` over
-    ``budgets_with_distance``: sums and extremes combine exactly, and the mean
-    distance is the count-weighted mean of the pairs.
+    orders cannot skew them.
     """
     state = F.col("state")
     us = micros("registration_time")
@@ -258,29 +256,58 @@ def store_info_from_log(
         F.count(F.lit(1)).alias("n"),
         F.count_if(state == schemas.APPROVED).alias("approved"),
         F.count_if(state.isin(list(rejected_states))).alias("rejected"),
-        F.sum(F.when(state == schemas.APPROVED, F.col("price")).otherwise(F.lit(0))).alias("revenue"),
+        F.sum(F.when(state == schemas.APPROVED, F.col("price")).otherwise(F.lit(0))).cast(schemas.REVENUE).alias("revenue"),
         F.min(us).alias("first_us"),
         F.max(us).alias("last_us"),
     )
     located = budgets_with_distance(pairs, consumers, stores, distances)
-    rows = F.sum("n")
-    return located.groupBy("store_id").agg(
+    hops = F.col("distance").cast("long")
+    return merge_store_totals(
+        located.select("*", (hops * F.col("n")).alias("hops"), hops.alias("farthest"), hops.alias("nearest"))
+    )
+
+
+def merge_store_totals(totals: DataFrame) -> DataFrame:
+    """One row per store from totals of several parts of a log."""
+    return totals.groupBy("store_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("n", "approved", "rejected", "hops")],
+        F.sum("revenue").cast(schemas.REVENUE).alias("revenue"),
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.max("farthest").alias("farthest"),
+        F.min("nearest").alias("nearest"),
+    )
+
+
+def store_report(totals: DataFrame, *keys: str) -> DataFrame:
+    """Report 3 from store totals; ``keys`` are columns to keep before ``store_id``."""
+    rows = F.col("n")
+    seconds = (F.col("last_us") - F.col("first_us")).cast("double") / (rows - 1).cast("double") / F.lit(float(MICROS_PER_SECOND))
+    return totals.select(
+        *keys,
+        "store_id",
         rows.alias("total_budgets"),
-        F.sum("approved").cast("long").alias("approved_budgets"),
-        F.sum("rejected").cast("long").alias("rejected_cancelled_budgets"),
-        F.sum("revenue").cast(schemas.REVENUE).alias("total_revenue"),
-        F.when(
-            rows > 1,
-            (F.max("last_us") - F.min("first_us")).cast("double")
-            / (rows - 1).cast("double")
-            / F.lit(float(MICROS_PER_SECOND)),
-        ).alias("avg_time_between_orders"),
-        F.max("distance").cast("int").alias("max_distance"),
-        (F.sum(F.col("distance") * F.col("n")).cast("double") / rows.cast("double")).alias("avg_distance"),
-        F.min("distance").cast("int").alias("min_distance"),
+        F.col("approved").alias("approved_budgets"),
+        F.col("rejected").alias("rejected_cancelled_budgets"),
+        F.col("revenue").alias("total_revenue"),
+        F.when(rows > 1, seconds).alias("avg_time_between_orders"),
+        F.col("farthest").cast("int").alias("max_distance"),
+        (F.col("hops").cast("double") / rows.cast("double")).alias("avg_distance"),
+        F.col("nearest").cast("int").alias("min_distance"),
     )
 
 
+def store_info_from_log(
+    budgets: DataFrame,
+    consumers: DataFrame,
+    stores: DataFrame,
+    distances: DataFrame,
+    rejected_states: Iterable[str] = (schemas.REJECTED, schemas.CANCELLED, schemas.CANCELED),
+) -> DataFrame:
+    """Report 3 over a budget log without distances; equals ``store_info`` over ``budgets_with_distance``."""
+    return store_report(store_totals(budgets, consumers, stores, distances, rejected_states))
+
+
 def quote_turnaround_by_store(budgets: DataFrame) -> DataFrame:
     """Per store: ``decided_quotes``, and the mean and longest seconds from a
     quote's ``created`` row to its decided row.

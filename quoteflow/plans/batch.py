@@ -48,10 +48,10 @@ def budgets_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_budgets(read_table(spark, base_dir, "budget_log"))
 
 
-def distances_of(spark: SparkSession, base_dir: str, dims: Dimensions | None = None) -> DataFrame:
+def distances_of(spark: SparkSession, base_dir: str, dims: Dimensions) -> DataFrame:
+    """What pricing looks distances up in: a table of pairs, or hub labels for a large city."""
     city = read_city(spark, base_dir)
-    stores = dims.stores if dims is not None else read_table(spark, base_dir, "stores")
-    return graph.cached_store_distances(city.neighborhoods, city.links, stores)
+    return graph.cached_place_distances(city.neighborhoods, city.links, dims.stores)
 
 
 # ---- graph -------------------------------------------------------------------
@@ -68,7 +68,8 @@ def neighborhood_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_distances(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distances_of(spark, base_dir)
+    city = read_city(spark, base_dir)
+    return graph.cached_store_distances(city.neighborhoods, city.links, read_table(spark, base_dir, "stores"))
 
 
 # ---- lookups and pricing ----------------------------------------------------
@@ -297,6 +298,16 @@ def budgets_in_state(spark: SparkSession, base_dir: str, states: Iterable[str] =
     return reports.with_state(budgets_of(spark, base_dir), states)
 
 
+def opening_stock_needed(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """The least opening stock of each product that would have served every order."""
+    return inventory.opening_stock_needed(
+        order_rows_of(spark, base_dir),
+        read_table(spark, base_dir, "products"),
+        read_table(spark, base_dir, "restocks"),
+        partitions,
+    )
+
+
 def stock_timeline(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Hourly stock of every product from this system's own allocation."""
     return inventory.stock_timeline(
@@ -322,7 +333,7 @@ def restock_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cheapest_store_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
     dims = read_dimensions(spark, base_dir)
-    return pricing.cheapest_store_per_order(orders_of(spark, base_dir), dims, distances_of(spark, base_dir, dims))
+    return pricing.cheapest_store_per_order(orders_of(spark, base_dir), dims, store_distances(spark, base_dir))
 
 
 def current_quotes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from quoteflow.operators import lifecycle, reports
 from quoteflow.operators.validity import valid_budgets, valid_orders
 from quoteflow.plans import batch
 from quoteflow.plans.batch import REPORT_AS_OF
+from quoteflow.plans.order_service import run_order_service
 from quoteflow.sources import ingest, logs, saved_reports
 from quoteflow.sources.tables import read_dimensions, read_table
 from quoteflow.workspace import new_work_dir, output_dir
@@ -60,6 +61,20 @@ def csv_log_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None =
     return logs.read_text_orders(spark, f"{out}/order_log")
 
 
+def quarantine_broken_lines(spark: SparkSession, log_path: str, out_dir: str | None = None) -> DataFrame:
+    """Split an unkeyed text log into typed orders and a quarantine of broken lines; returns the quarantine.
+
+    Writers that do not wait for each other can cut or join lines.  Every line
+    ends up in exactly one of the two tables.
+    """
+    out = output_dir(spark, out_dir, "checked-lines")
+    schema = schemas.UNKEYED_ORDER_LOG
+    lines = logs.checked_lines(spark, log_path, schema)
+    lines.where("problem IS NULL").select(*[f"row.{c}" for c in schema.fieldNames()]).write.mode("overwrite").parquet(f"{out}/orders")
+    lines.where("problem IS NOT NULL").select("line", "problem").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema("line string, problem string").parquet(f"{out}/quarantine")
+
+
 def append_budget_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_dir(spark, out_dir, "budget-batches")
     raw = read_table(spark, base_dir, "budget_log")
@@ -106,6 +121,37 @@ def split_by_outcome(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return both.select(F.col("id").alias("order_id"), "state", "reject_reason", "price")
 
 
+def refresh_store_info(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the saved store report up to date, one day of the quote log after the other.
+
+    ``batch_date``, ``store_id`` and the measures of report 3 over all rows up to
+    that day.  A day's totals are those saved for the day before, merged with
+    the day's own rows.  Days whose rows have not changed since are left alone,
+    so a run reads only what is new.
+    """
+    out = output_dir(spark, out_dir, "store-report")
+    ingest.append_budget_batches(spark, read_table(spark, base_dir, "budget_log"), f"{out}/budgets", f"{out}/quarantine")
+    dims = read_dimensions(spark, base_dir)
+    distances = batch.distances_of(spark, base_dir, dims)
+    arrived, covered = (ingest.committed_days(spark, f"{out}/{name}") for name in ("budgets", "totals"))
+    saved, changed = None, False
+    for day in sorted(arrived):
+        path = f"{out}/totals/days/batch_date={day}"
+        # Totals run on from day to day, so a late change reaches all later days.
+        changed = changed or covered.get(day) != arrived[day]
+        if changed:
+            totals = reports.store_totals(ingest.read_batches(spark, f"{out}/budgets", day), dims.consumers, dims.stores, distances)
+            if saved:
+                totals = reports.merge_store_totals(spark.read.parquet(saved).unionByName(totals))
+            totals.write.mode("overwrite").parquet(path)
+            ingest.commit_day(spark, f"{out}/totals", day, arrived[day])
+        saved = path
+    if saved is None:
+        empty = reports.store_totals(spark.createDataFrame([], schemas.BUDGET_LOG), dims.consumers, dims.stores, distances)
+        return reports.store_report(empty.withColumn("batch_date", F.lit(None).cast("date")), "batch_date")
+    return reports.store_report(spark.read.parquet(f"{out}/totals/days"), "batch_date")
+
+
 # ---- the five reports ---------------------------------------------------------
 
 

@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.functions.columns import DEFAULT_LOOKBACK, epoch_micros
-from quoteflow.plans.batch import REPORT_AS_OF, distances_of
-from quoteflow.sources.tables import read_dimensions
+from quoteflow.plans.batch import REPORT_AS_OF, store_distances
 from quoteflow.sources.views import register_log_views
 
 # Minute label of an instant, in UTC whatever the session time zone.
@@ -90,7 +89,7 @@ def run_report_sql(
     lookback: dt.timedelta = DEFAULT_LOOKBACK,
 ) -> dict[str, DataFrame]:
     """Register the views of ``base_dir`` and run the five report queries."""
-    register_log_views(spark, base_dir, distances_of(spark, base_dir, read_dimensions(spark, base_dir)))
+    register_log_views(spark, base_dir, store_distances(spark, base_dir))
     upper = epoch_micros(as_of)
     lower = upper - int(lookback / dt.timedelta(microseconds=1))
     return {name: spark.sql(sql.format(lower=lower, upper=upper)) for name, sql in REPORT_SQL.items()}

@@ -18,10 +18,10 @@ SELECT order_id, 'unknown_store', CAST(store_id AS VARCHAR) FROM checked WHERE s
 UNION ALL
 SELECT order_id, 'unknown_product', CAST(product_id AS VARCHAR) FROM checked WHERE p_id IS NULL
 UNION ALL
-SELECT order_id, 'unknown_neighborhood',
-       CASE WHEN c_nb IS NOT NULL AND NOT c_vertex THEN c_nb ELSE s_nb END
-FROM checked
-WHERE (c_nb IS NOT NULL AND NOT c_vertex) OR (s_nb IS NOT NULL AND NOT s_vertex)
+SELECT order_id, 'unknown_neighborhood', c_nb FROM checked WHERE c_nb IS NOT NULL AND NOT c_vertex
+UNION ALL
+SELECT order_id, 'unknown_neighborhood', s_nb FROM checked
+WHERE s_nb IS NOT NULL AND NOT s_vertex AND s_nb IS DISTINCT FROM c_nb
 UNION ALL
 SELECT order_id, 'no_path', CAST(NULL AS VARCHAR) FROM checked
 WHERE c_vertex AND s_vertex AND distance IS NULL

@@ -178,21 +178,12 @@ def append_budget_batches(
     that arrive for an old day are added.  Torn rows go to the quarantine table.
     """
     _write(torn_budgets(raw), quarantine_path)
-    committed_path = f"{table_path}/committed_days"
     rows = valid_budgets(raw).withColumn("batch_date", utc_date("creation_date"))
     content = F.sum(F.xxhash64(*schemas.BUDGET_COLUMNS).cast("decimal(38,0)")).cast("string")
     days = rows.groupBy("batch_date").agg(F.count(F.lit(1)).alias("row_count"), content.alias("content")).orderBy("batch_date").collect()
-    try:
-        committed = spark.read.schema("row_count long, content string, batch_date date").parquet(committed_path)
-        done = {(r["batch_date"], r["row_count"], r["content"]) for r in committed.collect()}
-    except AnalysisException:
-        done = set()
-
-    def replace_days(df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
-
+    done = committed_days(spark, table_path)
     for day, row_count, digest in days:
-        if (day, row_count, digest) in done:
+        if done.get(day) == (row_count, digest):
             continue
         start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
         # Literal bounds on the column itself reach the Parquet scan, so each
@@ -200,17 +191,37 @@ def append_budget_batches(
         in_day = (F.col("creation_date") >= instant(start)) & (
             F.col("creation_date") < instant(start + dt.timedelta(days=1))
         )
-        replace_days(rows.where(in_day), f"{table_path}/data")
-        replace_days(spark.createDataFrame([(row_count, digest, day)], "row_count long, content string, batch_date date"), committed_path)
+        _replace_day(rows.where(in_day), f"{table_path}/data")
+        commit_day(spark, table_path, day, (row_count, digest))
     return read_batches(spark, table_path)
 
 
-def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    return (
-        spark.read.schema(StructType(schemas.BUDGET_LOG.fields + [StructField("batch_date", DateType())]))
-        .parquet(f"{table_path}/data")
-        .select(*schemas.BUDGET_COLUMNS)
-    )
+COMMITTED_DAYS = "row_count long, content string, batch_date date"
+
+
+def _replace_day(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
+
+
+def commit_day(spark: SparkSession, table_path: str, day: dt.date, content: tuple[int, str]) -> None:
+    """Record that the table at ``table_path`` covers a day's rows, known by their number and a hash."""
+    _replace_day(spark.createDataFrame([(*content, day)], COMMITTED_DAYS), f"{table_path}/committed_days")
+
+
+def committed_days(spark: SparkSession, table_path: str) -> dict[dt.date, tuple[int, str]]:
+    """The days that a table covers, with the number and hash of their rows."""
+    try:
+        rows = spark.read.schema(COMMITTED_DAYS).parquet(f"{table_path}/committed_days").collect()
+    except AnalysisException:
+        return {}
+    return {r["batch_date"]: (r["row_count"], r["content"]) for r in rows}
+
+
+def read_batches(spark: SparkSession, table_path: str, day: dt.date | None = None) -> DataFrame:
+    """The appended rows, of all days or of one."""
+    schema = StructType(schemas.BUDGET_LOG.fields + [StructField("batch_date", DateType())])
+    rows = spark.read.schema(schema).parquet(f"{table_path}/data")
+    return (rows if day is None else rows.where(F.col("batch_date") == F.lit(day))).select(*schemas.BUDGET_COLUMNS)
 
 
 # ---- merging a batch of raw orders ---------------------------------------------

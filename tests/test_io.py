@@ -26,9 +26,11 @@ def test_appended_text_log_keeps_microseconds_and_drops_malformed_lines(spark):
     logs.create_empty_logs(spark, f"{folder}/orders", f"{folder}/budgets")
     t = dt.datetime(2024, 3, 4, 10, 0, 0, 123456)
     rows = [(1, 10, 2, 3, 4, t, True), (2, 11, 2, 3, 1, t + dt.timedelta(microseconds=1), False)]
-    logs.append_orders(spark.createDataFrame(rows, schemas.ORDER_LOG), f"{folder}/orders")
+    for _ in range(2):  # a retried append changes nothing
+        logs.append_orders(spark.createDataFrame(rows, schemas.ORDER_LOG), f"{folder}/orders", "first")
     # Made-up damaged lines: a short line, an extra field, a non-numeric quantity.
-    with open(os.path.join(folder, "orders", "part-damaged.csv"), "w") as f:
+    os.mkdir(os.path.join(folder, "orders", "batch=damaged"))
+    with open(os.path.join(folder, "orders", "batch=damaged", "part-damaged.csv"), "w") as f:
         f.write("order_id,consumer_id,store_id,product_id,quantity,registration_time,accepted\n")
         f.write("3,10,2,3\n")
         f.write("4,10,2,3,1,2024-03-04 10:00:00.000001,true,extra\n")
@@ -152,6 +154,41 @@ def test_unkeyed_order_log_counts_every_line_and_checks_its_header(spark):
     logs.write_text_log(spark.createDataFrame(rows, schemas.UNKEYED_ORDER_LOG), f"{folder}/orders")
     assert [tuple(r) for r in logs.read_unkeyed_orders(spark, f"{folder}/orders").collect()] == rows[:2]
     logs.create_empty_logs(spark, f"{folder}/keyed", f"{folder}/budgets")
-    logs.append_orders(spark.createDataFrame([(1, 10, 2, 3, 4, t, True)], schemas.ORDER_LOG), f"{folder}/keyed")
+    logs.append_orders(spark.createDataFrame([(1, 10, 2, 3, 4, t, True)], schemas.ORDER_LOG), f"{folder}/keyed", "first")
     with pytest.raises(Exception, match="(?i)header"):
         logs.read_unkeyed_orders(spark, f"{folder}/keyed").collect()
+
+
+def test_retried_budget_appends_change_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="logs-")
+    logs.create_empty_logs(spark, f"{folder}/orders", f"{folder}/budgets")
+    t = dt.datetime(2024, 3, 4, 10, 0, 0, 123456)
+    rows = [(i, t, 10, 2, 3, 4, "created", Decimal("1.50"), t) for i in (1, 1, 2)]
+    for batch in ("monday", "tuesday", "monday"):
+        logs.append_budgets(spark.createDataFrame(rows, schemas.BUDGET_LOG), f"{folder}/budgets", batch)
+    assert sorted(map(tuple, logs.read_text_budgets(spark, f"{folder}/budgets").collect())) == sorted(2 * rows)
+
+
+def test_every_line_is_an_order_or_has_a_problem(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    good = "10,2,3,4,2024-03-04 10:00:00.123456"
+    # Made-up damage: cut, joined and scrambled lines.
+    broken = {
+        "10,2,3": "field_count",
+        good + good: "field_count",
+        "": "field_count",
+        "10,,3,4,2024-03-04 10:00:00.123456": "empty_field",
+        "10,2,3,4,": "empty_field",
+        ",,x,,": "empty_field",
+        "10,2,3,4x,2024-03-04 10:00:00.123456": "bad_value",
+        "10,2,3,99999999999,2024-03-04 10:00:00.123456": "bad_value",
+        "10,2,3,4,yesterday": "bad_value",
+    }
+    for i, lines in enumerate(([good, *broken], [good, "10,2,3"])):
+        with open(os.path.join(folder, f"part-{i}.csv"), "w") as f:
+            f.write("\n".join([",".join(schemas.UNKEYED_ORDER_LOG.fieldNames()), *lines]) + "\n")
+    out = tempfile.mkdtemp(prefix="checked-")
+    found = jobs.quarantine_broken_lines(spark, folder, out).collect()
+    assert sorted(map(tuple, found)) == sorted([*broken.items(), ("10,2,3", "field_count")])
+    t = dt.datetime(2024, 3, 4, 10, 0, 0, 123456)
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/orders").collect()] == 2 * [(10, 2, 3, 4, t)]

@@ -48,6 +48,23 @@ def test_every_problem_is_reported(spark, world):
     ]
 
 
+def test_each_unknown_place_is_named_once(spark, world):
+    neighborhoods, dims, distances = world
+    stores = spark.createDataFrame(
+        [(1, "X", "S", "C", Decimal("0.2")), (2, "Y", "S", "Nowhere", Decimal("0.2")), (3, "Z", "S", "Elsewhere", Decimal("0.2"))],
+        schemas.STORES,
+    )
+    dims = Dimensions(dims.consumers, stores, dims.products)
+    batch = orders(spark, [(2, 2, 1), (2, 3, 1), (1, 3, 1)])
+    got = sorted(tuple(r) for r in enrich.unresolved_orders(batch, dims, neighborhoods, distances).collect())
+    assert got == [
+        (1, "unknown_neighborhood", "Nowhere"),
+        (2, "unknown_neighborhood", "Elsewhere"),
+        (2, "unknown_neighborhood", "Nowhere"),
+        (3, "unknown_neighborhood", "Elsewhere"),
+    ]
+
+
 def test_clean_orders_give_no_rows(spark, world):
     neighborhoods, dims, distances = world
     assert enrich.unresolved_orders(orders(spark, [(1, 1, 1)]), dims, neighborhoods, distances).count() == 0
