@@ -11,6 +11,7 @@ when given, and otherwise its first ``--rows`` rows are shown.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -37,15 +38,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("tables", help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", help="output folder")
-    parser.add_argument("--as-of", help="report instant, UTC, e.g. 2024-03-10T12:00:00")
+    parser.add_argument("--as-of", help="report instant, UTC, e.g. 2024-03-10T12:00:00; now by default")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
 
     job = find_job(args.job)
     params = inspect.signature(job).parameters
     kwargs = {}
-    if args.as_of and "as_of" in params:
-        kwargs["as_of"] = args.as_of
+    if "as_of" in params:
+        kwargs["as_of"] = args.as_of or dt.datetime.now(dt.timezone.utc)
     writes = "out_dir" in params
     if writes and args.out:
         kwargs["out_dir"] = args.out

@@ -19,6 +19,7 @@ from quoteflow import schemas
 from quoteflow.functions.columns import DEFAULT_LOOKBACK
 from quoteflow.operators import enrich, graph, inventory, lifecycle, pricing, reports
 from quoteflow.operators.validity import complete_orders, valid_budgets, valid_orders
+from quoteflow.sources.hourly import read_recent
 from quoteflow.sources.tables import Dimensions, read_city, read_dimensions, read_table
 from quoteflow.workspace import checkpoint_root
 
@@ -195,8 +196,8 @@ def recent_orders(
     as_of: str | dt.datetime = REPORT_AS_OF,
     lookback: dt.timedelta | None = DEFAULT_LOOKBACK,
 ) -> DataFrame:
-    raw = reports.recent(read_table(spark, base_dir, "order_log"), as_of, lookback)
-    return valid_orders(raw)
+    """Valid orders of a trailing range; only its hours are read if the log is laid out by hour."""
+    return valid_orders(read_recent(spark, base_dir, "order_log", as_of, lookback))
 
 
 def orders_per_minute_last_hour(
@@ -219,7 +220,7 @@ def recent_budgets(
     as_of: str | dt.datetime = REPORT_AS_OF,
     lookback: dt.timedelta | None = DEFAULT_LOOKBACK,
 ) -> DataFrame:
-    return valid_budgets(reports.recent(read_table(spark, base_dir, "budget_log"), as_of, lookback))
+    return valid_budgets(read_recent(spark, base_dir, "budget_log", as_of, lookback))
 
 
 def budgets_per_minute_last_hour(

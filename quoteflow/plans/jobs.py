@@ -21,8 +21,8 @@ from quoteflow.operators.validity import valid_budgets, valid_orders
 from quoteflow.plans import batch
 from quoteflow.plans.batch import REPORT_AS_OF
 from quoteflow.plans.order_service import run_order_service
-from quoteflow.sources import ingest, logs, saved_reports
-from quoteflow.sources.tables import read_dimensions, read_table
+from quoteflow.sources import hourly, ingest, logs, saved_reports
+from quoteflow.sources.tables import read_dimensions, read_table, table_path
 from quoteflow.workspace import new_work_dir, output_dir
 
 MICROS_PER_HOUR = MICROS_PER_DAY // 24
@@ -61,6 +61,22 @@ def csv_log_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None =
     return logs.read_text_orders(spark, f"{out}/order_log")
 
 
+def lay_out_logs_by_hour(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both logs with one folder for each UTC hour; ``table_name, utc_hour, row_count`` of what was written.
+
+    The last-hour reports then read the files of two hours, however long the
+    logs are.  ``utc_hour`` counts from 1970 and is null for rows without a time.
+    """
+    out = output_dir(spark, out_dir, "hourly-logs")
+    counts = []
+    for name in ("order_log", "budget_log"):
+        path = table_path(out, name)
+        hourly.write_by_hour(read_table(spark, base_dir, name), path)
+        written = spark.read.schema(schemas.TABLES[name]).parquet(path)
+        counts.append(written.groupBy(F.lit(name).alias("table_name"), hourly.HOUR).agg(F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def quarantine_broken_lines(spark: SparkSession, log_path: str, out_dir: str | None = None) -> DataFrame:
     """Split an unkeyed text log into typed orders and a quarantine of broken lines; returns the quarantine.
 

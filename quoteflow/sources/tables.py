@@ -19,8 +19,9 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of ``base_dir`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    """Read one table of ``base_dir`` with its declared schema, without the columns of its folders."""
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.fieldNames())
 
 
 def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
