@@ -26,17 +26,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.llm.arrays import binary_rows, flat_text, gather_runs, sum_runs, text_blocks
-from quoteflow.llm.bpe import byte_characters
+from quoteflow.llm.arrays import binary_rows, flat_text, sum_runs, text_blocks
+from quoteflow.llm.bpe import byte_characters, piece_starts
 from quoteflow.llm.files import read_arrays, write_arrays
 from quoteflow.workspace import new_work_dir, ship_library
 
 #: An id pair is one number: the first id times this, plus the second.
 PAIR = 1 << 32
+#: Different pieces of text whose ids a Python worker keeps, and the bytes of the longest.
+KEPT_PIECES, LONGEST_KEPT = 400_000, 64
 #: Pairs in one file of counts.
 FILE_PAIRS = 1 << 20
 
 
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(counts)])
+
+
 class Tokenizers:
     """Both tokenizers with the bytes of each of their tokens."""
 
@@ -61,9 +67,35 @@ class Tokenizers:
         second = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self.bytes = pa.array(spelled, pa.large_binary()), pa.array(second, pa.large_binary())
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        first = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        return first, self.second.encode(texts, num_threads=1)
+        self.known: dict[bytes, list[int]] = {}
+
+    def encode_first(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, given as UTF-8 bytes, and the number of ids of each.
+
+        Texts are cut into pieces that encode alike in any context.  Short pieces are kept, as most of them come again.
+        """
+        starts = piece_starts(data, offsets)
+        whole = data.tobytes()
+        pieces = [whole[a:b] for a, b in itertools.pairwise([*starts.tolist(), len(whole)])]
+        if len(self.known) > KEPT_PIECES:
+            self.known.clear()
+        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        encoded = self.first.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        self.known.update(zip(new, (e.ids for e in encoded), strict=True))
+        found = [self.known[p] for p in pieces]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        for piece in new:
+            if len(piece) > LONGEST_KEPT:
+                del self.known[piece]
+        ends = _offsets(sizes)
+        ids = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(ends[-1]))
+        return ids, np.diff(ends[np.searchsorted(starts, offsets)])
+
+    def encode_second(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts and the number of ids of each."""
+        encoded = self.second.encode(texts, num_threads=1)
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(itertools.chain.from_iterable(encoded), np.int64, int(counts.sum())), counts
 
 
 @functools.lru_cache(maxsize=1)
@@ -97,11 +129,10 @@ def align(tokenizers: Tokenizers, texts: list[str | None]) -> Aligned:
     sides = []
     wanted, wanted_at = flat_text(pa.array([" " + t if t else "" for t in texts], pa.large_string()))
     whole = np.diff(wanted_at) > 0
-    for encoded, spelled in zip(tokenizers.encode([t or "" for t in texts]), tokenizers.bytes, strict=True):
-        counts = np.where(whole, np.fromiter(map(len, encoded), np.int64, len(encoded)), 0)
-        ids = np.fromiter(itertools.chain.from_iterable(itertools.compress(encoded, whole)), np.int64, int(counts.sum()))
+    both = tokenizers.encode_first(wanted, wanted_at), tokenizers.encode_second([t or "" for t in texts])
+    for (ids, counts), spelled in zip(both, tokenizers.bytes, strict=True):
         data, ends = flat_text(spelled.take(pa.array(ids)))
-        at = ends[np.concatenate([[0], np.cumsum(counts)])]
+        at = ends[_offsets(counts)]
         whole = whole & (np.diff(at) == np.diff(wanted_at))
         if np.array_equal(at, wanted_at):
             differing = np.flatnonzero(data != wanted)
@@ -139,10 +170,6 @@ def align(tokenizers: Tokenizers, texts: list[str | None]) -> Aligned:
     )
 
 
-def _offsets(counts: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(counts)])
-
-
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()

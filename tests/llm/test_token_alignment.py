@@ -27,11 +27,12 @@ def texts():
 def plain_alignment(tokenizers, text):
     """Ids of both sides, groups and links of one text, comparing neighbours byte by byte."""
     sides = []
-    for ids, spelled in zip(tokenizers.encode([text]), tokenizers.bytes, strict=True):
+    encoded = tokenizers.first.encode(" " + text, add_special_tokens=False).ids, tokenizers.second.encode(text)
+    for ids, spelled in zip(encoded, tokenizers.bytes, strict=True):
         tokens, at = [], 0
-        for i in ids[0]:
+        for i in ids:
             tokens.append((at, at := at + len(spelled[i].as_py()), i))
-        if b"".join(spelled[i].as_py() for i in ids[0]) != (" " + text).encode():
+        if b"".join(spelled[i].as_py() for i in ids) != (" " + text).encode():
             return [], [], [], []
         sides.append(tokens)
     first, second = sides
