@@ -9,6 +9,7 @@ import pytest
 
 from quoteflow.plans import batch
 from quoteflow.plans.report_sql import run_report_sql
+from quoteflow.sources.hourly import read_recent
 from quoteflow.sources.tables import read_table
 
 
@@ -82,6 +83,7 @@ def test_order_dashboard_reads_one_log(spark, folder, monkeypatch):
 
     read = []
     monkeypatch.setattr(batch, "read_table", lambda s, d, name: read.append(name) or read_table(s, d, name))
+    monkeypatch.setattr(batch, "read_recent", lambda s, d, name, *time: read.append(name) or read_recent(s, d, name, *time))
     jobs.dashboard_order_series(spark, folder).collect()
     assert set(read) == {"order_log"}
 

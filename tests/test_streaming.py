@@ -238,3 +238,32 @@ def test_an_unknown_product_fails_the_stream(spark, small):
     paths = [os.path.join(small, f"{name}.parquet") for name in ("order_log", "restocks")]
     with pytest.raises(Exception, match="13"):
         streams.allocation_stream(spark, *paths, products, tempfile.mkdtemp(prefix="unknown-"), finish=True)
+
+
+def test_minute_counts_stay_in_a_bounded_number_of_folders(spark, small, monkeypatch):
+    from quoteflow.streaming import merged
+
+    monkeypatch.setattr(merged, "MOST_PARTS", 2)
+    monkeypatch.setattr(merged, "ROTATION", 4)
+    orders_dir, parts = split_log(small, "order_log", 9)
+    out = tempfile.mkdtemp(prefix="merged-")
+    for some in (parts[:6], parts[6:]):
+        publish(some)
+        got = streams.minute_count_stream(spark, orders_dir, out, "order_log", "3 hours", max_files_per_trigger=1, state_partitions=2)
+    want = reports.orders_per_minute(valid_orders(read_table(spark, small, "order_log")))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    for name in ("parts", "steps"):
+        assert len([f for f in os.listdir(f"{out}/counts/{name}") if f.startswith("slot=")]) == 4
+
+
+def test_a_replayed_part_counts_once(spark, monkeypatch):
+    from quoteflow.streaming import merged
+
+    monkeypatch.setattr(merged, "MOST_PARTS", 2)
+    total = lambda parts: parts.groupBy("k").sum("n").withColumnRenamed("sum(n)", "n")
+    result = merged.MergedResult(spark, tempfile.mkdtemp(prefix="replayed-"), "k string, n long", total)
+    assert result.read().count() == 0
+    for batch in range(7):
+        for _ in range(2):
+            result.add(spark.createDataFrame([("a", 1), (f"b{batch}", 10)], "k string, n long"), batch)
+    assert dict(map(tuple, result.read().collect())) == {"a": 7} | {f"b{i}": 10 for i in range(7)}
