@@ -21,6 +21,7 @@ from quoteflow.operators.validity import valid_budgets, valid_orders
 from quoteflow.plans import batch
 from quoteflow.plans.batch import REPORT_AS_OF
 from quoteflow.plans.order_service import run_order_service
+from quoteflow.plans.report_sql import region_overview
 from quoteflow.sources import hourly, ingest, logs, saved_reports
 from quoteflow.sources.tables import read_dimensions, read_table, table_path
 from quoteflow.workspace import new_work_dir, output_dir

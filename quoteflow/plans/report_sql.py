@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.functions.columns import DEFAULT_LOOKBACK, epoch_micros
 from quoteflow.plans.batch import REPORT_AS_OF, store_distances
-from quoteflow.sources.views import register_log_views
+from quoteflow.sources.views import register_log_views, register_region_views
 
 # Minute label of an instant, in UTC whatever the session time zone.
 _MINUTE = (
@@ -54,7 +54,7 @@ REPORT_SQL = {
                avg(b.distance) AS avg_distance,
                min(b.distance) AS min_distance
         FROM (
-            SELECT b.*, coalesce(d.distance, raise_error(concat(
+            SELECT b.store_id, b.state, b.price, b.registration_time, coalesce(d.distance, raise_error(concat(
                        'no distance from store_id ', b.store_id, ' to consumer_id ', b.consumer_id))) AS distance
             FROM budgets b
             LEFT JOIN consumers c ON c.id = b.consumer_id
@@ -82,6 +82,31 @@ REPORT_SQL = {
 }
 
 
+# Over the views of ``register_region_views``.
+REGION_OVERVIEW_SQL = """
+    WITH ordered AS (
+        SELECT region, count(*) AS order_count FROM orders WHERE region IS NOT NULL GROUP BY region
+    ), quoted AS (
+        SELECT region, count(*) AS budget_count, count_if(state = 'approved') AS approved_budgets,
+               sum(CASE WHEN state = 'approved' THEN price ELSE 0 END) AS total_revenue, avg(distance) AS avg_distance
+        FROM budgets WHERE region IS NOT NULL GROUP BY region
+    )
+    SELECT region, coalesce(order_count, 0) AS order_count, coalesce(budget_count, 0) AS budget_count,
+           coalesce(approved_budgets, 0) AS approved_budgets,
+           CAST(coalesce(total_revenue, 0) AS DECIMAL(28,2)) AS total_revenue, avg_distance
+    FROM ordered FULL JOIN quoted USING (region)
+"""
+
+
+def region_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare regions: their orders, quotes, revenue and mean distance, from SQL over the published views.
+
+    Leaves the views registered; the statements of ``REPORT_SQL`` run on them as well.
+    """
+    register_region_views(spark, base_dir, store_distances(spark, base_dir))
+    return spark.sql(REGION_OVERVIEW_SQL)
+
+
 def run_report_sql(
     spark: SparkSession,
     base_dir: str,

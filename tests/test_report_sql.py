@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteflow import schemas
-from quoteflow.functions.columns import format_date, format_instant
+from quoteflow.functions.columns import epoch_micros, format_date, format_instant
 from quoteflow.plans import batch
-from quoteflow.plans.report_sql import run_report_sql
+from quoteflow.plans.report_sql import REPORT_SQL, region_overview, run_report_sql
 from quoteflow.sources import logs
 
 
@@ -42,6 +42,14 @@ def test_sql_report_equals_dataframe_report(spark, folder, sql_reports, name):
     assert got == want
 
 
+def test_reports_run_on_the_region_views(spark, folder):
+    region_overview(spark, folder)
+    upper = epoch_micros(batch.REPORT_AS_OF)
+    for name, sql in REPORT_SQL.items():
+        got = spark.sql(sql.format(lower=upper - 3_600_000_000, upper=upper)).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, getattr(batch, name)(spark, folder).collect()))
+
+
 def test_format_instant_matches_the_log_layout(spark):
     t = dt.datetime(2024, 3, 4, 9, 5, 7, 42, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(t, dt.date(1990, 1, 2))], "t timestamp, d date")
