@@ -242,7 +242,7 @@ def mine_hard_negatives(
         "vec_id", "dims", "label", "vector",
         F.concat("w.low", F.array_repeat(F.lit(EVERYTHING), nothing)).alias("lows"),
         F.concat("w.high", F.array_repeat(F.lit(-EVERYTHING), nothing)).alias("highs"),
-    )
+    )
     found = _search(blocks, anchor_blocks(padded, "windows"), False, negatives)
     return found.join(near, ["anchor_id", "window"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")

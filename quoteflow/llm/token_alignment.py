@@ -310,7 +310,7 @@ def linked_id_counts(documents: DataFrame, byte_level: str, pieces: str) -> Data
                     pa.array(group_digests(found, max(size, 1 << 16)), pa.string()), binary_rows(codes[new], at), binary_rows(times, at),
                 ],
                 ["doc_id", *sizes, "groups_sha256", "pairs", "times"],
-            )
+            )
 
     schema = f"doc_id {kind}, {', '.join(f'{c} long' for c in sizes)}, groups_sha256 string, pairs binary, times binary"
     # Kept, so that texts are encoded once; the counts need all of them before any row is finished.

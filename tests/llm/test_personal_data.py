@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from quoteflow.llm import personal_data
 from quoteflow.llm.personal_data import (
     CARD, EMAIL, IP, KINDS, PHONE, find_patterns, find_personal_data, fit_personal_data_tagger, is_card_number, reconcile, rewrite, training_windows,
-)
+)
 from quoteflow.llm.span_tagger import SpanTagger, tagged_spans
 
 SCHEMA = "doc_id long, text string, spans string, kind int"
