@@ -26,6 +26,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
+def place_codes(count: int) -> np.ndarray:
+    """A random odd 64-bit code for each place in a string.
+
+    Summed products of byte and place codes tell strings apart.  Powers of one
+    number would not do: modulo 2^64, long strings of a regular pattern then
+    get the same hash.
+    """
+    return mix(np.arange(count, dtype=np.uint64) + np.uint64(0xA5A5)) | np.uint64(1)
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, one after the other, and the offsets between them."""
     column = pc.fill_null(column, "") if column.null_count else column
@@ -75,8 +85,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = WORD_
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     gaps = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, gaps)
-    powers = np.cumprod(np.full(int(gaps.max()), _ODD, np.uint64))
-    hashes = np.add.reduceat(coded[starts[0] :] * powers[place], starts - starts[0])
+    hashes = np.add.reduceat(coded[starts[0] :] * place_codes(int(gaps.max()))[place], starts - starts[0])
     return mix(hashes), np.searchsorted(starts, offsets)
 
 

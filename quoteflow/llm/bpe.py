@@ -24,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from quoteflow.llm.arrays import flat_text, gather_runs, mix, text_blocks
+from quoteflow.llm.arrays import flat_text, gather_runs, mix, place_codes, text_blocks
 from quoteflow.workspace import ship_library
 
 #: How byte-level vocabularies of this family split a text into words.
@@ -149,9 +149,8 @@ class PieceCache:
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
         sizes = ends - starts
-        powers = np.cumprod(np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64))
         place = gather_runs(np.zeros(len(sizes), np.int64), sizes)
-        coded = self.codes[data[gather_runs(starts, sizes)]] * powers[place]
+        coded = self.codes[data[gather_runs(starts, sizes)]] * place_codes(int(sizes.max()))[place]
         hashes = mix(np.add.reduceat(coded, np.cumsum(sizes) - sizes))
         unique, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.keys) + len(unique) > self.limit:
