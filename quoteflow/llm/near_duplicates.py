@@ -6,12 +6,12 @@ shingle are split into tiles of neighbouring size bands.  Inside a tile, the
 bit counts of hashed signatures bound the overlap from above, and pairs that
 may still be similar are decided by intersecting their sorted shingle arrays.
 
-Equal sets count as one throughout.  In a first round every set of a tile is
-compared with one leader only: the set that shares most shingles with others,
-which in a group of edited copies is the text they come from.  The second round compares pairs inside a tile
-that the links found so far do not connect, so a large group of similar texts
-costs little more than its number of members, and no link between groups is
-missed.
+Equal sets count as one throughout.  Before the tiles are searched, a first
+round links most of each group.  Sets are sorted by the smallest of their
+shingle hashes, in several orders, so that similar sets come close to each
+other, and each is compared with its neighbours only.  The tiles then give
+the pairs that these links leave apart.  So a large group of similar texts costs
+little more than its number of members, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ from quoteflow.workspace import new_work_dir, ship_library
 #: Counters of the shingle frequency sketch: a fixed size, whatever the corpus.
 COUNTERS = 1 << 18
 
+#: Orders in which the first round sorts the sets, and neighbours compared in each.
+#: They only save work: the tiles find whatever these miss.
+ORDERS, NEIGHBOURS = 8, 8
+
 
 def shingle_sets(
     data: np.ndarray, offsets: np.ndarray, size: int, levels: np.ndarray | None = None
@@ -65,21 +69,69 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.packbits(odd, bitorder="little").view(np.int64), ends // 64
 
 
+def sort_keys(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set ``2 * ORDERS`` numbers: a leading and a following sort key for every order.
+
+    Shingles fall into two bins for each order by their hash.  The leading key
+    mixes the smallest hash of both, so two sets share it about as often as the
+    square of their similarity; the following key holds bits of the next four
+    leading keys.  Shingles must be in ascending order within a set.
+    """
+    bins = 2 * ORDERS
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    least = np.zeros((len(offsets) - 1) * bins, np.uint64)
+    # Of values written to one place the last stays, which is the smallest.
+    least[(owner * bins + (shingles & np.uint64(bins - 1)).astype(np.int64))[::-1]] = shingles[::-1]
+    least = least.reshape(-1, ORDERS, 2)
+    first = mix(mix(least[:, :, 0] + np.arange(ORDERS, dtype=np.uint64)) ^ least[:, :, 1])
+    then = np.zeros_like(first)
+    for k in range(1, 5):
+        then = (then << np.uint64(16)) | (np.roll(first, -k, axis=1) >> np.uint64(48))
+    keys = np.stack([first, then], axis=2).view(np.int64).ravel()
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(offsets), dtype=np.int32) * bins), pa.array(keys))
+
+
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of set ids that come close to each other in one of the orders, with the same leading key."""
+
+    def close(batches):
+        first, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            # The last rows of the batch before come again.
+            known = len(ids)
+            first = np.concatenate([first, batch.column("first").to_numpy()])
+            ids = np.concatenate([ids, batch.column("set_id").to_numpy()])
+            for step in range(1, NEIGHBOURS + 1):
+                at = np.arange(max(known, step), len(ids))
+                at = at[first[at] == first[at - step]]
+                x, y = ids[at], ids[at - step]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+            first, ids = first[-NEIGHBOURS:], ids[-NEIGHBOURS:]
+
+    keys = [F.struct(F.col("sort_keys")[2 * k].alias("first"), F.col("sort_keys")[2 * k + 1].alias("then")) for k in range(ORDERS)]
+    placed = sets.select("set_id", F.inline(F.array(*keys))).repartitionByRange("first", "then", "set_id")
+    ordered = placed.sortWithinPartitions("first", "then", "set_id").select("first", "set_id")
+    return ordered.mapInArrow(close, "a long, b long").distinct()
+
+
 def _describe_sets(documents: DataFrame, size: int) -> DataFrame:
-    """For each document: ``n_shingles``, ``set_id`` (null if it has no words) and its ``signature``."""
+    """For each document: ``n_shingles``, ``set_id`` (null if it has no words), its ``signature``, that folded to 64 bits, and its ``sort_keys``."""
 
     def describe(batches):
         for batch, data, offsets in text_blocks(batches, max_bytes=2 << 20):
             shingles, ends = shingle_sets(data, offsets, size)
             counts, (bits, places) = np.diff(ends), signatures(shingles, ends)
             marks = pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(bits))
+            ids = pa.array(set_ids(shingles, ends), mask=counts == 0)
+            folded = pa.array(np.bitwise_xor.reduceat(bits, places[:-1]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(set_ids(shingles, ends), mask=counts == 0), marks],
-                ["doc_id", "n_shingles", "set_id", "signature"],
+                [batch.column("doc_id"), pa.array(counts), ids, marks, folded, sort_keys(shingles, ends)],
+                ["doc_id", "n_shingles", "set_id", "signature", "folded", "sort_keys"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long, signature array<long>")
+    columns = f"doc_id {kind}, n_shingles long, set_id long, signature array<long>, folded long, sort_keys array<long>"
+    return documents.mapInArrow(describe, columns)
 
 
 def _frequency_levels(documents: DataFrame, size: int) -> np.ndarray:
@@ -132,20 +184,30 @@ def size_bands(percent: int, largest: int = 1 << 31) -> list[int]:
     return edges
 
 
-def _may_be_similar(percent: int, left: str, right: str) -> Column:
-    """False only if sizes or signatures rule out the similarity."""
-    def folded(marks: str, other: str) -> Column:
+def _most_apart(percent: int, left: str, right: str) -> Column:
+    """How many shingles two similar sets can have that are in one of them only."""
+    return F.floor((F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")) * (100 - percent) / (100 + percent))
+
+
+def _sizes_and_folds_fit(percent: int, left: str, right: str) -> Column:
+    """False only if sizes or folded signatures rule out the similarity."""
+    most = _most_apart(percent, left, right)
+    apart = F.abs(F.col(f"{left}.n_shingles") - F.col(f"{right}.n_shingles"))
+    return (apart <= most) & (F.bit_count(F.col(f"{left}.folded").bitwiseXOR(F.col(f"{right}.folded"))) <= most)
+
+
+def _signatures_fit(percent: int, left: str, right: str) -> Column:
+    """False only if the signatures rule out the similarity."""
+
+    def halved(marks: str, other: str) -> Column:
         # The longer signature, halved: places that fall together add up.
         half = F.size(other)
         halves = F.zip_with(F.slice(marks, F.lit(1), half), F.slice(marks, half + 1, half), lambda x, y: x.bitwiseXOR(y))
         return F.when(F.size(marks) > half, halves).otherwise(F.col(marks))
 
     ours, theirs = f"{left}.signature", f"{right}.signature"
-    unlike = F.zip_with(folded(ours, theirs), folded(theirs, ours), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    sizes = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
-    apart = F.abs(F.col(f"{left}.n_shingles") - F.col(f"{right}.n_shingles"))
-    most = F.floor(sizes * (100 - percent) / (100 + percent))
-    return (apart <= most) & (F.aggregate(unlike, F.lit(0), lambda total, x: total + x) <= most)
+    unlike = F.zip_with(halved(ours, theirs), halved(theirs, ours), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(unlike, F.lit(0), lambda total, x: total + x) <= _most_apart(percent, left, right)
 
 
 def _similar_pairs(documents: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -202,8 +264,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = written(_describe_sets(documents, shingle_words), "sets")
-    distinct_sets = sets.where("set_id IS NOT NULL").drop("doc_id").dropDuplicates(["set_id"])
+    def links_among(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are similar: by sizes and signatures first, then exactly."""
+        likely = (
+            pairs.join(distinct_sets.alias("l"), F.col("a") == F.col("l.set_id"))
+            .join(distinct_sets.alias("r"), F.col("b") == F.col("r.set_id"))
+            .where(_sizes_and_folds_fit(percent, "l", "r") & _signatures_fit(percent, "l", "r"))
+            .select("a", "b")
+        )
+        return written(_similar_pairs(documents, sets, written(likely, f"{name}-pairs"), shingle_words, percent), f"{name}-links")
+
+    described = written(_describe_sets(documents, shingle_words), "sets")
+    sets = described.select("doc_id", "n_shingles", "set_id")
+    distinct_sets = written(described.where("set_id IS NOT NULL").drop("doc_id").dropDuplicates(["set_id"]), "distinct-sets")
+
+    # First round: sets that come close to each other when sorted.
+    links = links_among(_neighbours(distinct_sets), "neighbour")
+    roots = connected_components(links)
+    rooted = written(
+        distinct_sets.select("set_id", "n_shingles", "folded")
+        .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .withColumn("root", F.coalesce("root", "set_id")),
+        "rooted",
+    )
 
     # Tiles: the sets that share a rare shingle, in neighbouring size bands.
     listed = _rare_shingles(documents, shingle_words, percent, _frequency_levels(documents, shingle_words)).repartition("shingle")
@@ -218,44 +301,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "tiles",
     )
 
-    # First round: each set of a tile with the tile's leader.
-    shares = tiles.join(tiles.groupBy("set_id").agg(F.count("*").alias("shared")), "set_id")
-    leaders = shares.groupBy("tile").agg(F.max(F.struct("shared", "set_id"))["set_id"].alias("leader"))
-    pairs = (
-        tiles.join(leaders, "tile")
-        .where("set_id <> leader")
-        .select(F.least("leader", "set_id").alias("a"), F.greatest("leader", "set_id").alias("b"))
-        .distinct()
-    )
-    pairs = (
-        pairs.join(distinct_sets.alias("l"), F.col("a") == F.col("l.set_id"))
-        .join(distinct_sets.alias("r"), F.col("b") == F.col("r.set_id"))
-        .where(_may_be_similar(percent, "l", "r"))
-        .select("a", "b")
-    )
-    links = written(_similar_pairs(documents, sets, written(pairs, "leader-pairs"), shingle_words, percent), "leader-links")
-    roots = connected_components(links)
-
-    # Second round: pairs of a tile that these links leave apart.
-    members = tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    split = members.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("tile")
-    members = written(members.join(split, "tile").join(distinct_sets, "set_id"), "apart")
+    # Second round: pairs of a tile that the first round leaves apart.  The largest linked group of a tile is not joined with itself.
+    members = tiles.join(rooted, "set_id")
+    groups = members.groupBy("tile", "root").agg(F.count("*").alias("n")).groupBy("tile")
+    largest = groups.agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    members = written(members.join(largest.drop("groups"), "tile"), "apart")
     pairs = (
         members.alias("l")
         .join(
-            members.alias("r"),
+            members.where("root <> largest").alias("r"),
             (F.col("l.tile") == F.col("r.tile"))
-            & (F.col("l.set_id") < F.col("r.set_id"))
             & (F.col("l.root") != F.col("r.root"))
+            & ((F.col("l.root") == F.col("l.largest")) | (F.col("l.set_id") < F.col("r.set_id")))
             & (F.col("l.own_band") | F.col("r.own_band"))
-            & _may_be_similar(percent, "l", "r"),
+            & _sizes_and_folds_fit(percent, "l", "r"),
         )
-        .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))
+        .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
         .distinct()
     )
-    pairs = written(pairs, "other-pairs")
-    if not pairs.isEmpty():
-        more = written(_similar_pairs(documents, sets, pairs, shingle_words, percent), "other-links")
+    more = links_among(pairs, "tile")
+    if not more.isEmpty():
         roots = connected_components(links.union(more))
 
     grouped = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(

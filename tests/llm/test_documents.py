@@ -85,6 +85,47 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts, size, percent):
     assert got == brute_components(texts, size, percent)
 
 
+def test_near_duplicates_of_a_large_loose_group(spark):
+    """Copies of one text with so many edits that most pairs of copies are not linked."""
+    rng = random.Random(9)
+    base = [f"b{i}" for i in range(90)]
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for place in rng.sample(range(90), rng.randint(1, 4)):
+            words[place] = f"e{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    texts += [" ".join(rng.choices(base, k=90)) for _ in range(40)]
+    got = sorted(map(tuple, near_duplicates(table(spark, texts), 3, 90).collect()))
+    assert got == quick_components(texts, 3, 90)
+
+
+def quick_components(texts, size, percent):
+    """As ``brute_components``, for texts of ``size`` or more words in lower case."""
+    sets = [{tuple(w[i : i + size]) for i in range(len(w) - size + 1)} for w in (t.split() for t in texts)]
+    near = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= percent * len(a | b)] for a in sets]
+    root = list(range(len(texts)))
+    for start in range(len(texts)):
+        waiting = [start] if root[start] == start else []
+        while waiting:
+            for j in near[waiting.pop()]:
+                if root[j] > start:
+                    root[j] = start
+                    waiting.append(j)
+    return [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root, strict=True))]
+
+
+def test_long_words_of_a_regular_pattern_are_told_apart(spark):
+    """A Thue-Morse word and its complement, whose polynomial hashes modulo 2^64 are equal."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    assert [r["component_id"] for r in near_duplicates(table(spark, texts)).orderBy("doc_id").collect()] == [0, 1]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    got = [r["ids"] for r in encode_texts(table(spark, texts), path).orderBy("doc_id").collect()]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (60, 50), (7, 7), (70, 70)], "a long, b long")
     got = {r["node"]: r["root"] for r in connected_components(edges).collect()}
