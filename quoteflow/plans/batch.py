@@ -337,5 +337,10 @@ def cheapest_store_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return pricing.cheapest_store_per_order(orders_of(spark, base_dir), dims, store_distances(spark, base_dir))
 
 
+def best_store_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    dims = read_dimensions(spark, base_dir)
+    return pricing.best_store_locations(orders_of(spark, base_dir), dims, neighborhood_distances(spark, base_dir))
+
+
 def current_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.current_quotes(budgets_of(spark, base_dir))

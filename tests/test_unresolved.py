@@ -75,3 +75,15 @@ def test_pricing_fails_naming_the_key(spark, world, row, message):
     _, dims, distances = world
     with pytest.raises(Exception, match=message):
         pricing.quote_orders(orders(spark, [row]), dims, distances).collect()
+
+
+def test_best_location_of_a_store(spark, world):
+    """The store stands in C and ships two of its three kilograms to A, one to B: from A it pays for one hop, not five."""
+    neighborhoods, dims, _ = world
+    consumers = spark.createDataFrame(
+        [(1, "a", "b", dt.date(1990, 1, 1), "A"), (4, "g", "h", dt.date(1990, 1, 1), "B")], schemas.CONSUMERS
+    )
+    everywhere = graph.neighborhood_distances(neighborhoods, spark.createDataFrame([], schemas.NEIGHBORHOOD_LINKS))
+    batch = orders(spark, [(1, 1, 1), (1, 1, 1), (4, 1, 1)])
+    rows = pricing.best_store_locations(batch, Dimensions(consumers, dims.stores, dims.products), everywhere).collect()
+    assert [tuple(r) for r in rows] == [(1, "C", Decimal("1.0"), "A", Decimal("0.2"))]
