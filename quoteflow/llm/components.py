@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "components")
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     before = None
-    for step in range(100):
+    for step in itertools.count():
         links.write.parquet(f"{folder}/{step}")
         links = spark.read.parquet(f"{folder}/{step}")
         state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
