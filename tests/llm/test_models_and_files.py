@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from quoteflow.llm.license_rules import SENTENCES, apply_rules, find_licences
 from quoteflow.llm.ngram_model import encode_sequence, find, score_texts, train_ngram_model
-from quoteflow.llm.secret_findings import FEATURES, find_candidates, find_secrets, train_secret_forest
+from quoteflow.llm.secret_findings import FEATURES, common_words, find_candidates, find_secrets, train_secret_forest
 from quoteflow.llm.token_files import TokenFile, read_token_checksums, write_token_files
 
 ODD = [None, "", " \n", "One", "one  two\tTHREE <|endoftext|>x", "naïve é é 中文 🙂", "I'll 3.14!", "a" * 3000, "same text", "same text"]
@@ -141,3 +141,9 @@ def test_secrets_are_told_from_placeholders(spark):
     assert sorted(r["doc_id"] for r in secrets) == list(range(80, 120, 2))
     assert train_secret_forest(labelled.where("label = 1")) is None
     assert find_secrets(found.limit(3), None).count() == 3
+
+
+def test_the_dictionary_counts_words_of_all_texts(spark):
+    """Three of 9,000 made-up texts hold a rare word, which counts like any other."""
+    texts = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 3000 = 7, 'Seldom seen', 'often seen') AS text")
+    assert common_words(texts) == {"seldom", "often", "seen"}
