@@ -128,3 +128,13 @@ def test_large_opening_stock_across_partitions(spark, restocks_at, largest):
         want[i] = (served, stock)
     got = inventory.allocate_stock(orders, products, restocks, partitions=9).collect()
     assert {r.order_id: (r.in_stock, r.stock_after) for r in got} == want
+
+
+def test_partitions_of_stock_events_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(inventory, "PART_EVENTS", 100)
+    events = spark.range(5000).selectExpr(
+        "id % 3 AS product_id", "int(id % 2) AS kind", "id AS order_id", "id AS t_us", "1 AS quantity"
+    )
+    placed = inventory.place_events(events)
+    assert placed.count() == 5000
+    assert max(r["count"] for r in placed.groupBy("part").count().collect()) < 300
