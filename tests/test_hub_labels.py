@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow import schemas
 from quoteflow.operators import graph
@@ -41,3 +42,12 @@ def test_prices_are_the_same_with_labels(spark, data_root, monkeypatch):
     monkeypatch.setattr(graph, "MOST_PAIRS", 0)
     assert is_labels(batch.distances_of(spark, folder, batch.read_dimensions(spark, folder)))
     assert [sorted(map(str, job(spark, folder).collect())) for job in jobs] == want
+
+
+def test_many_pairs_in_a_small_file_are_not_broadcast(spark):
+    places = spark.range(1, 401).select(F.concat(F.lit("place "), F.col("id")).alias("dst"))
+    distances = graph.hop_distances(places.select(F.lit("center").alias("src"), "dst"), places.withColumnRenamed("dst", "src"))
+    trips = places.limit(5).select(F.col("dst").alias("src"), F.lit("center").alias("dst"))
+    joined = trips.join(distances, ["src", "dst"], "left")
+    assert [r["distance"] for r in joined.collect()] == [1] * 5
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().toString()
