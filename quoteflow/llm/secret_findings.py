@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm.arrays import text_blocks
-from quoteflow.workspace import ship_library
+from quoteflow.workspace import new_work_dir, ship_library
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-]{16,}={0,2}")
 #: Words that name a secret, and words that mark an example.
@@ -102,7 +102,10 @@ def train_secret_forest(labelled: DataFrame, trees: int = 20) -> RandomForestCla
     if {r["label"] for r in labelled.select("label").distinct().collect()} < {0, 1}:
         return None
     rows = labelled.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
-    return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=3).fit(rows)
+    # A fitted model holds on to its session, which cannot always be sent to executors; one read from files does not.
+    path = f"{new_work_dir(labelled.sparkSession, 'secret-forest')}/model"
+    RandomForestClassifier(numTrees=trees, maxDepth=6, seed=3).fit(rows).save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def find_secrets(candidates: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:

@@ -9,6 +9,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quoteflow.llm.license_rules import SENTENCES, apply_rules, find_licences
@@ -147,3 +149,14 @@ def test_the_dictionary_counts_words_of_all_texts(spark):
     """Three of 9,000 made-up texts hold a rare word, which counts like any other."""
     texts = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 3000 = 7, 'Seldom seen', 'often seen') AS text")
     assert common_words(texts) == {"seldom", "often", "seen"}
+
+
+def test_a_forest_works_in_a_session_that_observed_a_table(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    # Made-up findings: secrets have high values.
+    findings = spark.range(40).selectExpr(
+        "id AS doc_id", "0L AS start", "'x' AS value", f"array_repeat(double(id), {len(FEATURES)}) AS features", "int(id >= 20) AS label"
+    )
+    assert find_secrets(findings, train_secret_forest(findings)).count() == 20
