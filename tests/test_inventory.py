@@ -138,3 +138,8 @@ def test_partitions_of_stock_events_grow_in_number_not_in_size(spark, monkeypatc
     placed = inventory.place_events(events)
     assert placed.count() == 5000
     assert max(r["count"] for r in placed.groupBy("part").count().collect()) < 300
+
+
+def test_a_task_sorts_no_more_events_when_there_are_more_of_them(spark):
+    sizes = [rows / inventory.partitions_needed(spark.range(rows)) for rows in (1_600_000, 50_000_000)]
+    assert max(sizes) <= 200_000
