@@ -202,8 +202,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
         scan, "doc_id long, places array<long>, begin long, end long"
     )
     spans = spans.select("doc_id", F.explode("places").alias("place"), "begin", "end")
-    spans = spans.select("doc_id", (F.col("place") + F.col("begin")).alias("start"), (F.col("place") + F.col("end")).alias("end"))
-    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
+    # A span travels as one number, its start above its end: a text has fewer than 2^31 bytes.
+    span = F.shiftleft(F.col("place") + F.col("begin"), 32).bitwiseOR(F.col("place") + F.col("end"))
+    spans = spans.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("found"))
 
     def cut(batches):
         for batch in batches:
@@ -212,10 +213,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shards: int
             for i, found in enumerate(batch.column("found").to_pylist()):
                 text, runs = data[offsets[i] : offsets[i + 1]].tobytes(), []
                 for span in found or []:
-                    if runs and span["start"] <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], span["end"])
+                    start, end = span >> 32, span & 0xFFFFFFFF
+                    if runs and start <= runs[-1][1]:
+                        runs[-1][1] = max(runs[-1][1], end)
                     else:
-                        runs.append([span["start"], span["end"]])
+                        runs.append([start, end])
                 kept = [text[a:b] for a, b in zip([0, *(b for _, b in runs)], [*(a for a, _ in runs), len(text)], strict=True)]
                 left.append(b"".join(kept))
                 removed.append(len(text) - len(left[-1]))

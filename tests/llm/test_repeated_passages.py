@@ -41,3 +41,11 @@ def test_rows_without_id_keep_their_text(spark):
     rows = remove_repeated_passages(spark.createDataFrame([(None, "x" * 99), (1, "x" * 99), (2, "x" * 99)], "doc_id long, text string"))
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in rows.collect()) == [(0, 0), (1, 0), (2, 99)]
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_spans_are_gathered_as_plain_numbers(spark):
+    """A span of two fields takes four times the room in the shuffle."""
+    documents = spark.createDataFrame([(1, "x" * 99), (2, "x" * 99)], "doc_id long, text string")
+    plan = remove_repeated_passages(documents)._jdf.queryExecution().optimizedPlan().toString()
+    gathered = [line for line in plan.splitlines() if "collect_list" in line]
+    assert gathered and not any("struct" in line for line in gathered)
