@@ -30,7 +30,12 @@ COUNTERS = 1 << 18
 
 #: Orders in which the first round sorts the sets, and neighbours compared in each.
 #: They only save work: the tiles find whatever these miss.
-ORDERS, NEIGHBOURS = 8, 8
+ORDERS, NEIGHBOURS = 8, 32
+#: Of these neighbours, how many a set is paired with in each order.
+LINKS = 4
+
+#: Columns of a folded signature.
+FOLDS = ["fold_0", "fold_1"]
 
 
 def shingle_sets(
@@ -91,31 +96,41 @@ def sort_keys(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(offsets), dtype=np.int32) * bins), pa.array(keys))
 
 
-def _neighbours(sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of set ids that come close to each other in one of the orders, with the same leading key."""
+def _neighbours(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of set ids that come close to each other in one of the orders, with the same leading key.
+
+    Sizes and folded signatures are compared on the spot, and a set is paired
+    with the nearest ``LINKS`` that fit: a few links hold a group together.
+    """
+    columns = ["first", "set_id", "n_shingles", *FOLDS]
 
     def close(batches):
-        first, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        rows = [np.zeros(0, np.int64)] * len(columns)
         for batch in batches:
             # The last rows of the batch before come again.
-            known = len(ids)
-            first = np.concatenate([first, batch.column("first").to_numpy()])
-            ids = np.concatenate([ids, batch.column("set_id").to_numpy()])
+            known = len(rows[0])
+            rows = [np.concatenate([before, batch.column(name).to_numpy()]) for before, name in zip(rows, columns, strict=True)]
+            first, ids, sizes, *folds = rows
+            links = np.zeros(len(ids), np.int64)
             for step in range(1, NEIGHBOURS + 1):
                 at = np.arange(max(known, step), len(ids))
-                at = at[first[at] == first[at - step]]
+                at = at[(first[at] == first[at - step]) & (links[at] < LINKS)]
+                most = (sizes[at] + sizes[at - step]) * (100 - percent) // (100 + percent)
+                unlike = sum(np.bitwise_count((fold[at] ^ fold[at - step]).view(np.uint64)) for fold in folds)
+                at = at[(np.abs(sizes[at] - sizes[at - step]) <= most) & (unlike <= most)]
+                links[at] += 1
                 x, y = ids[at], ids[at - step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
-            first, ids = first[-NEIGHBOURS:], ids[-NEIGHBOURS:]
+            rows = [column[-NEIGHBOURS:] for column in rows]
 
     keys = [F.struct(F.col("sort_keys")[2 * k].alias("first"), F.col("sort_keys")[2 * k + 1].alias("then")) for k in range(ORDERS)]
-    placed = sets.select("set_id", F.inline(F.array(*keys))).repartitionByRange("first", "then", "set_id")
-    ordered = placed.sortWithinPartitions("first", "then", "set_id").select("first", "set_id")
+    placed = sets.select("set_id", "n_shingles", *FOLDS, F.inline(F.array(*keys))).repartitionByRange("first", "then", "set_id")
+    ordered = placed.sortWithinPartitions("first", "then", "set_id").select(columns)
     return ordered.mapInArrow(close, "a long, b long").distinct()
 
 
 def _describe_sets(documents: DataFrame, size: int) -> DataFrame:
-    """For each document: ``n_shingles``, ``set_id`` (null if it has no words), its ``signature``, that folded to 64 bits, and its ``sort_keys``."""
+    """For each document: ``n_shingles``, ``set_id`` (null if it has no words), its ``signature``, that folded to 128 bits in two numbers, and its ``sort_keys``."""
 
     def describe(batches):
         for batch, data, offsets in text_blocks(batches, max_bytes=2 << 20):
@@ -123,14 +138,14 @@ def _describe_sets(documents: DataFrame, size: int) -> DataFrame:
             counts, (bits, places) = np.diff(ends), signatures(shingles, ends)
             marks = pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(bits))
             ids = pa.array(set_ids(shingles, ends), mask=counts == 0)
-            folded = pa.array(np.bitwise_xor.reduceat(bits, places[:-1]))
+            folded = np.bitwise_xor.reduceat(bits.reshape(-1, 2), places[:-1] // 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), ids, marks, folded, sort_keys(shingles, ends)],
-                ["doc_id", "n_shingles", "set_id", "signature", "folded", "sort_keys"],
+                [batch.column("doc_id"), pa.array(counts), ids, marks, *map(pa.array, folded.T), sort_keys(shingles, ends)],
+                ["doc_id", "n_shingles", "set_id", "signature", *FOLDS, "sort_keys"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, n_shingles long, set_id long, signature array<long>, folded long, sort_keys array<long>"
+    columns = f"doc_id {kind}, n_shingles long, set_id long, signature array<long>, fold_0 long, fold_1 long, sort_keys array<long>"
     return documents.mapInArrow(describe, columns)
 
 
@@ -193,7 +208,8 @@ def _sizes_and_folds_fit(percent: int, left: str, right: str) -> Column:
     """False only if sizes or folded signatures rule out the similarity."""
     most = _most_apart(percent, left, right)
     apart = F.abs(F.col(f"{left}.n_shingles") - F.col(f"{right}.n_shingles"))
-    return (apart <= most) & (F.bit_count(F.col(f"{left}.folded").bitwiseXOR(F.col(f"{right}.folded"))) <= most)
+    first, second = (F.bit_count(F.col(f"{left}.{fold}").bitwiseXOR(F.col(f"{right}.{fold}"))) for fold in FOLDS)
+    return (apart <= most) & (first + second <= most)
 
 
 def _signatures_fit(percent: int, left: str, right: str) -> Column:
@@ -279,10 +295,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     distinct_sets = written(described.where("set_id IS NOT NULL").drop("doc_id").dropDuplicates(["set_id"]), "distinct-sets")
 
     # First round: sets that come close to each other when sorted.
-    links = links_among(_neighbours(distinct_sets), "neighbour")
+    links = links_among(_neighbours(distinct_sets, percent), "neighbour")
     roots = connected_components(links)
     rooted = written(
-        distinct_sets.select("set_id", "n_shingles", "folded")
+        distinct_sets.select("set_id", "n_shingles", *FOLDS)
         .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id")),
         "rooted",
@@ -293,16 +309,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     # Reading ``band`` here too lets both sides of the join below share one shuffle and one pass over the texts.
     apart = listed.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"), F.max("band").alias("band"))
     shared = apart.where("x < y AND band > 0").select("shingle")
-    tiles = written(
-        listed.join(shared, "shingle")
-        .distinct()
-        .select("shingle", "set_id", "band", F.explode(F.array(F.lit(0), F.lit(1))).alias("next"))
-        .select(F.xxhash64("shingle", F.col("band") + F.col("next")).alias("tile"), "set_id", (F.col("next") == 0).alias("own_band")),
-        "tiles",
-    )
+    listed = written(listed.join(shared, "shingle").distinct(), "listed")
 
     # Second round: pairs of a tile that the first round leaves apart.  The largest linked group of a tile is not joined with itself.
-    members = tiles.join(rooted, "set_id")
+    # Sets meet their groups before the tiles double their rows.
+    members = (
+        listed.join(rooted, "set_id")
+        .withColumn("next", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("tile", F.xxhash64("shingle", F.col("band") + F.col("next")))
+        .select("tile", "set_id", (F.col("next") == 0).alias("own_band"), "n_shingles", *FOLDS, "root")
+    )
     groups = members.groupBy("tile", "root").agg(F.count("*").alias("n")).groupBy("tile")
     largest = groups.agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     members = written(members.join(largest.drop("groups"), "tile"), "apart")

@@ -14,7 +14,7 @@ from quoteflow.llm.components import connected_components
 from quoteflow.llm.decontaminate import benchmark_matches, without_benchmark
 from quoteflow.llm.exact_duplicates import exact_duplicates
 from quoteflow.llm.language import fit_language_network, identify_languages
-from quoteflow.llm.near_duplicates import near_duplicates
+from quoteflow.llm.near_duplicates import _describe_sets, _neighbours, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, keep_id long, n long"
 SPACE = re.compile(r"[\x20\x09-\x0D]")
@@ -100,6 +100,13 @@ def test_near_duplicates_of_a_large_loose_group(spark):
     assert got == quick_components(texts, 3, 90)
 
 
+def test_neighbours_too_unlike_are_not_paired(spark):
+    """Texts that share three fifths of their words often meet in the sort, but cannot be linked."""
+    texts = [" ".join([f"b{i}" for i in range(60)] + [f"t{n}w{i}" for i in range(40)]) for n in range(200)]
+    sets = _describe_sets(table(spark, texts), 5)
+    assert _neighbours(sets, 80).count() == 0
+
+
 def quick_components(texts, size, percent):
     """As ``brute_components``, for texts of ``size`` or more words in lower case."""
     sets = [{tuple(w[i : i + size]) for i in range(len(w) - size + 1)} for w in (t.split() for t in texts)]
